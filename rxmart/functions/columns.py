@@ -234,12 +234,10 @@ def drug_label_legacy(code: Column | str, name: Column | str) -> Column:
     return F.concat(col_of(code), F.lit(" - "), col_of(name))
 
 
-_NO_CHANGE_DATE = F.make_date(F.lit(1900), F.lit(1), F.lit(1))
-
-
 def last_price_change(wac_date: Column | str, awp_date: Column | str) -> Column:
     """The later of two parsed dates, a missing one read as 1900-01-01."""
-    return F.greatest(F.coalesce(col_of(wac_date), _NO_CHANGE_DATE), F.coalesce(col_of(awp_date), _NO_CHANGE_DATE))
+    no_change = F.make_date(F.lit(1900), F.lit(1), F.lit(1))
+    return F.greatest(F.coalesce(col_of(wac_date), no_change), F.coalesce(col_of(awp_date), no_change))
 
 
 def na_text(measure: Column | str) -> Column:
