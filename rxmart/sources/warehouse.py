@@ -20,13 +20,16 @@ Everything goes through Spark's writers and the Hadoop file system API, so
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("path", StringType())])
+_COMMIT_SCHEMA = StructType([
+    StructField("table_name", StringType()), StructField("path", StringType()), StructField("schema", StringType()),
+])
 
 
 class Warehouse:
@@ -43,6 +46,7 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._schemas: dict[str, str] = {}
 
     # ------------------------------------------------------------ file system
 
@@ -70,26 +74,32 @@ class Warehouse:
 
     # ------------------------------------------------------------ commits
 
-    def current_paths(self) -> dict[str, str]:
+    def _current(self) -> dict[str, tuple[str, str]]:
         commits = self._complete_children(f"{self.root}/_commits", "c")
         if not commits:
             return {}
         rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/{commits[-1]}").collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        return {r["table_name"]: (r["path"], r["schema"]) for r in rows}
+
+    def current_paths(self) -> dict[str, str]:
+        return {name: path for name, (path, _) in self._current().items()}
 
     def commit(self, paths: dict[str, str]) -> None:
         """Make the given table versions current, keeping the others."""
-        merged = {**self.current_paths(), **paths}
-        name = self._next_name(f"{self.root}/_commits", "c")
-        rows = sorted(merged.items())
-        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.json(f"{self.root}/_commits/{name}")
+        merged = self._current()
+        for name, path in paths.items():
+            merged[name] = (path, self._schemas[path])
+        commit = self._next_name(f"{self.root}/_commits", "c")
+        rows = [(name, path, schema) for name, (path, schema) in sorted(merged.items())]
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.json(f"{self.root}/_commits/{commit}")
 
     # ------------------------------------------------------------ tables
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_paths().get(name)
-        if path is not None:
-            return self.spark.read.parquet(path)
+        found = self._current().get(name)
+        if found is not None:
+            path, schema = found
+            return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
         return self.initial.get(name)
 
     def stage_version(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
@@ -110,30 +120,35 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._schemas[path] = df.schema.json()
         return path
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = ()) -> DataFrame:
         """Write a new version and make it current at once; return it read back."""
-        columns = df.columns
         path = self.stage_version(name, df, partition_by, sort_by)
         self.commit({name: path})
-        return self.spark.read.parquet(path).select(*columns)
+        return self.read_version(path, df.columns)
 
     def read_version(self, path: str, columns: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(path).select(*columns)
+        """A version written by this warehouse object, read back with its schema."""
+        schema = StructType.fromJson(json.loads(self._schemas[path]))
+        return self.spark.read.schema(schema).parquet(path).select(*columns)
 
     # ------------------------------------------------------------ append-only log
 
     def append_log(self, events: DataFrame) -> None:
         events.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._log_schema = events.schema
 
     def read_log(self) -> DataFrame | None:
         base = self.initial.get("log")
         folder = f"{self.root}/log"
         if not self._fs.exists(self._Path(folder)):
             return base
-        appended = self.spark.read.parquet(folder)
+        schema = base.schema if base is not None else getattr(self, "_log_schema", None)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        appended = reader.parquet(folder)
         if base is None:
             return appended
         return base.unionByName(appended.select(*base.columns))
