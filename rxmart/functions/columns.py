@@ -110,24 +110,27 @@ def valid_month_label(code: Column | str, month_year: Column | str) -> Column:
     )
 
 
+def _month_prefixes() -> dict[str, int]:
+    """Every accepted month word (a prefix of three or more letters) and its number."""
+    return {full[:k]: number for number, full in enumerate(MONTH_NAMES, start=1) for k in range(3, len(full) + 1)}
+
+
 def parse_period(month_year: Column | str) -> Column:
     """First day of the labelled month, or null when the label does not parse.
 
     Accepts a full English month name or a prefix of three or more letters, in
     any case, then ``.`` or ``-``, then a four-digit year. Surrounding white
     space is ignored and the misspelling ``Feburary`` is read as February.
+    The month word is looked up in a constant map, one probe per row.
     """
     label = F.lower(F.trim(col_of(month_year)))
     label = F.replace(label, F.lit(_MISSPELT_FEBRUARY), F.lit("february"))
-    name = F.regexp_extract(label, _MONTH_LABEL, 1)
-    year = F.regexp_extract(label, _MONTH_LABEL, 2)
-    month = None
-    for number, full in enumerate(MONTH_NAMES, start=1):
-        hit = F.startswith(F.lit(full), name)
-        month = F.when(hit, F.lit(number)) if month is None else month.when(hit, F.lit(number))
-    year_num = year.try_cast(IntegerType())
-    ok = (F.length(name) >= 3) & (year_num >= 1)
-    return F.when(ok, F.make_date(year_num, month, F.lit(1)))
+    parts = F.split(label, "[.-]")
+    words = F.create_map(*[x for k, v in _month_prefixes().items() for x in (F.lit(k), F.lit(v))])
+    month = F.try_element_at(words, F.try_element_at(parts, F.lit(1)))
+    year = F.try_element_at(parts, F.lit(2)).try_cast(IntegerType())
+    ok = label.rlike(_MONTH_LABEL) & month.isNotNull() & (year >= 1)
+    return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
 def quarter_label(period: Column | str) -> Column:
@@ -166,17 +169,22 @@ def quarter_label_to_start(label: Column | str) -> Column:
 def parse_effect_date(text: Column | str) -> Column:
     """Parse ``M/d/yy`` or ``M/d/yyyy`` text; impossible dates give null.
 
-    A two-digit year 70-99 means 1970-1999 and 00-69 means 2000-2069.
+    A two-digit year 70-99 means 1970-1999 and 00-69 means 2000-2069. The
+    day is checked against the length of its month, so the date is built
+    only when it exists.
     """
     t = col_of(text)
     ok = t.rlike(_EFFECT_DATE)
-    m = F.regexp_extract(t, _EFFECT_DATE, 1)
-    d = F.regexp_extract(t, _EFFECT_DATE, 2)
-    y = F.regexp_extract(t, _EFFECT_DATE, 3)
+    parts = F.split(t, "/")
+    m = F.try_element_at(parts, F.lit(1)).try_cast(IntegerType())
+    d = F.try_element_at(parts, F.lit(2)).try_cast(IntegerType())
+    y = F.try_element_at(parts, F.lit(3))
     yy = y.try_cast(IntegerType())
     year = F.when(F.length(y) == 4, yy).when(yy >= 70, yy + 1900).otherwise(yy + 2000)
-    iso = F.concat_ws("-", F.lpad(year.cast(StringType()), 4, "0"), m, d)
-    return F.when(ok, F.try_to_date(iso, "yyyy-M-d"))
+    plausible = ok & m.between(1, 12) & d.between(1, 31) & (year >= 1)
+    month_start = F.make_date(year, m, F.lit(1))
+    exists = plausible & (d <= F.dayofmonth(F.last_day(month_start)))
+    return F.when(plausible, F.when(exists, F.make_date(year, m, d)))
 
 
 def round_to(value: Column, dtype: DecimalType) -> Column:

@@ -24,7 +24,7 @@ from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, HISTORY_VALU
 from rxmart.sources import lookup
 from rxmart.sources.tables import TableFolder
 from rxmart.sources.warehouse import Warehouse
-from rxmart.sources.workspace import new_job_folder
+from rxmart.sources.workspace import materialize, new_job_folder
 
 NOW = _dt.datetime(2026, 1, 1)
 """Default refresh time stamped on rebuilt rows, fixed so reruns repeat."""
@@ -50,6 +50,15 @@ def _staged(spark, folder) -> DataFrame:
     return staging.stage_feed(_t(spark, folder).feed())
 
 
+def _typed_once(spark, folder) -> DataFrame:
+    """The typed feed written once, for jobs that read it in several branches."""
+    return materialize(staging.typed_feed(_t(spark, folder).feed()), "typed-feed", sort_by=("quarter_idx", CODE))
+
+
+def _staged_once(spark, folder) -> DataFrame:
+    return _typed_once(spark, folder).select(*staging.STAGED_COLUMNS)
+
+
 def _warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
     t = _t(spark, folder)
     return Warehouse(spark, new_job_folder(spark, name),
@@ -57,7 +66,7 @@ def _warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
 
 
 def _feed_history(spark, folder, now=NOW) -> DataFrame:
-    return marts.quarterly_history(_staged(spark, folder), now)
+    return marts.quarterly_history(_staged_once(spark, folder), now)
 
 
 # ---------------------------------------------------------------- scans and columns
@@ -120,16 +129,16 @@ def history_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.monthly_medians(_staged(spark, folder))
+    return marts.monthly_medians(_staged_once(spark, folder))
 
 
 def first_month_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed.first_period_rows(_staged(spark, folder)).select(
+    return keyed.first_period_rows(_staged_once(spark, folder)).select(
         CODE, "Quarter", "period_date", "Manufacturer", "NDC2", "ASP", "WAC_per_unit", "AWP_per_unit")
 
 
 def quarterly_medians(spark: SparkSession, folder: str) -> DataFrame:
-    first = keyed.first_period_rows(_staged(spark, folder))
+    first = keyed.first_period_rows(_staged_once(spark, folder))
     keys = first.select(CODE, "Quarter").distinct()
     med = marts.quarterly_medians(first)
     return keys.join(med, [CODE, "Quarter"], "left").select(
@@ -139,7 +148,7 @@ def quarterly_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_asp(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.quarterly_asp(keyed.first_period_rows(_staged(spark, folder)))
+    return marts.quarterly_asp(keyed.first_period_rows(_staged_once(spark, folder)))
 
 
 def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,11 +177,11 @@ def distinct_price_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.rank_unit_prices(_staged(spark, folder))
+    return marts.rank_unit_prices(_staged_once(spark, folder))
 
 
 def recency_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.recency_rank(_staged(spark, folder))
+    return marts.recency_rank(_staged_once(spark, folder))
 
 
 # ---------------------------------------------------------------- audits
@@ -219,7 +228,7 @@ def latest_feed_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_reconciliation(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     feed = _t(spark, folder).feed()
-    return audits.code_reconciliation(staging.valid_rows(feed), marts.consolidated_drugs(staging.typed_feed(feed), now))
+    return audits.code_reconciliation(staging.valid_rows(feed), marts.consolidated_drugs(_typed_once(spark, folder), now))
 
 
 def table_freshness(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
@@ -268,7 +277,7 @@ def rejected_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def unclassified_codes(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
-    typed = staging.typed_feed(t.feed())
+    typed = _typed_once(spark, folder)
     snap = marts.pricing_snapshot(typed, marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now), now)
     return audits.unclassified_codes(snap, lookup.one_class_per_code(t.drug_class()))
 
@@ -281,13 +290,13 @@ def quarterly_history(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
 
 
 def pricing_snapshot(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     history = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
     return marts.pricing_snapshot(typed, history, now)
 
 
 def pricing_snapshot_all_months(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     history = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
     return marts.pricing_snapshot(typed, history, now, months="all").select(
         CODE, "month_year", "Manufacturer", "ASP_current_quarter", "ASP_prev_quarter", "ASP_Quarterly_Change_Pct",
@@ -296,7 +305,7 @@ def pricing_snapshot_all_months(spark: SparkSession, folder: str, now=NOW) -> Da
 
 def month_snapshot(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None,
                    now=NOW) -> DataFrame:
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     history = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
     period = _dt.date(year, month, 1) if year and month else None
     return marts.month_snapshot(typed, history, period, now)
@@ -311,9 +320,10 @@ def history_changes(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
 
 
 def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LATE_CUTOFF, now=NOW) -> DataFrame:
-    feed = _t(spark, folder).feed()
-    early = marts.quarterly_history(staging.stage_feed(feed.where(F.col("loaded_at") <= F.lit(cutoff))), now)
-    full = marts.quarterly_history(staging.stage_feed(feed), now)
+    typed = _typed_once(spark, folder)
+    early_rows = typed.where(F.col("loaded_at") <= F.lit(cutoff)).select(*staging.STAGED_COLUMNS)
+    early = marts.quarterly_history(early_rows, now)
+    full = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
     e = early.select(*HISTORY_KEYS, *[F.col(v).alias("e_" + v) for v in HISTORY_VALUES])
     f = full.select(*HISTORY_KEYS, *[F.col(v).alias("f_" + v) for v in HISTORY_VALUES])
     j = e.join(f, list(HISTORY_KEYS), "full_outer")
@@ -391,7 +401,7 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, now=NOW) -> DataF
 
 
 def refresh_changed_codes(spark: SparkSession, folder: str, since: _dt.date = CHANGED_SINCE, now=NOW) -> DataFrame:
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     wh = _warehouse(spark, folder, "changed-codes")
     prior = wh.replace("consolidated", marts.consolidated_drugs(refresh.prior_feed(typed, since), now))
     updated = refresh.refresh_changed_codes(typed, prior, since, now)
@@ -409,7 +419,7 @@ def evolve_log_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidated_drugs(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    return marts.consolidated_drugs(_typed(spark, folder), now)
+    return marts.consolidated_drugs(_typed_once(spark, folder), now)
 
 
 def asp_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,7 +435,7 @@ def awp_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _series3(spark, folder):
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     return marts.asp_series(typed), marts.wac_series(typed), marts.awp_series(typed)
 
 
@@ -472,7 +482,7 @@ def awp_trend(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> Data
 def slice_prices(spark: SparkSession, folder: str, codes: Sequence[str] = (), manufacturers: Sequence[str] = (),
                  categories: Sequence[str] = (), start: _dt.date | None = None, end: _dt.date | None = None,
                  limit: int = 5000) -> DataFrame:
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     asp, wac, awp = marts.asp_series(typed), marts.wac_series(typed), marts.awp_series(typed)
     return reports.slice_prices(marts.unified_series(asp, wac, awp), marts.consolidated_drugs(typed, NOW),
                                 codes, manufacturers, categories, start, end, limit)
@@ -502,7 +512,7 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def relate_by_code(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
-    typed = staging.typed_feed(t.feed())
+    typed = _typed_once(spark, folder)
     return reports.relate_by_code(marts.asp_series(typed), marts.consolidated_drugs(typed, now),
                                   lookup.one_class_per_code(t.drug_class()))
 

@@ -54,6 +54,19 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return feed.where(C.valid_month_label("HCPCS_Code", "month_year"))
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than cores.
+
+    Typing the feed costs tens of microseconds per row, so a feed delivered
+    as a few large row groups would be typed by a few tasks. A large feed
+    already has many splits and passes through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_feed(feed: DataFrame) -> DataFrame:
     """Valid feed rows with every column typed and the staged columns derived.
 
@@ -61,7 +74,7 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     1.06); the feed's own ASP column is kept as ``feed_ASP`` and the legacy
     listed ASP as ``listed_ASP``.
     """
-    v = valid_rows(feed)
+    v = spread_thin_input(valid_rows(feed))
     nums = {c: C.parse_decimal(c) for c in NUMERIC_FEED_COLUMNS}
     typed = v.select(
         C.cut_text("HCPCS_Code", 100).alias("HCPCS_Code"),

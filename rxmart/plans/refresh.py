@@ -68,6 +68,12 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def _typed_once(wh: Warehouse, typed: DataFrame) -> DataFrame:
+    """Write the typed feed once as a scratch version; every branch reads it back."""
+    path = wh.stage_version("typed_feed", typed, sort_by=("quarter_idx", CODE))
+    return wh.read_version(path, typed.columns)
+
+
 def _rebuild_history(wh: Warehouse, staged: DataFrame, now) -> tuple[str, DataFrame]:
     """Rebuild the feed's history and keep it as a version for reuse."""
     path = wh.stage_version("history_rebuilt", marts.quarterly_history(staged, now), **HISTORY_LAYOUT)
@@ -110,7 +116,7 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
     log = RunLog(wh, "manual", clock)
     log.write([log.event("STARTED", "Full refresh of every quarter in the feed", started)])
     try:
-        typed = typed_feed(feed)
+        typed = _typed_once(wh, typed_feed(feed))
         staged = typed.select(*stage_feed(feed).columns)
         rebuilt_path, rebuilt = _rebuild_history(wh, staged, now)
         per_quarter = rebuilt.groupBy("Quarter").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -169,7 +175,8 @@ def refresh_quarter(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _d
             quarter_start = _dt.date(latest.year, 3 * ((latest.month - 1) // 3) + 1, 1)
         q_idx = quarter_start.year * 4 + (quarter_start.month - 1) // 3
         label = f"Q{(quarter_start.month - 1) // 3 + 1}{quarter_start.year}"
-        staged = typed.select(*stage_feed(feed).columns).where(F.col("quarter_idx") == q_idx)
+        typed = _typed_once(wh, typed.where(F.col("quarter_idx") == q_idx))
+        staged = typed.select(*stage_feed(feed).columns)
         rebuilt_path, rebuilt = _rebuild_history(wh, staged, now)
         hpath, merged = _merge_history(wh, rebuilt)
         targets = marts.month_targets(typed, quarter_start)
@@ -222,7 +229,7 @@ def refresh_reporting_tables(spark: SparkSession, feed: DataFrame, wh: Warehouse
     started = clock()
     log = RunLog(wh, "daily_auto", clock)
     try:
-        typed = typed_feed(feed)
+        typed = _typed_once(wh, typed_feed(feed))
         tables = reporting_tables(typed, now)
         layout = {"consolidated": {"sort_by": (CODE,)}, "unified": {"sort_by": (CODE, "date")}}
         paths = {name: wh.stage_version(name, df, **layout.get(name, SERIES_LAYOUT)) for name, df in tables.items()}

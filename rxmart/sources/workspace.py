@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's tables under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Used where one job reads the same intermediate in several branches: the
+    branches then scan compact columnar files (pruned to the columns each
+    needs) instead of recomputing the intermediate, and its lineage is cut,
+    so a lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_job_folder(spark, name)
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
