@@ -56,7 +56,8 @@ def _typed_once(spark, folder) -> DataFrame:
 
 
 def _staged_once(spark, folder) -> DataFrame:
-    return _typed_once(spark, folder).select(*staging.STAGED_COLUMNS)
+    """The staged columns written once, for jobs that read them in several branches."""
+    return materialize(staging.stage_feed(_t(spark, folder).feed()), "staged-feed", sort_by=("quarter_idx", CODE))
 
 
 def _warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
@@ -129,7 +130,9 @@ def history_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.monthly_medians(_staged_once(spark, folder))
+    # Every branch of the median plan reads one shared value-count exchange,
+    # so the feed is typed once without writing it first.
+    return marts.monthly_medians(_staged(spark, folder))
 
 
 def first_month_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,17 +437,12 @@ def awp_series(spark: SparkSession, folder: str) -> DataFrame:
     return marts.ordered_series(marts.awp_series(_typed(spark, folder)))
 
 
-def _series3(spark, folder):
-    typed = _typed_once(spark, folder)
-    return marts.asp_series(typed), marts.wac_series(typed), marts.awp_series(typed)
-
-
 def unified_series(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.unified_series(*_series3(spark, folder))
+    return marts.unified_series_of_feed(_typed(spark, folder))
 
 
 def period_spine(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.period_spine(*_series3(spark, folder))
+    return marts.period_spine_of_feed(_typed(spark, folder))
 
 
 def empty_price_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,8 +481,7 @@ def slice_prices(spark: SparkSession, folder: str, codes: Sequence[str] = (), ma
                  categories: Sequence[str] = (), start: _dt.date | None = None, end: _dt.date | None = None,
                  limit: int = 5000) -> DataFrame:
     typed = _typed_once(spark, folder)
-    asp, wac, awp = marts.asp_series(typed), marts.wac_series(typed), marts.awp_series(typed)
-    return reports.slice_prices(marts.unified_series(asp, wac, awp), marts.consolidated_drugs(typed, NOW),
+    return reports.slice_prices(marts.unified_series_of_feed(typed), marts.consolidated_drugs(typed, NOW),
                                 codes, manufacturers, categories, start, end, limit)
 
 

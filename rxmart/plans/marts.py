@@ -381,23 +381,26 @@ def ordered_series(series: DataFrame) -> DataFrame:
     return series.orderBy(F.col(CODE).asc_nulls_first(), F.col("Date").asc_nulls_first())
 
 
+# The three series prices of a typed feed row, as (series label, column).
+SERIES_PRICES = (("asp", "listed_ASP"), ("wac", "Current_WAC_Unit_Price"), ("awp", "Current_AWP_Unit_Price"))
+
+
 def period_spine(asp: DataFrame, wac: DataFrame, awp: DataFrame) -> DataFrame:
     cols = [CODE, "Date", "quarter"]
     return asp.select(*cols).unionByName(wac.select(*cols)).unionByName(awp.select(*cols)).distinct()
 
 
-def unified_series(asp: DataFrame, wac: DataFrame, awp: DataFrame) -> DataFrame:
-    """Three prices, two ratios and three flags per (code, date, quarter).
-
-    A tagged union and one conditional aggregate replace the three-way full
-    outer join, and each series is averaged per key before any ratio, so no
-    join can multiply rows.
-    """
-    def tag(df: DataFrame, col: str, label: str) -> DataFrame:
-        return df.select(CODE, "Date", "quarter", F.lit(label).alias("_s"), F.col(col).alias("_v"))
+def period_spine_of_feed(typed: DataFrame) -> DataFrame:
+    """Every (code, date, quarter) with at least one series price, from one scan."""
+    has_price = F.lit(False)
+    for _, col in SERIES_PRICES:
+        has_price = has_price | F.col(col).isNotNull()
+    return typed.where(has_price).select(
+        CODE, F.col("period_date").alias("Date"), F.col("Quarter").alias("quarter")).distinct()
 
-    tagged = tag(asp, "asp", "asp").unionByName(tag(wac, "Median_WAC", "wac")).unionByName(tag(awp, "Median_AWP", "awp"))
 
+def _unify(tagged: DataFrame) -> DataFrame:
+    """Per (code, date, quarter): the mean of each series' 2-dp prices, ratios and flags."""
     def mean_of(label: str) -> Column:
         hit = F.col("_s") == label
         return C.round_to(C.exact_mean(F.sum(F.when(hit, F.col("_v"))), F.count(F.when(hit, F.col("_v")))), C.CENTS)
@@ -415,6 +418,32 @@ def unified_series(asp: DataFrame, wac: DataFrame, awp: DataFrame) -> DataFrame:
     )
 
 
+def unified_series(asp: DataFrame, wac: DataFrame, awp: DataFrame) -> DataFrame:
+    """Three prices, two ratios and three flags per (code, date, quarter).
+
+    A tagged union and one conditional aggregate replace the three-way full
+    outer join, and each series is averaged per key before any ratio, so no
+    join can multiply rows.
+    """
+    def tag(df: DataFrame, col: str, label: str) -> DataFrame:
+        return df.select(CODE, "Date", "quarter", F.lit(label).alias("_s"), F.col(col).alias("_v"))
+
+    return _unify(tag(asp, "asp", "asp").unionByName(tag(wac, "Median_WAC", "wac")).unionByName(tag(awp, "Median_AWP", "awp")))
+
+
+def unified_series_of_feed(typed: DataFrame) -> DataFrame:
+    """``unified_series`` of the three series of ``typed``, built in one scan.
+
+    Each typed row is unpivoted into its (up to three) 2-dp series prices, so
+    the feed is read and typed once and the aggregate combines map-side.
+    """
+    long = typed.select(
+        CODE, F.col("period_date").alias("Date"), F.col("Quarter").alias("quarter"),
+        *[C.round_to(F.col(col), C.CENTS).alias(label) for label, col in SERIES_PRICES],
+    ).unpivot([CODE, "Date", "quarter"], [label for label, _ in SERIES_PRICES], "_s", "_v")
+    return _unify(long.where(F.col("_v").isNotNull()))
+
+
 # ---------------------------------------------------------------- ranks
 
 
