@@ -486,7 +486,51 @@ SELECT (SELECT count(*) FROM refresh_log WHERE status = 'COMPLETED_QUARTER') AS
 EVOLVE_LOG_TABLE = """
 SELECT id, run_id, refresh_type, status, message, started_at, completed_at FROM refresh_log"""
 
+UNIT_PRICES = STAGED_CTE + """
+SELECT HCPCS_Code, NDC2, month_year, WAC_per_unit, AWP_per_unit FROM staged"""
+
+DERIVED_ASP = STAGED_CTE + """
+SELECT HCPCS_Code, NDC2, month_year, ASP FROM staged"""
+
+LISTED_ASP = STAGED_CTE + """
+SELECT HCPCS_Code, NDC2, month_year, listed_ASP AS listed_asp FROM typed"""
+
+DRUG_LABEL = f"""
+SELECT DISTINCT HCPCS_Code, Drug_Name, Drug_Name || ' (' || HCPCS_Code || ')' AS label_live,
+       HCPCS_Code || ' - ' || Drug_Name AS label_legacy
+FROM drug_price_feed WHERE {_VALID}"""
+
+LAST_PRICE_CHANGE = STAGED_CTE + """
+SELECT HCPCS_Code, NDC2, month_year,
+       greatest(coalesce(Current_WAC_Effect_Date, DATE '1900-01-01'),
+                coalesce(Current_AWP_Effect_Date, DATE '1900-01-01')) AS last_change
+FROM staged"""
+
+MONTHS_BY_QUARTER = f"""
+SELECT {_qlabel('p')} AS quarter, count(*) AS rows, count(DISTINCT HCPCS_Code) AS codes,
+       string_agg(DISTINCT month_year, ',' ORDER BY month_year) AS months
+FROM (SELECT *, {_period('month_year')} AS p FROM price_snapshot)
+GROUP BY 1"""
+
+DISTINCT_PRICE_ROWS = STAGED_CTE + """
+SELECT DISTINCT HCPCS_Code, Manufacturer, Drug_Name, HCPCS_Code_Dosage, BILLUNITSPKG, Payment_Limit, ASP_Override,
+       ASP, Current_WAC_Effect_Date, Current_AWP_Effect_Date, J_Code_Desc, month_name, year_name, month_year,
+       period_date, Quarter
+FROM staged"""
+
+PERIOD_SPINE = STAGED_CTE + """
+SELECT DISTINCT HCPCS_Code, period_date AS Date, Quarter AS quarter FROM typed
+WHERE listed_ASP IS NOT NULL OR Current_WAC_Unit_Price IS NOT NULL OR Current_AWP_Unit_Price IS NOT NULL"""
+
 BY_QUERY = {
+    "unit_prices": UNIT_PRICES,
+    "derived_asp": DERIVED_ASP,
+    "listed_asp": LISTED_ASP,
+    "drug_label": DRUG_LABEL,
+    "last_price_change": LAST_PRICE_CHANGE,
+    "months_by_quarter": MONTHS_BY_QUARTER,
+    "distinct_price_rows": DISTINCT_PRICE_ROWS,
+    "period_spine": PERIOD_SPINE,
     "stage_feed": STAGE_FEED,
     "valid_feed_rows": VALID_FEED_ROWS,
     "parse_period": PARSE_PERIOD,
