@@ -522,7 +522,49 @@ PERIOD_SPINE = STAGED_CTE + """
 SELECT DISTINCT HCPCS_Code, period_date AS Date, Quarter AS quarter FROM typed
 WHERE listed_ASP IS NOT NULL OR Current_WAC_Unit_Price IS NOT NULL OR Current_AWP_Unit_Price IS NOT NULL"""
 
+MONTH_FORMAT_PROFILE = """
+SELECT month_year, CAST(octet_length(encode(month_year)) AS INTEGER) AS label_bytes, count(*) AS rows
+FROM drug_price_feed GROUP BY month_year
+ORDER BY rows DESC, month_year ASC NULLS FIRST LIMIT 20"""
+
+QUARTER_PROFILE = STAGED_CTE + """
+SELECT Quarter AS quarter, quarter_idx, count(*) AS rows, count(DISTINCT HCPCS_Code) AS codes,
+       count(DISTINCT month_year) AS month_labels, min(period_date) AS first_period, max(period_date) AS last_period
+FROM staged WHERE period_date IS NOT NULL GROUP BY Quarter, quarter_idx"""
+
+MONTH_DISTRIBUTION = """
+SELECT month_year, count(*) AS rows, count(DISTINCT HCPCS_Code) AS codes FROM price_snapshot GROUP BY month_year"""
+
+LATEST_FEED_MONTH = STAGED_CTE + """
+, dated AS (SELECT * FROM staged WHERE period_date IS NOT NULL)
+SELECT (SELECT max(period_date) FROM dated) AS latest_period,
+       (SELECT count(DISTINCT HCPCS_Code) FROM dated WHERE period_date = (SELECT max(period_date) FROM dated))
+         AS codes_latest,
+       (SELECT count(DISTINCT HCPCS_Code) FROM dated) AS codes_all"""
+
+TABLE_SUMMARY = f"""
+, s AS (SELECT *, {_period('month_year')} AS p FROM price_snapshot)
+SELECT count(*) AS rows, count(DISTINCT HCPCS_Code) AS codes, count(DISTINCT month_year) AS months,
+       count(DISTINCT {_qidx('p')}) AS quarters, min(p) AS earliest_period, max(p) AS latest_period,
+       {_qlabel('max(p)')} AS latest_quarter
+FROM s""".replace(", s AS", "WITH s AS", 1)
+
+EMPTY_PRICE_ROWS = _UNIFIED_CTE + """
+SELECT DISTINCT HCPCS_Code, date FROM unified WHERE asp IS NULL AND wac IS NULL AND awp IS NULL"""
+
+MISSING_RATIO_ROWS = _UNIFIED_CTE + """
+SELECT HCPCS_Code, date, quarter, asp, wac, awp, asp_wac_ratio, asp_awp_ratio FROM unified
+WHERE (asp IS NOT NULL AND wac IS NOT NULL AND wac <> 0 AND asp_wac_ratio IS NULL)
+   OR (asp IS NOT NULL AND awp IS NOT NULL AND awp <> 0 AND asp_awp_ratio IS NULL)"""
+
 BY_QUERY = {
+    "month_format_profile": MONTH_FORMAT_PROFILE,
+    "quarter_profile": QUARTER_PROFILE,
+    "month_distribution": MONTH_DISTRIBUTION,
+    "latest_feed_month": LATEST_FEED_MONTH,
+    "table_summary": TABLE_SUMMARY,
+    "empty_price_rows": EMPTY_PRICE_ROWS,
+    "missing_ratio_rows": MISSING_RATIO_ROWS,
     "unit_prices": UNIT_PRICES,
     "derived_asp": DERIVED_ASP,
     "listed_asp": LISTED_ASP,
