@@ -108,31 +108,33 @@ def history_numbers(history: DataFrame) -> DataFrame:
     )
 
 
-def previous_quarter_asp(history: DataFrame) -> DataFrame:
-    """For each history key, the latest strictly earlier quarter of the code with an ASP."""
+def _with_previous_asp(history: DataFrame) -> DataFrame:
+    """History measures plus the latest strictly earlier quarter of the code with an ASP.
+
+    One window per code ordered by the chronological quarter key; a code has
+    one row per quarter, so its partition stays small however large the feed.
+    """
     h = history_numbers(history)
     w = Window.partitionBy(CODE).orderBy(F.col("quarter_idx").asc_nulls_first(), "Quarter").rowsBetween(
         Window.unboundedPreceding, -1)
     has = F.col("asp").isNotNull() & F.col("quarter_idx").isNotNull()
-    out = h.select(
-        CODE, "Quarter", "quarter_idx", "asp",
-        F.last(F.when(has, F.col("Quarter")), ignorenulls=True).over(w).alias("prev_quarter"),
-        F.last(F.when(has, F.col("asp")), ignorenulls=True).over(w).alias("prev_asp"),
-    )
     # A label that does not parse has no place in time and no previous quarter.
     known = F.col("quarter_idx").isNotNull()
-    return out.select(
-        CODE, "Quarter",
-        F.when(known, F.col("prev_quarter")).alias("prev_quarter"),
-        F.when(known, F.col("prev_asp")).cast(C.CENTS).alias("prev_asp"),
+    return h.select(
+        "*",
+        F.when(known, F.last(F.when(has, F.col("Quarter")), ignorenulls=True).over(w)).alias("prev_quarter"),
+        F.when(known, F.last(F.when(has, F.col("asp")), ignorenulls=True).over(w)).cast(C.CENTS).alias("prev_asp"),
     )
 
 
+def previous_quarter_asp(history: DataFrame) -> DataFrame:
+    """For each history key, the latest strictly earlier quarter of the code with an ASP."""
+    return _with_previous_asp(history).select(CODE, "Quarter", "prev_quarter", "prev_asp")
+
+
 def history_changes(history: DataFrame) -> DataFrame:
     """Quarter-over-quarter ASP change of each history key, in percent."""
-    h = history_numbers(history)
-    prev = previous_quarter_asp(history)
-    return h.join(prev, [CODE, "Quarter"], "left").select(
+    return _with_previous_asp(history).select(
         CODE, "Quarter", F.col("asp").cast(C.CENTS).alias("asp"), "prev_quarter", "prev_asp",
         C.price_change("asp", "prev_asp", percent=True, dtype=C.PRICE).alias("change_pct"),
     )

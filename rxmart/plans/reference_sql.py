@@ -557,7 +557,95 @@ SELECT HCPCS_Code, date, quarter, asp, wac, awp, asp_wac_ratio, asp_awp_ratio FR
 WHERE (asp IS NOT NULL AND wac IS NOT NULL AND wac <> 0 AND asp_wac_ratio IS NULL)
    OR (asp IS NOT NULL AND awp IS NOT NULL AND awp <> 0 AND asp_awp_ratio IS NULL)"""
 
+_TEXT_CENTS = "CASE WHEN regexp_full_match(ASP, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(ASP AS DECIMAL(18,2)) END"
+
+HISTORY_CHANGES = STAGED_CTE + _HISTORY_BODY + f"""
+, h AS (SELECT HCPCS_Code, Quarter, {_qlabel_idx('Quarter')} AS quarter_idx, {_TEXT_CENTS} AS asp FROM history),
+pairs AS (
+  SELECT a.HCPCS_Code, a.Quarter, a.asp, b.Quarter AS prev_quarter, b.asp AS prev_asp
+  FROM h a LEFT JOIN LATERAL (
+    SELECT Quarter, asp FROM h b WHERE b.HCPCS_Code = a.HCPCS_Code AND b.asp IS NOT NULL
+      AND b.quarter_idx < a.quarter_idx ORDER BY b.quarter_idx DESC LIMIT 1) b ON true
+)
+SELECT HCPCS_Code, Quarter, asp, prev_quarter, prev_asp,
+       {_dec4(_div_round('CAST(asp * 100 AS HUGEINT) * 1000000 - CAST(prev_asp * 100 AS HUGEINT) * 1000000',
+                         'CAST(prev_asp * 100 AS HUGEINT)'))} AS change_pct
+FROM pairs"""
+
+UNCLASSIFIED_CODES = f"""
+WITH snap AS ({PRICING_SNAPSHOT}),
+classes AS ({LOAD_DRUG_CLASS})
+SELECT HCPCS_Code, arg_min(Manufacturer, month_year) AS Manufacturer, arg_min(Drug_Name, month_year) AS Drug_Name
+FROM snap WHERE HCPCS_Code NOT IN (SELECT HCPCS_Code FROM classes)
+GROUP BY HCPCS_Code"""
+
+REJECTED_FEED_ROWS = f"""
+SELECT reason, count(*) AS rows FROM (
+  SELECT CASE WHEN HCPCS_Code IS NULL THEN 'null_code'
+              WHEN month_year IS NULL THEN 'null_month'
+              WHEN month_year = 'month_year' THEN 'header'
+              WHEN NOT contains(month_year, '.') THEN 'no_dot'
+              WHEN strlen(month_year) < 8 THEN 'too_short'
+              WHEN {_period('month_year')} IS NULL THEN 'unparsed_month' END AS reason
+  FROM drug_price_feed)
+WHERE reason IS NOT NULL GROUP BY reason"""
+
+_SNAPSHOT_SCALED = f"""
+WITH s AS (
+  SELECT *, {_scaled('ASP_current_quarter')} AS cur_i, {_scaled('ASP_prev_quarter')} AS prev_i,
+         {_scaled('Median_WAC')} AS wac_i, {_scaled('Median_AWP')} AS awp_i
+  FROM price_snapshot
+)"""
+
+SNAPSHOT_CHANGE_CHECK = _SNAPSHOT_SCALED + f"""
+SELECT HCPCS_Code, month_year, ASP_Quarterly_Change_Pct, recomputed_pct, change_fraction FROM (
+  SELECT *, {_dec4(_div_round('(cur_i - prev_i) * 1000000', 'prev_i'))} AS recomputed_pct,
+         CASE WHEN prev_i <> 0 THEN CAST(CAST({_div_round('(cur_i - prev_i) * 100000000', 'prev_i')} AS DECIMAL(38,0))
+                                         * 0.00000001 AS DECIMAL(18,8)) END AS change_fraction
+  FROM s)
+WHERE recomputed_pct IS DISTINCT FROM ASP_Quarterly_Change_Pct"""
+
+SNAPSHOT_RATIO_CHECK = _SNAPSHOT_SCALED + f"""
+SELECT HCPCS_Code, month_year, ASP_by_WAC_ratio, ASP_by_AWP_ratio, asp_wac, asp_awp, wac_awp FROM (
+  SELECT *, {_ratio4(_div_round('cur_i * 10000', 'wac_i'))} AS asp_wac,
+         {_ratio4(_div_round('cur_i * 10000', 'awp_i'))} AS asp_awp,
+         {_ratio4(_div_round('wac_i * 10000', 'awp_i'))} AS wac_awp
+  FROM s)
+WHERE asp_wac IS DISTINCT FROM ASP_by_WAC_ratio OR asp_awp IS DISTINCT FROM ASP_by_AWP_ratio"""
+
+QUARTER_COVERAGE_GAPS = f"""
+WITH hq AS (
+  SELECT Quarter, {_qlabel_idx('Quarter')} AS qi, count(DISTINCT HCPCS_Code) AS history_codes
+  FROM price_history WHERE Quarter IS NOT NULL GROUP BY Quarter
+),
+sp AS (SELECT DISTINCT HCPCS_Code, {_qlabel(_period('month_year'))} AS Quarter FROM price_snapshot),
+sq AS (
+  SELECT sp.Quarter, count(DISTINCT sp.HCPCS_Code) AS snapshot_codes FROM sp
+  WHERE EXISTS (SELECT 1 FROM price_history h WHERE h.HCPCS_Code = sp.HCPCS_Code AND h.Quarter = sp.Quarter)
+  GROUP BY sp.Quarter
+)
+SELECT hq.Quarter, hq.history_codes, coalesce(sq.snapshot_codes, 0) AS snapshot_codes
+FROM hq LEFT JOIN sq ON hq.Quarter = sq.Quarter
+WHERE hq.history_codes <> coalesce(sq.snapshot_codes, 0)
+ORDER BY hq.qi NULLS LAST, hq.Quarter LIMIT 20"""
+
+RETENTION_PREVIEW = f"""
+WITH s AS (SELECT {_qidx(_period('month_year'))} AS qi, {_period('month_year')} AS p FROM price_snapshot),
+latest AS (SELECT max(qi) AS lq, max(p) AS lp FROM s)
+SELECT {_qlabel('latest.lp')} AS latest_quarter,
+       count(*) FILTER (WHERE s.qi IS NULL OR s.qi = latest.lq) AS rows_kept,
+       count(*) FILTER (WHERE s.qi IS NOT NULL AND s.qi <> latest.lq) AS rows_to_drop,
+       count(DISTINCT s.qi) FILTER (WHERE s.qi <> latest.lq) AS quarters_to_drop
+FROM s, latest GROUP BY latest.lp"""
+
 BY_QUERY = {
+    "history_changes": HISTORY_CHANGES,
+    "unclassified_codes": UNCLASSIFIED_CODES,
+    "rejected_feed_rows": REJECTED_FEED_ROWS,
+    "snapshot_change_check": SNAPSHOT_CHANGE_CHECK,
+    "snapshot_ratio_check": SNAPSHOT_RATIO_CHECK,
+    "quarter_coverage_gaps": QUARTER_COVERAGE_GAPS,
+    "retention_preview": RETENTION_PREVIEW,
     "month_format_profile": MONTH_FORMAT_PROFILE,
     "quarter_profile": QUARTER_PROFILE,
     "month_distribution": MONTH_DISTRIBUTION,
