@@ -638,7 +638,83 @@ SELECT {_qlabel('latest.lp')} AS latest_quarter,
        count(DISTINCT s.qi) FILTER (WHERE s.qi <> latest.lq) AS quarters_to_drop
 FROM s, latest GROUP BY latest.lp"""
 
+TOP_ASP_CHANGES = f"""
+WITH c AS ({CONSOLIDATED_DRUGS})
+SELECT Brand_name, avg(CAST(ASP_Quarterly_Change_Pct AS DOUBLE)) AS avg_change FROM c GROUP BY Brand_name
+ORDER BY avg_change DESC NULLS LAST, Brand_name ASC NULLS FIRST LIMIT 20"""
+
+BRAND_PRICE_RATIOS = f"""
+WITH c AS ({CONSOLIDATED_DRUGS})
+SELECT Brand_name, avg(CAST(ASP_WAC_Ratio AS DOUBLE)) AS avg_asp_wac, avg(CAST(ASP_AWP_Ratio AS DOUBLE)) AS avg_asp_awp
+FROM c GROUP BY Brand_name
+ORDER BY avg_asp_wac DESC NULLS LAST, avg_asp_awp DESC NULLS LAST, Brand_name ASC NULLS FIRST LIMIT 20"""
+
+
+def _trend_sql(series: str, value: str, out: str) -> str:
+    """Mean series price per (code, date) over the year before 2025-01-01."""
+    return f"""
+WITH s AS ({series})
+SELECT HCPCS_Code, Date, avg(CAST({value} AS DOUBLE)) AS {out} FROM s
+WHERE Date >= DATE '2024-01-01' AND Date < DATE '2025-01-01' GROUP BY HCPCS_Code, Date"""
+
+
+ASP_TREND = _trend_sql(ASP_SERIES, "asp", "avg_asp")
+WAC_TREND = _trend_sql(WAC_SERIES, "Median_WAC", "avg_wac")
+AWP_TREND = _trend_sql(AWP_SERIES, "Median_AWP", "avg_awp")
+
+QUARTERLY_TREND = _UNIFIED_CTE + """
+SELECT quarter, min(date) AS first_date, avg(CAST(asp AS DOUBLE)) AS avg_asp, avg(CAST(wac AS DOUBLE)) AS avg_wac
+FROM unified WHERE HCPCS_Code = (SELECT min(HCPCS_Code) FROM unified) GROUP BY quarter"""
+
+
+def _whole_units(start: str, end: str, unit_us: int) -> str:
+    """Whole units from ``start`` to ``end``, truncated toward zero."""
+    d = f"(epoch_us({end}) - epoch_us({start}))"
+    return f"CAST(sign({d}) * (abs({d}) // {unit_us}) AS BIGINT)"
+
+
+TABLE_FRESHNESS = f"""
+WITH t AS (
+  SELECT 'feed' AS table_name, count(*) AS rows, max(loaded_at) AS latest FROM drug_price_feed
+  UNION ALL SELECT 'history', count(*), max(Updated_date) FROM price_history
+  UNION ALL SELECT 'snapshot', count(*), max(Updated_date) FROM price_snapshot
+  UNION ALL SELECT 'log', count(*), max(started_at) FROM refresh_log
+)
+SELECT table_name, rows, latest, {_whole_units('latest', "TIMESTAMP '2026-01-01 00:00:00'", 60000000)} AS minutes_since
+FROM t"""
+
+RECENT_LOG_ENTRIES = """
+SELECT id, run_id, refresh_type, status, message, started_at, completed_at FROM refresh_log
+ORDER BY started_at DESC NULLS LAST, id DESC LIMIT 10"""
+
+RUNS_ON_DAY = f"""
+WITH runs AS (
+  SELECT run_id, arg_max(refresh_type, id) AS refresh_type, arg_max(status, id) AS status,
+         min(started_at) AS started, max(completed_at) AS finished,
+         max(rows_consolidated) AS rows_consolidated, max(rows_asp) AS rows_asp,
+         max(rows_wac) AS rows_wac, max(rows_awp) AS rows_awp
+  FROM refresh_log GROUP BY run_id
+)
+SELECT run_id, refresh_type, status, started, finished, {_whole_units('started', 'finished', 1000000)} AS duration_seconds,
+       rows_consolidated, rows_asp, rows_wac, rows_awp
+FROM runs WHERE CAST(started AS DATE) = (SELECT CAST(max(started_at) AS DATE) FROM refresh_log)"""
+
+CODE_RECONCILIATION = f"""
+SELECT 'feed' AS source, count(DISTINCT HCPCS_Code) AS codes FROM drug_price_feed WHERE {_VALID}
+UNION ALL
+SELECT 'consolidated', count(*) FROM ({CONSOLIDATED_DRUGS})"""
+
 BY_QUERY = {
+    "top_asp_changes": TOP_ASP_CHANGES,
+    "brand_price_ratios": BRAND_PRICE_RATIOS,
+    "asp_trend": ASP_TREND,
+    "wac_trend": WAC_TREND,
+    "awp_trend": AWP_TREND,
+    "quarterly_trend": QUARTERLY_TREND,
+    "table_freshness": TABLE_FRESHNESS,
+    "recent_log_entries": RECENT_LOG_ENTRIES,
+    "runs_on_day": RUNS_ON_DAY,
+    "code_reconciliation": CODE_RECONCILIATION,
     "history_changes": HISTORY_CHANGES,
     "unclassified_codes": UNCLASSIFIED_CODES,
     "rejected_feed_rows": REJECTED_FEED_ROWS,
