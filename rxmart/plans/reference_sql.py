@@ -704,7 +704,30 @@ SELECT 'feed' AS source, count(DISTINCT HCPCS_Code) AS codes FROM drug_price_fee
 UNION ALL
 SELECT 'consolidated', count(*) FROM ({CONSOLIDATED_DRUGS})"""
 
+_STAGED_PREFERENCE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "Manufacturer", "Drug_Name", "NDC2", "HCPCS_Code", "J_Code_Desc", "HCPCS_Code_Dosage", "BILLUNITSPKG",
+    "Payment_Limit", "ASP_Override", "Current_WAC_Package_Price", "Current_AWP_Package_Price",
+    "Current_WAC_Effect_Date", "Current_AWP_Effect_Date", "month_year", "month_name", "year_name",
+    "WAC_per_unit", "AWP_per_unit", "ASP", "period_date", "Quarter", "quarter_idx"))
+
+RECENCY_RANK = STAGED_CTE + f"""
+SELECT HCPCS_Code, period_date, Manufacturer, NDC2,
+       row_number() OVER (PARTITION BY HCPCS_Code ORDER BY period_date DESC NULLS LAST,
+                          {_STAGED_PREFERENCE_ORDER}) AS period_rank,
+       dense_rank() OVER (PARTITION BY HCPCS_Code ORDER BY period_date DESC NULLS LAST) AS period_dense
+FROM staged"""
+
+# Positions of the non-null unit WAC prices per (code, month label). Which of
+# several equal prices gets which position is not fixed, so this states the
+# (group, price, position, size) multiset and leaves the package id out.
+RANK_UNIT_PRICE_POSITIONS = STAGED_CTE + """
+SELECT HCPCS_Code, month_year, WAC_per_unit,
+       row_number() OVER (PARTITION BY HCPCS_Code, month_year ORDER BY WAC_per_unit) AS rn,
+       count(*) OVER (PARTITION BY HCPCS_Code, month_year) AS n
+FROM staged WHERE WAC_per_unit IS NOT NULL"""
+
 BY_QUERY = {
+    "recency_rank": RECENCY_RANK,
     "top_asp_changes": TOP_ASP_CHANGES,
     "brand_price_ratios": BRAND_PRICE_RATIOS,
     "asp_trend": ASP_TREND,
