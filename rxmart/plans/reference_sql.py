@@ -726,7 +726,42 @@ SELECT HCPCS_Code, month_year, WAC_per_unit,
        count(*) OVER (PARTITION BY HCPCS_Code, month_year) AS n
 FROM staged WHERE WAC_per_unit IS NOT NULL"""
 
+READ_FEED = """
+SELECT HCPCS_Code, HCPCS_Code_Dosage, LABELER_NAME, NDC2, Drug_Name, J_Code_Desc, Short_Description, BILLUNITSPKG,
+       Payment_Limit, ASP_Override, ASP, APC_Payment_Limit, Current_WAC_Package_Price, Current_AWP_Package_Price,
+       Current_WAC_Unit_Price, Current_AWP_Unit_Price, Current_WAC_Effect_Date, Current_AWP_Effect_Date, month_year,
+       month_name, year_name, product, route_of_administration, brand_generic, product_category, HCPCS_Deactivation,
+       updatedDate, source_file, loaded_at
+FROM drug_price_feed"""
+
+ONE_ROW_PER_KEY = STAGED_CTE + f"""
+SELECT HCPCS_Code, month_year, Manufacturer, Drug_Name, NDC2, ASP, Payment_Limit FROM (
+  SELECT *, row_number() OVER (PARTITION BY HCPCS_Code, month_year ORDER BY {_STAGED_PREFERENCE_ORDER}) AS rn
+  FROM staged) WHERE rn = 1"""
+
+DRUG_HISTORY = _UNIFIED_CTE + """
+SELECT HCPCS_Code, quarter, date, asp, wac, awp, asp_wac_ratio, asp_awp_ratio FROM unified
+WHERE HCPCS_Code = (SELECT min(HCPCS_Code) FROM unified)"""
+
+# Label word search for the default term list, which is the single word 'mg'.
+SEARCH_DRUGS = """
+SELECT DISTINCT HCPCS_Code, hcpcs_drug FROM price_history
+WHERE hcpcs_drug IS NOT NULL AND list_contains(regexp_split_to_array(lower(hcpcs_drug), '[^\\p{L}\\p{N}]+'), 'mg')"""
+
+RELATE_BY_CODE = f"""
+WITH s AS ({ASP_SERIES}),
+c AS ({CONSOLIDATED_DRUGS}),
+k AS ({LOAD_DRUG_CLASS})
+SELECT s.HCPCS_Code, s.Date, s.asp, c.Brand_name, c.Manufacturer, c.product_category,
+       k.General_Drug_Class, k.Specialized_Drug_Class
+FROM s JOIN c ON s.HCPCS_Code = c.HCPCS_Code LEFT JOIN k ON s.HCPCS_Code = k.HCPCS_Code"""
+
 BY_QUERY = {
+    "read_feed": READ_FEED,
+    "one_row_per_key": ONE_ROW_PER_KEY,
+    "drug_history": DRUG_HISTORY,
+    "search_drugs": SEARCH_DRUGS,
+    "relate_by_code": RELATE_BY_CODE,
     "recency_rank": RECENCY_RANK,
     "top_asp_changes": TOP_ASP_CHANGES,
     "brand_price_ratios": BRAND_PRICE_RATIOS,
