@@ -251,14 +251,24 @@ _PREFERENCE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "APC_Payment_Limit", "feed_ASP", "Current_WAC_Unit_Price", "Current_AWP_Unit_Price", "product",
     "route_of_administration", "brand_generic", "product_category", "HCPCS_Deactivation", "updatedDate"))
 
-_SNAPSHOT_BODY = f"""
+_LATEST_QUARTER = "SELECT max(quarter_idx) AS tq FROM staged WHERE period_date IS NOT NULL"
+_QUARTER_FIRST_MONTH = ("t.period_date = make_date(CAST(target.tq // 4 AS INTEGER), "
+                        "CAST((target.tq % 4) * 3 + 1 AS INTEGER), 1)")
+
+
+def _snapshot_body(target: str = _LATEST_QUARTER, rows_filter: str = _QUARTER_FIRST_MONTH) -> str:
+    """Snapshot CTEs over the target rows; ``target`` yields ``tq``, the target quarter key."""
+    return f"""
 , target AS (
-  SELECT max(quarter_idx) AS tq FROM staged WHERE period_date IS NOT NULL
+  {target}
 ),
 trows AS (
   SELECT t.* FROM typed t, target
-  WHERE t.period_date = make_date(CAST(target.tq // 4 AS INTEGER), CAST((target.tq % 4) * 3 + 1 AS INTEGER), 1)
-),
+  WHERE {rows_filter}
+),""" + _SNAPSHOT_REST
+
+
+_SNAPSHOT_REST = f"""
 best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY HCPCS_Code, month_year ORDER BY {_PREFERENCE_ORDER}) AS rn
@@ -289,6 +299,8 @@ snap AS (
   LEFT JOIN prev p ON b.HCPCS_Code = p.HCPCS_Code
 )"""
 
+_SNAPSHOT_BODY = _snapshot_body()
+
 PRICING_SNAPSHOT = STAGED_CTE + _HISTORY_BODY + _SNAPSHOT_BODY + f"""
 SELECT HCPCS_Code, Manufacturer, Drug_Name, {_LABEL} AS hcpcs_drug, BILLUNITSPKG, HCPCS_Code_Dosage,
        Payment_Limit, Current_WAC_Effect_Date, Current_AWP_Effect_Date, J_Code_Desc, month_name, year_name,
@@ -756,7 +768,31 @@ SELECT s.HCPCS_Code, s.Date, s.asp, c.Brand_name, c.Manufacturer, c.product_cate
        k.General_Drug_Class, k.Specialized_Drug_Class
 FROM s JOIN c ON s.HCPCS_Code = c.HCPCS_Code LEFT JOIN k ON s.HCPCS_Code = k.HCPCS_Code"""
 
+_SNAPSHOT_PRICES = f"""
+       ASP AS ASP_current_quarter, CAST(prev_asp AS DECIMAL(18,4)) AS ASP_prev_quarter,
+       {_ratio4(_div_round('(cur_i - prev_i) * 1000000', 'prev_i'))} AS ASP_Quarterly_Change_Pct,
+       {_dec4(_div_round('w2', '2'))} AS Median_WAC,
+       {_dec4(_div_round('a2', '2'))} AS Median_AWP,
+       {_ratio4(_div_round('cur_i * 20000', 'w2'))} AS ASP_by_WAC_ratio,
+       {_ratio4(_div_round('cur_i * 20000', 'a2'))} AS ASP_by_AWP_ratio"""
+
+PRICING_SNAPSHOT_ALL_MONTHS = STAGED_CTE + _HISTORY_BODY + _snapshot_body(rows_filter="t.quarter_idx = target.tq") + f"""
+SELECT HCPCS_Code, month_year, Manufacturer, {_SNAPSHOT_PRICES}
+FROM snap"""
+
+# The latest staged month as the target; its quarter bounds the previous ASP.
+MONTH_SNAPSHOT = STAGED_CTE + _HISTORY_BODY + _snapshot_body(
+    target=("SELECT max(period_date) AS tp, " + _qidx("max(period_date)") + " AS tq "
+            "FROM staged WHERE period_date IS NOT NULL"),
+    rows_filter="t.period_date = target.tp") + f"""
+SELECT HCPCS_Code, month_year, Manufacturer, APC_Payment_Limit, Current_WAC_Package_Price, Current_AWP_Package_Price,
+       {_SNAPSHOT_PRICES},
+       {_ratio4(_div_round('w2 * 10000', 'a2'))} AS WAC_by_AWP_ratio
+FROM snap"""
+
 BY_QUERY = {
+    "pricing_snapshot_all_months": PRICING_SNAPSHOT_ALL_MONTHS,
+    "month_snapshot": MONTH_SNAPSHOT,
     "read_feed": READ_FEED,
     "one_row_per_key": ONE_ROW_PER_KEY,
     "drug_history": DRUG_HISTORY,
