@@ -790,7 +790,23 @@ SELECT HCPCS_Code, month_year, Manufacturer, APC_Payment_Limit, Current_WAC_Pack
        {_ratio4(_div_round('w2 * 10000', 'a2'))} AS WAC_by_AWP_ratio
 FROM snap"""
 
+RETAIN_LATEST_QUARTER = f"""
+WITH s AS (SELECT *, {_qidx(_period('month_year'))} AS qi FROM price_snapshot)
+SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, Updated_date FROM s
+WHERE qi IS NULL OR (SELECT max(qi) FROM s) IS NULL OR qi = (SELECT max(qi) FROM s)"""
+
+PRICING_TABLE = f"""
+WITH c AS ({CONSOLIDATED_DRUGS})
+SELECT DISTINCT HCPCS_Code, Brand_name, Manufacturer, ASP_per_Unit_Current_Quarter, ASP_per_Unit_Previous_Quarter,
+       ASP_Quarterly_Change_Pct, product_category FROM c
+ORDER BY HCPCS_Code NULLS FIRST, Brand_name NULLS FIRST, Manufacturer NULLS FIRST,
+         ASP_per_Unit_Current_Quarter NULLS FIRST, ASP_per_Unit_Previous_Quarter NULLS FIRST,
+         ASP_Quarterly_Change_Pct NULLS FIRST, product_category NULLS FIRST
+LIMIT 100"""
+
 BY_QUERY = {
+    "retain_latest_quarter": RETAIN_LATEST_QUARTER,
+    "pricing_table": PRICING_TABLE,
     "pricing_snapshot_all_months": PRICING_SNAPSHOT_ALL_MONTHS,
     "month_snapshot": MONTH_SNAPSHOT,
     "read_feed": READ_FEED,
