@@ -130,7 +130,12 @@ def upsert_changed_only(target: DataFrame | None, updates: DataFrame, keys: Sequ
 
 def change_counts(target: DataFrame | None, updates: DataFrame, keys: Sequence[str],
                   values: Sequence[str]) -> DataFrame:
-    """One row: update keys inserted, updated (a value differs) and unchanged."""
+    """One row: update keys inserted, updated (a value differs) and unchanged.
+
+    Each update key counts once even if the target repeats it: the key is
+    unchanged when some stored row of it carries the same values. The join
+    already partitions by the keys, so the per-key step adds no shuffle.
+    """
     u = updates.select(*keys, *values)
     if target is None:
         return u.agg(
@@ -143,9 +148,12 @@ def change_counts(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
     for v in values:
         e = F.col("u." + v).eqNullSafe(F.col("t." + v))
         same = e if same is None else same & e
-    present = F.col("t._in_target").isNotNull()
-    return joined.agg(
-        F.count_if(~present).alias("inserted"),
-        F.count_if(present & ~same).alias("updated"),
-        F.count_if(present & same).alias("unchanged"),
+    per_key = joined.groupBy(*[F.col("u." + k).alias(k) for k in keys]).agg(
+        F.max(F.col("t._in_target").isNotNull()).alias("_present"),
+        F.max(F.col("t._in_target").isNotNull() & same).alias("_same"),
+    )
+    return per_key.agg(
+        F.count_if(~F.col("_present")).alias("inserted"),
+        F.count_if(F.col("_present") & ~F.col("_same")).alias("updated"),
+        F.count_if(F.col("_same")).alias("unchanged"),
     )

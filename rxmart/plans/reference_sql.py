@@ -804,7 +804,22 @@ ORDER BY HCPCS_Code NULLS FIRST, Brand_name NULLS FIRST, Manufacturer NULLS FIRS
          ASP_Quarterly_Change_Pct NULLS FIRST, product_category NULLS FIRST
 LIMIT 100"""
 
+UPSERT_COUNTS = STAGED_CTE + _HISTORY_BODY + """
+, per_key AS (
+  SELECT u.HCPCS_Code, u.Quarter, count(t.HCPCS_Code) > 0 AS present,
+         coalesce(bool_or(t.HCPCS_Code IS NOT NULL AND u.Manufacturer IS NOT DISTINCT FROM t.Manufacturer
+                  AND u.hcpcs_drug IS NOT DISTINCT FROM t.hcpcs_drug AND u.ASP IS NOT DISTINCT FROM t.ASP
+                  AND u.Median_WAC IS NOT DISTINCT FROM t.Median_WAC
+                  AND u.Median_AWP IS NOT DISTINCT FROM t.Median_AWP), false) AS same
+  FROM history u LEFT JOIN price_history t ON u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter
+  GROUP BY u.HCPCS_Code, u.Quarter
+)
+SELECT count(*) FILTER (WHERE NOT present) AS inserted, count(*) FILTER (WHERE present AND NOT same) AS updated,
+       count(*) FILTER (WHERE same) AS unchanged
+FROM per_key"""
+
 BY_QUERY = {
+    "upsert_counts": UPSERT_COUNTS,
     "retain_latest_quarter": RETAIN_LATEST_QUARTER,
     "pricing_table": PRICING_TABLE,
     "pricing_snapshot_all_months": PRICING_SNAPSHOT_ALL_MONTHS,
