@@ -818,7 +818,32 @@ SELECT count(*) FILTER (WHERE NOT present) AS inserted, count(*) FILTER (WHERE p
        count(*) FILTER (WHERE same) AS unchanged
 FROM per_key"""
 
+UPSERT_HISTORY = STAGED_CTE + _HISTORY_BODY + """
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP, Updated_date FROM price_history t
+WHERE NOT EXISTS (SELECT 1 FROM history u WHERE u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter)
+UNION ALL
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP,
+       TIMESTAMP '2026-01-01 00:00:00' AS Updated_date
+FROM history"""
+
+_SAME_HISTORY_VALUES = """u.Manufacturer IS NOT DISTINCT FROM t.Manufacturer AND u.hcpcs_drug IS NOT DISTINCT FROM t.hcpcs_drug
+      AND u.ASP IS NOT DISTINCT FROM t.ASP AND u.Median_WAC IS NOT DISTINCT FROM t.Median_WAC
+      AND u.Median_AWP IS NOT DISTINCT FROM t.Median_AWP"""
+
+UPSERT_HISTORY_CHANGED_ONLY = STAGED_CTE + _HISTORY_BODY + f"""
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP, Updated_date FROM price_history t
+WHERE NOT EXISTS (SELECT 1 FROM history u WHERE u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter
+                  AND NOT ({_SAME_HISTORY_VALUES}))
+UNION ALL
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP,
+       TIMESTAMP '2026-01-01 00:00:00' AS Updated_date
+FROM history u
+WHERE NOT EXISTS (SELECT 1 FROM price_history t WHERE u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter
+                  AND {_SAME_HISTORY_VALUES})"""
+
 BY_QUERY = {
+    "upsert_history_changed_only": UPSERT_HISTORY_CHANGED_ONLY,
+    "upsert_history": UPSERT_HISTORY,
     "upsert_counts": UPSERT_COUNTS,
     "retain_latest_quarter": RETAIN_LATEST_QUARTER,
     "pricing_table": PRICING_TABLE,
