@@ -89,8 +89,12 @@ def _na_text(q_cents: str) -> str:
 _VALID = ("HCPCS_Code IS NOT NULL AND month_year IS NOT NULL AND month_year <> 'month_year' "
           "AND contains(month_year, '.') AND strlen(month_year) >= 8")
 
-# Typed valid feed rows; every later statement starts from it.
-STAGED_CTE = f"""
+def _staged_cte(row_filter: str = "") -> str:
+    """Typed valid feed rows, optionally of a subset of the feed; every later statement starts from it."""
+    return _STAGED_TEMPLATE.replace("{row_filter}", f" AND ({row_filter})" if row_filter else "")
+
+
+_STAGED_TEMPLATE = f"""
 WITH typed0 AS (
   SELECT
     substr(HCPCS_Code, 1, 100) AS HCPCS_Code,
@@ -116,7 +120,7 @@ WITH typed0 AS (
     Short_Description, product, route_of_administration, brand_generic, product_category,
     HCPCS_Deactivation, updatedDate, source_file, loaded_at
   FROM drug_price_feed
-  WHERE {_VALID}
+  WHERE {_VALID}{{row_filter}}
 ),
 typed AS (
   SELECT *,
@@ -138,6 +142,8 @@ staged AS (
   FROM typed
 )"""
 
+STAGED_CTE = _staged_cte()
+
 STAGE_FEED = STAGED_CTE + "\nSELECT * FROM staged"
 
 PARSE_PERIOD = f"""
@@ -841,7 +847,24 @@ FROM history u
 WHERE NOT EXISTS (SELECT 1 FROM price_history t WHERE u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter
                   AND {_SAME_HISTORY_VALUES})"""
 
+# Rows loaded up to the default late-row cutoff, 2024-01-01, against all rows.
+_HISTORY_SELECT = """
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP FROM history"""
+
+LATE_ROW_IMPACT = f"""
+WITH e AS ({_staged_cte("loaded_at <= TIMESTAMP '2024-01-01 00:00:00'") + _HISTORY_BODY + _HISTORY_SELECT}),
+f AS ({STAGED_CTE + _HISTORY_BODY + _HISTORY_SELECT})
+SELECT coalesce(e.HCPCS_Code, f.HCPCS_Code) AS HCPCS_Code, coalesce(e.Quarter, f.Quarter) AS Quarter,
+       e.ASP AS early_asp, f.ASP AS full_asp, e.Median_WAC AS early_median_wac, f.Median_WAC AS full_median_wac,
+       e.Median_AWP AS early_median_awp, f.Median_AWP AS full_median_awp
+FROM e FULL OUTER JOIN f ON e.HCPCS_Code = f.HCPCS_Code AND e.Quarter = f.Quarter
+WHERE e.HCPCS_Code IS NULL OR f.HCPCS_Code IS NULL
+   OR e.Manufacturer IS DISTINCT FROM f.Manufacturer OR e.hcpcs_drug IS DISTINCT FROM f.hcpcs_drug
+   OR e.ASP IS DISTINCT FROM f.ASP OR e.Median_WAC IS DISTINCT FROM f.Median_WAC
+   OR e.Median_AWP IS DISTINCT FROM f.Median_AWP"""
+
 BY_QUERY = {
+    "late_row_impact": LATE_ROW_IMPACT,
     "upsert_history_changed_only": UPSERT_HISTORY_CHANGED_ONLY,
     "upsert_history": UPSERT_HISTORY,
     "upsert_counts": UPSERT_COUNTS,
