@@ -262,8 +262,10 @@ _QUARTER_FIRST_MONTH = ("t.period_date = make_date(CAST(target.tq // 4 AS INTEGE
                         "CAST((target.tq % 4) * 3 + 1 AS INTEGER), 1)")
 
 
-def _snapshot_body(target: str = _LATEST_QUARTER, rows_filter: str = _QUARTER_FIRST_MONTH) -> str:
-    """Snapshot CTEs over the target rows; ``target`` yields ``tq``, the target quarter key."""
+def _snapshot_body(target: str = _LATEST_QUARTER, rows_filter: str = _QUARTER_FIRST_MONTH,
+                   history: str = "history") -> str:
+    """Snapshot CTEs over the target rows; ``target`` yields ``tq``, the target quarter key,
+    and the previous ASP is read from the history CTE named ``history``."""
     return f"""
 , target AS (
   {target}
@@ -271,7 +273,7 @@ def _snapshot_body(target: str = _LATEST_QUARTER, rows_filter: str = _QUARTER_FI
 trows AS (
   SELECT t.* FROM typed t, target
   WHERE {rows_filter}
-),""" + _SNAPSHOT_REST
+),""" + _SNAPSHOT_REST.replace("\n  FROM history\n", f"\n  FROM {history}\n")
 
 
 _SNAPSHOT_REST = f"""
@@ -863,7 +865,29 @@ WHERE e.HCPCS_Code IS NULL OR f.HCPCS_Code IS NULL
    OR e.ASP IS DISTINCT FROM f.ASP OR e.Median_WAC IS DISTINCT FROM f.Median_WAC
    OR e.Median_AWP IS DISTINCT FROM f.Median_AWP"""
 
+REFRESHED_SNAPSHOT = STAGED_CTE + _HISTORY_BODY + """
+, merged AS (
+  SELECT HCPCS_Code, Quarter, ASP FROM price_history t
+  WHERE NOT EXISTS (SELECT 1 FROM history u WHERE u.HCPCS_Code = t.HCPCS_Code AND u.Quarter = t.Quarter)
+  UNION ALL SELECT HCPCS_Code, Quarter, ASP FROM history
+)""" + _snapshot_body(history="merged") + f"""
+, new_rows AS (
+  SELECT HCPCS_Code, month_year, Manufacturer, {_SNAPSHOT_PRICES}, TIMESTAMP '2026-01-01 00:00:00' AS Updated_date
+  FROM snap
+),
+all_rows AS (
+  SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, ASP_prev_quarter, ASP_Quarterly_Change_Pct,
+         Median_WAC, Median_AWP, ASP_by_WAC_ratio, ASP_by_AWP_ratio, Updated_date FROM price_snapshot s
+  WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.HCPCS_Code = s.HCPCS_Code AND n.month_year = s.month_year)
+  UNION ALL SELECT * FROM new_rows
+),
+tagged AS (SELECT *, {_qidx(_period('month_year'))} AS qi FROM all_rows)
+SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, ASP_prev_quarter, ASP_Quarterly_Change_Pct,
+       Median_WAC, Median_AWP, ASP_by_WAC_ratio, ASP_by_AWP_ratio, Updated_date
+FROM tagged WHERE qi IS NULL OR (SELECT max(qi) FROM tagged) IS NULL OR qi = (SELECT max(qi) FROM tagged)"""
+
 BY_QUERY = {
+    "refreshed_snapshot": REFRESHED_SNAPSHOT,
     "late_row_impact": LATE_ROW_IMPACT,
     "upsert_history_changed_only": UPSERT_HISTORY_CHANGED_ONLY,
     "upsert_history": UPSERT_HISTORY,
