@@ -886,7 +886,25 @@ SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, ASP_prev_quart
        Median_WAC, Median_AWP, ASP_by_WAC_ratio, ASP_by_AWP_ratio, Updated_date
 FROM tagged WHERE qi IS NULL OR (SELECT max(qi) FROM tagged) IS NULL OR qi = (SELECT max(qi) FROM tagged)"""
 
+CODE_DRILLDOWN = f"""
+WITH pick AS (
+  SELECT min(HCPCS_Code) AS code FROM price_snapshot
+  WHERE HCPCS_Code IN (SELECT HCPCS_Code FROM price_history)
+),
+m AS (
+  SELECT 'monthly' AS grain, HCPCS_Code, month_year AS period, CAST(ASP_current_quarter AS DECIMAL(18,4)) AS asp
+  FROM price_snapshot WHERE HCPCS_Code = (SELECT code FROM pick)
+  ORDER BY {_period('month_year')} DESC NULLS LAST, month_year LIMIT 10
+),
+q AS (
+  SELECT 'quarterly' AS grain, HCPCS_Code, Quarter AS period, CAST({_TEXT_CENTS} AS DECIMAL(18,4)) AS asp
+  FROM price_history WHERE HCPCS_Code = (SELECT code FROM pick)
+  ORDER BY {_qlabel_idx('Quarter')} DESC NULLS LAST, Quarter LIMIT 10
+)
+SELECT * FROM m UNION ALL SELECT * FROM q"""
+
 BY_QUERY = {
+    "code_drilldown": CODE_DRILLDOWN,
     "refreshed_snapshot": REFRESHED_SNAPSHOT,
     "late_row_impact": LATE_ROW_IMPACT,
     "upsert_history_changed_only": UPSERT_HISTORY_CHANGED_ONLY,
