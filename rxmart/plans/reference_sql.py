@@ -903,7 +903,12 @@ q AS (
 )
 SELECT * FROM m UNION ALL SELECT * FROM q"""
 
+SAMPLE_ROWS = """
+SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, Updated_date FROM price_snapshot
+ORDER BY Updated_date DESC NULLS LAST, HCPCS_Code NULLS FIRST, month_year NULLS FIRST LIMIT 10"""
+
 BY_QUERY = {
+    "sample_rows": SAMPLE_ROWS,
     "code_drilldown": CODE_DRILLDOWN,
     "refreshed_snapshot": REFRESHED_SNAPSHOT,
     "late_row_impact": LATE_ROW_IMPACT,
