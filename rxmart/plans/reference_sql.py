@@ -907,7 +907,16 @@ SAMPLE_ROWS = """
 SELECT HCPCS_Code, month_year, Manufacturer, ASP_current_quarter, Updated_date FROM price_snapshot
 ORDER BY Updated_date DESC NULLS LAST, HCPCS_Code NULLS FIRST, month_year NULLS FIRST LIMIT 10"""
 
+# The unfiltered dashboard slice with its default cap of 5000 rows.
+SLICE_PRICES = f"""
+WITH u AS ({UNIFIED_SERIES}),
+c AS ({CONSOLIDATED_DRUGS})
+SELECT u.HCPCS_Code, u.date, u.quarter, u.asp, u.wac, u.awp, c.Manufacturer, c.product_category
+FROM u LEFT JOIN c ON u.HCPCS_Code = c.HCPCS_Code
+ORDER BY u.HCPCS_Code NULLS FIRST, u.date NULLS FIRST, u.quarter NULLS FIRST LIMIT 5000"""
+
 BY_QUERY = {
+    "slice_prices": SLICE_PRICES,
     "sample_rows": SAMPLE_ROWS,
     "code_drilldown": CODE_DRILLDOWN,
     "refreshed_snapshot": REFRESHED_SNAPSHOT,
