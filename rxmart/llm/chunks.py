@@ -108,7 +108,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     joined = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), row.alias("row"),
                          F.col(id_col).cast("long").alias("id")).join(repeats, "id", "left").select("text", "row", "repeats")
-    done = joined.mapInArrow(_without_repeats(min_words), StructType([joined.schema["row"]]).add("text", "string").add("runs", "int").add("words", "long"))
+    done = joined.mapInArrow(_without_repeats(min_words), StructType([joined.schema["row"]]).add("text", "string").add("runs", "integer").add("words", "long"))
     added = {"removed_passages": "runs", "removed_words": "words"}
     text = F.when(F.col("runs") > 0, F.col("text")).otherwise(F.col("row")[text_col])
     return done.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in added],
