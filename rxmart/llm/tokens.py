@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 REMEMBERED_PIECES = 700_000
 ROWS_AT_ONCE = 256
+PIECES_AT_ONCE = 100
 
 _two_spaces = re.compile(r"\s\s")
 _loaded: dict[int, Encoder] = {}
@@ -38,6 +39,26 @@ class Encoder:
         self.drops_space = ids(" a \n b ") == ids("a b")
         self.drops_case = ids("AbC") == ids("abc")
         self.known: dict[str, bytes] = {"": b""}
+        # New pieces are encoded many at a time, between marks that no clean piece holds and that merge with nothing.
+        self.mark = " \x01 " if self.drops_space else "\n"
+        self.mark_ids = ids(self.mark)
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of pieces that haven't been met."""
+        mark = self.mark.strip(" ")
+        alone, clean = [], []
+        for piece in new:
+            mixed = mark in piece or piece[-1].isspace() or piece[:2].isspace() or len(self.mark_ids) != 1
+            (alone if mixed else clean).append(piece)
+        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+        groups = [clean[i : i + PIECES_AT_ONCE] for i in range(0, len(clean), PIECES_AT_ONCE)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            marks = np.flatnonzero(ids == self.mark_ids[0]).tolist()
+            data, size = ids.tobytes(), self.dtype.itemsize
+            for piece, a, b in zip(group, [-1, *marks], [*marks, len(ids)], strict=True):
+                self.known[piece] = data[(a + 1) * size : b * size]
 
     def _pieces(self, text: str) -> list[str]:
         if self.drops_case and text.isascii():
@@ -56,9 +77,7 @@ class Encoder:
             if len(self.known) > REMEMBERED_PIECES:
                 self.known = {"": b""}
             known = self.known
-            new = list({piece for pieces in rows for piece in pieces if piece not in known})
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.dtype).tobytes()
+            self._learn(list({piece for pieces in rows for piece in pieces if piece not in known}))
             for pieces in rows:
                 yield np.frombuffer(b"".join([known[piece] for piece in pieces]), self.dtype)
 
