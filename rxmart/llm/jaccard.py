@@ -36,6 +36,9 @@ REGION_DOCUMENTS = 1024
 REGION_SHINGLES = 4_000_000
 PIVOTS = 12
 ROUNDS = 2
+MAX_COPIES = 2
+"""Pivots divide a region if a document goes to no more cells than this on average."""
+
 SURE = 30
 """A pair at the threshold shares this many parts on average where parts are
 many; the chance that it shares none is then below exp(-30)."""
@@ -168,21 +171,18 @@ def _join_regions(percent: int):
 
 
 def _to_pivots(percent: int):
-    """Send each document to its nearest pivot and to those a partner may be nearest to."""
+    """The pivots nearest to each document, with all to which a partner may be nearest."""
     window = 2 * (100 - percent) / 100 + 1e-9
 
     def run(documents: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
-        out = {"region": [], "id": [], "hashes": []}
-        centres = [np.frombuffer(s, np.uint64) for s in pivots["centre"]]
-        for region, i, s in zip(documents["region"], documents["id"], documents["hashes"]):
+        centres, names, chosen = [np.frombuffer(s, np.uint64) for s in pivots["centre"]], pivots["pivot"].to_numpy(), []
+        sizes = np.array([len(c) for c in centres])
+        for s in documents["hashes"]:
             own = np.frombuffer(s, np.uint64)
             shared = np.array([np.isin(own, c, assume_unique=True).sum() for c in centres])
-            distance = 1 - shared / (len(own) + np.array([len(c) for c in centres]) - shared)
-            for k in np.flatnonzero(distance <= distance.min() + window):
-                out["region"].append(hash((int(region), int(pivots["pivot"].iloc[k]))))
-                out["id"].append(i)
-                out["hashes"].append(s)
-        return pd.DataFrame(out).astype({"region": "int64", "id": "int64"})
+            distance = 1 - shared / (len(own) + sizes - shared)
+            chosen.append(names[distance <= distance.min() + window])
+        return pd.DataFrame({"region": documents["region"], "id": documents["id"], "pivots": chosen})
 
     return run
 
@@ -200,20 +200,28 @@ def _divided(members: DataFrame, percent: int, documents: int) -> DataFrame:
         done.append(members.join(large, "region", "left_anti"))
         members = members.join(large, "region")
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("_parts"))
-        if turn == ROUNDS:
-            # Block against block: each pair of parts meets in one task.
-            other = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-            pairs = members.withColumn("_p", part).withColumn("_q", other)
-            region = F.xxhash64("region", F.least("_p", "_q"), F.greatest("_p", "_q"))
-            return _union([*done, pairs.select(region.alias("region"), "id", "hashes")])
-        drawn = F.pmod(F.xxhash64("id", F.lit(turn + 100)), F.col("_n")) < PIVOTS
-        pivots = members.where(drawn | (F.col("id") == F.col("_least"))).select(
-            F.col("region").alias("of"), F.col("id").alias("pivot"), F.col("hashes").alias("centre"),
-            F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
-        spread = members.select("region", "id", "hashes", part.alias("part"))
-        members = saved(
-            spread.groupBy("region", "part").cogroup(pivots.groupBy("of", "part"))
-            .applyInPandas(_to_pivots(percent), "region long, id long, hashes binary"))
+        if turn < ROUNDS:
+            drawn = F.pmod(F.xxhash64("id", F.lit(turn + 100)), F.col("_n")) < PIVOTS
+            pivots = members.where(drawn | (F.col("id") == F.col("_least"))).select(
+                F.col("region").alias("of"), F.col("id").alias("pivot"), F.col("hashes").alias("centre"),
+                F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
+            spread = members.select("region", "id", "hashes", part.alias("part"))
+            near = saved(spread.groupBy("region", "part").cogroup(pivots.groupBy("of", "part"))
+                         .applyInPandas(_to_pivots(percent), "region long, id long, pivots array<long>"))
+            # A cloud whose documents are all near each other's boundary gains nothing from pivots.
+            copies = near.groupBy("region").agg((F.sum(F.size("pivots")) <= MAX_COPIES * F.count("*")).alias("_split"))
+            members = members.join(copies, "region")
+            split = members.where("_split").join(near, ["region", "id"])
+            cells = split.select("region", "id", "hashes", F.explode("pivots").alias("_pivot"))
+            blocks = members.where("not _split")
+        else:
+            cells, blocks = None, members
+        # Block against block: each pair of parts meets in one task.
+        pairs = blocks.withColumn("_p", part).withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        done.append(pairs.select(F.xxhash64("region", F.least("_p", "_q"), F.greatest("_p", "_q")).alias("region"), "id", "hashes"))
+        if cells is None:
+            return _union(done)
+        members = saved(cells.select(F.xxhash64("region", "_pivot").alias("region"), "id", "hashes"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
