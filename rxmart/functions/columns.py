@@ -65,14 +65,14 @@ MONTH_NAMES = (
 _MISSPELT_FEBRUARY = "feburary"
 
 # Plain decimal text: optional sign, digits, optional fraction; nothing else.
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Month label: a word, a dot or hyphen, a four-digit year.
-_MONTH_LABEL = r"^([A-Za-z]+)[.-]([0-9]{4})$"
+_MONTH_LABEL = r"^([A-Za-z]+)[.-]([0-9]{4})\z"
 # Effective date text: month/day/year, one or two digit month and day,
 # two or four digit year.
-_EFFECT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+_EFFECT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 # Quarter label such as Q42024.
-_QUARTER_LABEL = r"^Q([1-4])([0-9]{4})$"
+_QUARTER_LABEL = r"^Q([1-4])([0-9]{4})\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -123,7 +123,7 @@ def parse_period(month_year: Column | str) -> Column:
     space is ignored and the misspelling ``Feburary`` is read as February.
     The month word is looked up in a constant map, one probe per row.
     """
-    label = F.lower(F.trim(col_of(month_year)))
+    label = F.lower(F.trim(col_of(month_year), F.lit(" \t\n\r\f\v")))
     label = F.replace(label, F.lit(_MISSPELT_FEBRUARY), F.lit("february"))
     parts = F.split(label, "[.-]")
     words = F.create_map(*[x for k, v in _month_prefixes().items() for x in (F.lit(k), F.lit(v))])

@@ -3,8 +3,9 @@
 Each job takes a Spark session and the folder holding the warehouse's
 Parquet tables (``drug_price_feed``, ``drug_class``, ``price_history``,
 ``price_snapshot``, ``refresh_log``) and returns a DataFrame. Jobs that
-write tables write them under a fresh folder below the session's checkpoint
-folder and return what they read back. Parameters default to values that
+write tables write them to ``store``, a folder that later runs take up again
+(by default a fresh one below the session's checkpoint folder), and return what
+they read back. Parameters default to values that
 make a run repeatable (a fixed ``now``), and every default can be overridden
 by keyword.
 """
@@ -21,7 +22,7 @@ from rxmart.functions import columns as C
 from rxmart.operators import keyed, staging
 from rxmart.plans import audits, marts, refresh, reports, runlog
 from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, HISTORY_VALUES, SNAPSHOT_COLUMNS
-from rxmart.sources import lookup
+from rxmart.sources import lookup, tables
 from rxmart.sources.tables import TableFolder
 from rxmart.sources.warehouse import Warehouse
 from rxmart.sources.workspace import materialize, new_job_folder
@@ -43,16 +44,16 @@ def _t(spark: SparkSession, folder: str) -> TableFolder:
 
 
 def _typed(spark, folder) -> DataFrame:
-    return staging.typed_feed(_t(spark, folder).feed())
+    return staging.typed_feed(_t(spark, folder).feed(), whole_texts=True)
 
 
 def _staged(spark, folder) -> DataFrame:
     return staging.stage_feed(_t(spark, folder).feed())
 
 
-def _typed_once(spark, folder) -> DataFrame:
+def _typed_once(spark, folder, whole_texts: bool = False) -> DataFrame:
     """The typed feed written once, for jobs that read it in several branches."""
-    return materialize(staging.typed_feed(_t(spark, folder).feed()), "typed-feed", sort_by=("quarter_idx", CODE))
+    return materialize(staging.typed_feed(_t(spark, folder).feed(), whole_texts), "typed-feed", sort_by=("quarter_idx", CODE))
 
 
 def _staged_once(spark, folder) -> DataFrame:
@@ -60,10 +61,15 @@ def _staged_once(spark, folder) -> DataFrame:
     return materialize(staging.stage_feed(_t(spark, folder).feed()), "staged-feed", sort_by=("quarter_idx", CODE))
 
 
-def _warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
+def _warehouse(spark: SparkSession, folder: str, name: str, store: str | None = None) -> Warehouse:
+    """The tables a job writes: those in ``store`` as the last run left them, else a fresh copy of ``folder``'s.
+
+    A table that neither has counts as empty.
+    """
     t = _t(spark, folder)
-    return Warehouse(spark, new_job_folder(spark, name),
-                     initial={"history": t.history(), "snapshot": t.snapshot(), "log": t.log()})
+    stored = {"history": (tables.HISTORY, t.history), "snapshot": (tables.SNAPSHOT, t.snapshot), "log": (tables.LOG, t.log)}
+    return Warehouse(spark, store or new_job_folder(spark, name),
+                     initial={key: read() for key, (table, read) in stored.items() if t.has(table)})
 
 
 def _feed_history(spark, folder, now=NOW) -> DataFrame:
@@ -100,11 +106,11 @@ def parse_effect_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged(spark, folder).select(CODE, "NDC2", "month_year", "WAC_per_unit", "AWP_per_unit")
+    return _typed(spark, folder).select(CODE, "NDC2", "month_year", "WAC_per_unit", "AWP_per_unit")
 
 
 def derived_asp(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged(spark, folder).select(CODE, "NDC2", "month_year", "ASP")
+    return _typed(spark, folder).select(CODE, "NDC2", "month_year", "ASP")
 
 
 def listed_asp(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +122,7 @@ def drug_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_price_change(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged(spark, folder).select(
+    return _typed(spark, folder).select(
         CODE, "NDC2", "month_year",
         C.last_price_change("Current_WAC_Effect_Date", "Current_AWP_Effect_Date").alias("last_change"))
 
@@ -231,7 +237,7 @@ def latest_feed_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_reconciliation(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     feed = _t(spark, folder).feed()
-    return audits.code_reconciliation(staging.valid_rows(feed), marts.consolidated_drugs(_typed_once(spark, folder), now))
+    return audits.code_reconciliation(staging.valid_rows(feed), marts.consolidated_drugs(_typed(spark, folder), now))
 
 
 def table_freshness(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
@@ -324,7 +330,7 @@ def history_changes(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
 
 def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LATE_CUTOFF, now=NOW) -> DataFrame:
     typed = _typed_once(spark, folder)
-    early_rows = typed.where(F.col("loaded_at") <= F.lit(cutoff)).select(*staging.STAGED_COLUMNS)
+    early_rows = typed.where(F.col("loaded_at") <= marts.now_lit(cutoff)).select(*staging.STAGED_COLUMNS)
     early = marts.quarterly_history(early_rows, now)
     full = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
     e = early.select(*HISTORY_KEYS, *[F.col(v).alias("e_" + v) for v in HISTORY_VALUES])
@@ -345,14 +351,14 @@ def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LAT
 # ---------------------------------------------------------------- merges and refresh jobs
 
 
-def upsert_history(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "upsert-history")
+def upsert_history(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "upsert-history", store)
     merged = keyed.upsert(wh.read("history"), _feed_history(spark, folder, now), HISTORY_KEYS)
     return wh.replace("history", merged.select(*HISTORY_COLUMNS), **refresh.HISTORY_LAYOUT)
 
 
-def upsert_history_changed_only(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "upsert-history-changed")
+def upsert_history_changed_only(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "upsert-history-changed", store)
     merged = keyed.upsert_changed_only(wh.read("history"), _feed_history(spark, folder, now), HISTORY_KEYS,
                                        HISTORY_VALUES, "Updated_date")
     return wh.replace("history", merged.select(*HISTORY_COLUMNS), **refresh.HISTORY_LAYOUT)
@@ -363,8 +369,8 @@ def upsert_counts(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
                                HISTORY_VALUES)
 
 
-def replace_history_table(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "replace-history")
+def replace_history_table(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "replace-history", store)
     return wh.replace("history", _feed_history(spark, folder, now), **refresh.HISTORY_LAYOUT)
 
 
@@ -375,36 +381,36 @@ def retain_latest_quarter(spark: SparkSession, folder: str) -> DataFrame:
         CODE, "month_year", "Manufacturer", "ASP_current_quarter", "Updated_date")
 
 
-def refreshed_snapshot(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "refreshed-snapshot")
+def refreshed_snapshot(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "refreshed-snapshot", store)
     refresh.refresh_all(spark, _t(spark, folder).feed(), wh, now)
     return wh.read("snapshot").select(
         CODE, "month_year", "Manufacturer", "ASP_current_quarter", "ASP_prev_quarter", "ASP_Quarterly_Change_Pct",
         "Median_WAC", "Median_AWP", "ASP_by_WAC_ratio", "ASP_by_AWP_ratio", "Updated_date")
 
 
-def refresh_all(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "refresh-all")
+def refresh_all(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "refresh-all", store)
     return refresh.refresh_all(spark, _t(spark, folder).feed(), wh, now)
 
 
-def refresh_quarter(spark: SparkSession, folder: str, quarter_start: _dt.date | None = None, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "refresh-quarter")
+def refresh_quarter(spark: SparkSession, folder: str, quarter_start: _dt.date | None = None, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "refresh-quarter", store)
     return refresh.refresh_quarter(spark, _t(spark, folder).feed(), wh, now, quarter_start)
 
 
-def rebuild_snapshot(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "rebuild-snapshot")
+def rebuild_snapshot(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "rebuild-snapshot", store)
     return refresh.rebuild_snapshot(spark, _t(spark, folder).feed(), wh, now)
 
 
-def refresh_reporting_tables(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    wh = _warehouse(spark, folder, "reporting-tables")
+def refresh_reporting_tables(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "reporting-tables", store)
     return refresh.refresh_reporting_tables(spark, _t(spark, folder).feed(), wh, now)
 
 
 def refresh_changed_codes(spark: SparkSession, folder: str, since: _dt.date = CHANGED_SINCE, now=NOW) -> DataFrame:
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, whole_texts=True)
     wh = _warehouse(spark, folder, "changed-codes")
     prior = wh.replace("consolidated", marts.consolidated_drugs(refresh.prior_feed(typed, since), now))
     updated = refresh.refresh_changed_codes(typed, prior, since, now)
@@ -422,7 +428,7 @@ def evolve_log_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidated_drugs(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    return marts.consolidated_drugs(_typed_once(spark, folder), now)
+    return marts.consolidated_drugs(_typed(spark, folder), now)
 
 
 def asp_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,7 +486,7 @@ def awp_trend(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> Data
 def slice_prices(spark: SparkSession, folder: str, codes: Sequence[str] = (), manufacturers: Sequence[str] = (),
                  categories: Sequence[str] = (), start: _dt.date | None = None, end: _dt.date | None = None,
                  limit: int = 5000) -> DataFrame:
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, whole_texts=True)
     return reports.slice_prices(marts.unified_series_of_feed(typed), marts.consolidated_drugs(typed, NOW),
                                 codes, manufacturers, categories, start, end, limit)
 
@@ -509,7 +515,7 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def relate_by_code(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, whole_texts=True)
     return reports.relate_by_code(marts.asp_series(typed), marts.consolidated_drugs(typed, now),
                                   lookup.one_class_per_code(t.drug_class()))
 

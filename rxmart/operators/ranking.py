@@ -3,8 +3,9 @@
 A drug code can carry a large share of the feed, so a group's values cannot
 be sorted in one task or collected into one array. Both operators here work
 on distinct values with their multiplicities (a map-side combined count), and
-split every group into value buckets whose boundaries come from a
-deterministic hash sample of its distinct values. Each bucket holds roughly an
+split every group into value buckets. Medians use buckets of a fixed width,
+which bounds their distinct values at any scale; ranks, whose values may be
+whole rows, take the boundaries from a hash sample of the distinct values. Each bucket holds roughly an
 equal share of the group's distinct values, so the per-bucket windows stay
 small however large the group is. The sample only shapes the buckets: the
 result is exact for any sample.
@@ -27,6 +28,9 @@ from rxmart.functions.columns import PRICE
 MEDIAN = DecimalType(19, 5)
 """Unrounded median of 4-dp values: the mean of two of them has 5 dp."""
 
+MEDIAN_BUCKET_WIDTH = 65536
+"""Values of a median's bucket, in steps of the fourth decimal place: the most distinct prices one task sorts."""
+
 DEFAULT_BUCKETS = 64
 DEFAULT_SAMPLE_EVERY = 256
 
@@ -74,7 +78,7 @@ def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS, sample_every: int = DEFAULT_SAMPLE_EVERY) -> DataFrame:
+                  bucket_width: int = MEDIAN_BUCKET_WIDTH) -> DataFrame:
     """Exact median of each decimal measure per group, unrounded.
 
     Returns one row per group that has a non-null value in any measure, with
@@ -88,7 +92,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     ).where(F.col("_v").isNotNull())
     gk = keys + ["_m"]
     counts = stacked.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = _value_buckets(counts, gk, "_v", buckets, sample_every)
+    bucketed = counts.withColumn("_b", F.floor(F.col("_v") * 10000 / bucket_width).cast(LongType()))
     offsets = _bucket_offsets(bucketed, gk)
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor((F.col("_n") + 2) / 2)

@@ -54,35 +54,27 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return feed.where(C.valid_month_label("HCPCS_Code", "month_year"))
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than cores.
-
-    Typing the feed costs tens of microseconds per row, so a feed delivered
-    as a few large row groups would be typed by a few tasks. A large feed
-    already has many splits and passes through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def typed_feed(feed: DataFrame) -> DataFrame:
+def typed_feed(feed: DataFrame, whole_texts: bool = False) -> DataFrame:
     """Valid feed rows with every column typed and the staged columns derived.
 
     ``ASP`` is the derived ASP of the live tables (override, else limit /
     1.06); the feed's own ASP column is kept as ``feed_ASP`` and the legacy
-    listed ASP as ``listed_ASP``.
+    listed ASP as ``listed_ASP``. Texts are cut to the staged table's widths
+    unless ``whole_texts`` is set, as for reports that only borrow the typing.
     """
-    v = spread_thin_input(valid_rows(feed))
+    v = valid_rows(feed)
+
+    def text(source: str, name: str):
+        return (F.col(source) if whole_texts else C.cut_text(source, TEXT_WIDTHS[name])).alias(name)
+
     nums = {c: C.parse_decimal(c) for c in NUMERIC_FEED_COLUMNS}
     typed = v.select(
-        C.cut_text("HCPCS_Code", 100).alias("HCPCS_Code"),
-        C.cut_text("LABELER_NAME", 255).alias("Manufacturer"),
-        C.cut_text("NDC2", 50).alias("NDC2"),
-        C.cut_text("Drug_Name", 500).alias("Drug_Name"),
-        C.cut_text("J_Code_Desc", 500).alias("J_Code_Desc"),
-        C.cut_text("HCPCS_Code_Dosage", 100).alias("HCPCS_Code_Dosage"),
+        text("HCPCS_Code", "HCPCS_Code"),
+        text("LABELER_NAME", "Manufacturer"),
+        text("NDC2", "NDC2"),
+        text("Drug_Name", "Drug_Name"),
+        text("J_Code_Desc", "J_Code_Desc"),
+        text("HCPCS_Code_Dosage", "HCPCS_Code_Dosage"),
         nums["BILLUNITSPKG"].alias("BILLUNITSPKG"),
         nums["Payment_Limit"].alias("Payment_Limit"),
         nums["ASP_Override"].alias("ASP_Override"),

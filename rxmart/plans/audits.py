@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from rxmart.functions import columns as C
-from rxmart.plans.marts import CODE, history_numbers
+from rxmart.plans.marts import CODE, history_numbers, now_lit
 
 # ---------------------------------------------------------------- parsing views
 
@@ -265,7 +265,7 @@ def table_freshness(feed: DataFrame, history: DataFrame, snapshot: DataFrame, lo
 
     t = one(feed, "feed", "loaded_at").unionByName(one(history, "history", "Updated_date")).unionByName(
         one(snapshot, "snapshot", "Updated_date")).unionByName(one(log, "log", "started_at"))
-    now_c = F.lit(now).cast("timestamp_ntz")
+    now_c = now_lit(now)
     return t.select("*", F.timestamp_diff("MINUTE", F.col("latest"), now_c).cast(LongType()).alias("minutes_since"))
 
 

@@ -31,7 +31,8 @@ HISTORY_KEYS = ("HCPCS_Code", "Quarter")
 def now_lit(now: _dt.datetime | Column) -> Column:
     if isinstance(now, Column):
         return now.cast(TimestampNTZType())
-    return F.lit(now).cast(TimestampNTZType())
+    # As text: a Python datetime would be read in the process's time zone and shown in the session's.
+    return F.lit(now.isoformat(sep=" ")).cast(TimestampNTZType())
 
 
 # ---------------------------------------------------------------- history
@@ -306,21 +307,15 @@ CONSOLIDATED_COLUMNS = (
 def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
     """One row per code from its latest feed row, with the next row's ASP.
 
-    The first and second rows of each code are found by two partial
-    aggregations (the greatest row, then the greatest row below it or a
-    repeat of it), never by sorting a code's rows in one task.
+    Each task keeps its two best rows of a code before the only shuffle, so
+    a code with very many rows is never gathered in one task.
     """
-    ranked = typed.withColumn("_r", _recency_struct(typed, LEGACY_PREFERENCE))
-    top = ranked.groupBy(CODE).agg(F.max("_r").alias("_top"))
-    pair = ranked.join(top, CODE, "inner").groupBy(CODE).agg(
-        F.count_if(F.col("_r") == F.col("_top")).alias("_ties"),
-        F.max(F.when(F.col("_r") < F.col("_top"), F.col("_r"))).alias("_next"),
-        F.max("_top").alias("_top"),
-    )
-    first = pair.select(
-        CODE, "_top.*",
-        F.when(F.col("_ties") >= 2, F.col("_top")).otherwise(F.col("_next")).alias("_second"),
-    )
+    ranked = typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r"))
+    place = F.row_number().over(Window.partitionBy(CODE).orderBy(F.desc("_r")))
+    first = ranked.withColumn("_place", place).where("_place <= 2").groupBy(CODE).agg(
+        F.max(F.when(F.col("_place") == 1, F.col("_r"))).alias("_top"),
+        F.max(F.when(F.col("_place") == 2, F.col("_r"))).alias("_second"),
+    ).select(CODE, "_top.*", "_second")
 
     def listed(override: Column, asp: Column) -> Column:
         return C.listed_asp(override, asp)

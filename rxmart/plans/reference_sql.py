@@ -10,6 +10,8 @@ code, so a test that compares them catches a misreading in either.
 
 from __future__ import annotations
 
+import re
+
 from rxmart.functions.columns import MONTH_NAMES
 
 
@@ -329,7 +331,10 @@ _LEGACY_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "month_name", "year_name", "product", "route_of_administration", "brand_generic", "product_category",
     "HCPCS_Deactivation", "updatedDate", "source_file", "loaded_at"))
 
-CONSOLIDATED_DRUGS = STAGED_CTE + f"""
+# The consolidated table keeps whole texts; only the staged table has widths.
+_WHOLE_TEXT_CTE = re.sub(r"substr\((\w+), 1, [0-9]+\) AS", r"\1 AS", STAGED_CTE)
+
+CONSOLIDATED_DRUGS = _WHOLE_TEXT_CTE + f"""
 , ranked AS (
   SELECT *, row_number() OVER (PARTITION BY HCPCS_Code
                                ORDER BY period_date DESC NULLS LAST, {_LEGACY_ORDER}) AS rn

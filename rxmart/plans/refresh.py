@@ -60,7 +60,7 @@ class RunLog:
 
     def event(self, status: str, message: str, started: _dt.datetime | None = None,
               completed: _dt.datetime | None = None, **counts) -> dict:
-        return {"status": status, "message": message[:4000], "started_at": started or self.clock(),
+        return {"status": status, "message": message, "started_at": started or self.clock(),
                 "completed_at": completed, **counts}
 
 
@@ -229,7 +229,7 @@ def refresh_reporting_tables(spark: SparkSession, feed: DataFrame, wh: Warehouse
     started = clock()
     log = RunLog(wh, "daily_auto", clock)
     try:
-        typed = _typed_once(wh, typed_feed(feed))
+        typed = _typed_once(wh, typed_feed(feed, whole_texts=True))
         tables = reporting_tables(typed, now)
         layout = {"consolidated": {"sort_by": (CODE,)}, "unified": {"sort_by": (CODE, "date")}}
         paths = {name: wh.stage_version(name, df, **layout.get(name, SERIES_LAYOUT)) for name, df in tables.items()}

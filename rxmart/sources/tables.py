@@ -27,6 +27,10 @@ class TableFolder:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
+    def has(self, name: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def feed(self) -> DataFrame:
         return feed_io.read_feed(self.spark, self.path(FEED))
 

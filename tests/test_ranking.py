@@ -41,7 +41,7 @@ def test_exact_medians_match_brute_force(spark):
     rows = made_up_values(7)
     df = spark.createDataFrame(rows, "k string, m string, a decimal(18,4), b decimal(18,4)").repartition(5)
     # A small sample rate forces several value buckets inside the hot group.
-    got = exact_medians(df, ["k", "m"], ["a", "b"], buckets=8, sample_every=16).collect()
+    got = exact_medians(df, ["k", "m"], ["a", "b"], bucket_width=5000).collect()
     by_key = defaultdict(lambda: ([], []))
     for k, m, a, b in rows:
         by_key[(k, m)][0].append(a)
@@ -65,8 +65,7 @@ def test_medians_independent_of_partitioning(spark):
     rows = made_up_values(11)
     df = spark.createDataFrame(rows, "k string, m string, a decimal(18,4), b decimal(18,4)")
     one = {tuple(r) for r in exact_medians(df.coalesce(1), ["k", "m"], ["a", "b"]).collect()}
-    many = {tuple(r) for r in exact_medians(df.repartition(13), ["k", "m"], ["a", "b"], buckets=4,
-                                            sample_every=8).collect()}
+    many = {tuple(r) for r in exact_medians(df.repartition(13), ["k", "m"], ["a", "b"], bucket_width=777).collect()}
     assert one == many
 
 
@@ -90,7 +89,7 @@ def test_medians_with_many_groups_equal_statistics(spark):
     rnd = random.Random(5)
     rows = [(f"c{rnd.randint(0, 30)}", Decimal(rnd.randint(0, 999)) / 100) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k string, v decimal(18,4)")
-    got = {r.k: r.v_median for r in exact_medians(df, ["k"], ["v"], buckets=3, sample_every=4).collect()}
+    got = {r.k: r.v_median for r in exact_medians(df, ["k"], ["v"], bucket_width=3).collect()}
     by = defaultdict(list)
     for k, v in rows:
         by[k].append(v)
