@@ -21,7 +21,7 @@ from rxmart.llm.hashing import mix, row_blocks, word_hashes
 from rxmart.llm.rows import with_text_column
 
 FEATURES = 1 << 18
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 3000
 """Labelled rows that the support vectors are drawn from; counts use all rows."""
 
 PENALTY = 1.0
@@ -56,7 +56,7 @@ def fit_hinge(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, penalty:
     1 or -1. The classes weigh the same in total.
     """
     w, bias, dual = np.zeros(len(scale)), 0.0, np.zeros(len(rows))
-    values = [scale[r] for r in rows]
+    values = [scale[r].astype(np.float32) for r in rows]
     values = [v / max(np.linalg.norm(v), 1e-9) for v in values]
     most = np.where(y > 0, len(y) / (2 * max(1, (y > 0).sum())), len(y) / (2 * max(1, (y < 0).sum()))) * penalty
     rng = np.random.default_rng(5)
@@ -130,8 +130,9 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     both[0, counts["feature"]] += counts["low"]
     both[1, counts["feature"]] += counts["high"]
     scale = np.log(both[1] / both[1].sum()) - np.log(both[0] / both[0].sum())
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInArrow(_features, "label int, features array<int>").toPandas()
-    found, y = [np.asarray(f, np.int32) for f in drawn["features"]], np.where(drawn["label"] == 1, 1, -1)
+    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInArrow(_features, "label int, features array<int>").toArrow()
+    found = [row.values.to_numpy() for chunk in drawn["features"].chunks for row in chunk]
+    y = np.where(drawn["label"].to_numpy() == 1, 1, -1)
     if len(set(y.tolist())) < 2:
         raise ValueError("both classes need labelled rows")
     fold = np.arange(len(y)) % 5 == 0  # margins of rows that the weights haven't seen calibrate the scores
