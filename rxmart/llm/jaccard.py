@@ -39,9 +39,9 @@ ROUNDS = 2
 MAX_COPIES = 2
 """Pivots divide a region if a document goes to no more cells than this on average."""
 
-SURE = 30
+SURE = 20
 """A pair at the threshold shares this many parts on average where parts are
-many; the chance that it shares none is then below exp(-30)."""
+many; the chance that it shares none is then below exp(-20)."""
 
 MAX_BROADCAST_IDS = 2_000_000
 
