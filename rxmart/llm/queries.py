@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.llm import chunks, decontamination, embeddings, extraction, jaccard, lengths, packing, quality, records, tokens, warc
+from rxmart.llm.rows import beside
 from rxmart.sources.tables import table_path
 from rxmart.sources.workspace import new_job_folder
 
@@ -34,7 +35,7 @@ def held_out():
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+    labelled = docs.select("doc_id", "text").join(beside(labels.select("doc_id", "quality")), "doc_id")
     return quality.fit_quality(labelled.where(~held_out()))
 
 

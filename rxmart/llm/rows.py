@@ -28,10 +28,11 @@ def with_text_column(df: DataFrame, text_col: str, new_col: str, kind: str, valu
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids`` (one column, computed already). Rows without an id stay.
+def beside(rows: DataFrame) -> DataFrame:
+    """A narrow table to join to documents: sent to them up to ``MAX_BROADCAST_IDS`` rows, else joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_IDS else rows
 
-    Up to ``MAX_BROADCAST_IDS`` ids are sent to the documents; more are joined by a shuffle.
-    """
-    gone = ids.toDF(id_col)
-    return docs.join(F.broadcast(gone) if gone.count() <= MAX_BROADCAST_IDS else gone, id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids`` (one column, computed already). Rows without an id stay."""
+    return docs.join(beside(ids.toDF(id_col)), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
