@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 """Rows are hashed together until they hold about this many bytes."""
 
 _RNG = np.random.default_rng(20240229)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmart.llm.tokens import encoded_rows, ids_crc32
+from rxmart.llm.tokens import ROWS_AT_ONCE, encoded_rows, ids_crc32
 from rxmart.sources.workspace import materialize
 
 
@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, vocabulary: Broadcast, capacity: int, end_id:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             row, piece, start, length, crc, rank, kept = [], [], [], [], [], [], []
             for i, ids in enumerate(encoded_rows(batch.column(1), vocabulary)):
                 ids = np.append(ids, ids.dtype.type(end_id))

@@ -130,7 +130,10 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     both[0, counts["feature"]] += counts["low"]
     both[1, counts["feature"]] += counts["high"]
     scale = np.log(both[1] / both[1].sum()) - np.log(both[0] / both[0].sum())
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInArrow(_features, "label int, features array<int>").toArrow()
+    # The hash leaves a few times the sample, so that the last draw stays small on any number of rows.
+    share = min(1.0, 4 * sample_rows / max(1, rows.count()))
+    likely = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = likely.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInArrow(_features, "label int, features array<int>").toArrow()
     found = [row.values.to_numpy() for chunk in drawn["features"].chunks for row in chunk]
     y = np.where(drawn["label"].to_numpy() == 1, 1, -1)
     if len(set(y.tolist())) < 2:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 400_000
 ROWS_AT_ONCE = 256
 PIECES_AT_ONCE = 100
 
