@@ -11,8 +11,9 @@ them apart, so a first division finds the neighbourhoods worth a pivot:
    part must be equal in both (sizes are windowed, so that both are cut
    alike). Equal parts form neighbourhoods.
 2. Neighbourhoods too large for a task are divided among pivots, with boundary
-   documents copied, again and again; one that pivots can't divide is joined
-   block against block.
+   documents copied, again and again. One that pivots can't divide is mostly a
+   group of near copies: documents linked to the same pivots are one component
+   already, so only the others are joined with all, block against block.
 3. Within a region every pair is compared exactly. Only links that join
    separate components leave the task, never all pairs of a group.
 """
@@ -35,6 +36,9 @@ from rxmart.llm.hashing import mix, shingles
 REGION_DOCUMENTS = 1024
 REGION_SHINGLES = 4_000_000
 PIVOTS = 12
+HUBS = 32
+"""Pivots of a region, those that divide it included, whose direct links are found first."""
+
 ROUNDS = 2
 MAX_COPIES = 2
 """Pivots divide a region if a document goes to no more cells than this on average."""
@@ -122,27 +126,33 @@ def _sets(words: int):
     return run
 
 
-def overlaps(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each set, the size of its intersection with every set."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders = owner[np.argsort(code, kind="stable")]
-    first = np.concatenate(([0], np.cumsum(count)))
-    at = 0
-    for s in sets:
-        own = code[at : at + len(s)]
-        at += len(s)
-        sizes = count[own]
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        yield np.bincount(holders[np.repeat(first[own], sizes) + steps], minlength=len(sets))
+class Holders:
+    """Which of some sets hold a hash."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.hashes, self.codes, self.counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(self.codes, kind="stable")]
+        self.first = np.concatenate(([0], np.cumsum(self.counts)))
+
+    def codes_of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at[self.hashes[at] == hashes]
+
+    def shared(self, codes: np.ndarray) -> np.ndarray:
+        """Size of each set's intersection with a set, given by the codes of its hashes."""
+        counts = self.counts[codes]
+        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.bincount(self.holders[np.repeat(self.first[codes], counts) + steps], minlength=len(self.sizes))
 
 
 def join_region(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that span the components of one region; every pair is compared."""
-    n, sizes = len(ids), np.array([len(s) for s in sets])
-    component = np.arange(n)
-    for i, shared in enumerate(overlaps(sets)):
-        linked = np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared))
+    known, component, at = Holders(sets), np.arange(len(ids)), 0
+    for size in known.sizes:
+        shared = known.shared(known.codes[at : at + size])
+        at += size
+        linked = np.flatnonzero(100 * shared >= percent * (known.sizes + size - shared))
         merged = np.unique(component[linked])
         if len(merged) > 1:
             component[np.isin(component, merged)] = merged[0]
@@ -171,57 +181,73 @@ def _join_regions(percent: int):
 
 
 def _to_pivots(percent: int):
-    """The pivots nearest to each document, with all to which a partner may be nearest."""
+    """The pivots nearest to each document, with all to which a partner may be nearest, and its hub.
+
+    A document's hub is the first of the pivots that it reaches by links over pivots, or else itself.
+    """
     window = 2 * (100 - percent) / 100 + 1e-9
 
     def run(documents: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
-        centres, names, chosen = [np.frombuffer(s, np.uint64) for s in pivots["centre"]], pivots["pivot"].to_numpy(), []
-        sizes = np.array([len(c) for c in centres])
-        for s in documents["hashes"]:
+        pivots = pivots.sort_values("pivot")
+        names, divides = pivots["pivot"].to_numpy(), pivots["divides"].to_numpy(bool)
+        centres = [np.frombuffer(s, np.uint64) for s in pivots["centre"]]
+        _, reached = join_region(names, centres, percent)
+        known, chosen, hubs = Holders(centres), [], []
+        for i, s in zip(documents["id"], documents["hashes"]):
             own = np.frombuffer(s, np.uint64)
-            shared = np.array([np.isin(own, c, assume_unique=True).sum() for c in centres])
-            distance = 1 - shared / (len(own) + sizes - shared)
-            chosen.append(names[distance <= distance.min() + window])
-        return pd.DataFrame({"region": documents["region"], "id": documents["id"], "pivots": chosen})
+            shared = known.shared(known.codes_of(own))
+            union = len(own) + known.sizes - shared
+            linked = np.flatnonzero(100 * shared >= percent * union)
+            hubs.append(reached[linked].min() if len(linked) else i)
+            distance = (1 - shared / union)[divides]
+            chosen.append(names[divides][distance <= distance.min() + window])
+        return pd.DataFrame({"region": documents["region"], "id": documents["id"], "hashes": documents["hashes"], "pivots": chosen, "hub": hubs})
 
     return run
 
 
-def _divided(members: DataFrame, percent: int, documents: int) -> DataFrame:
-    """``members`` with every region small enough for one task."""
-    done = []
+def _blocks(members: DataFrame, turn: int) -> DataFrame:
+    """Regions in which each document outside its region's largest hub meets all others, part against part."""
+    outside = F.col("hub") != F.col("_main")
+    share = F.col("_parts") / F.col("_n")
+    parts_outside, parts_inside = F.ceil(share * (F.col("_n") - F.col("_linked"))), F.ceil(share * F.col("_linked"))
+    place = F.xxhash64("id", F.lit(turn))
+    own = F.when(outside, F.pmod(place, parts_outside)).otherwise(parts_outside + F.pmod(place, parts_inside))
+    meets = parts_outside + F.when(outside, parts_inside).otherwise(0)
+    pairs = members.where("_linked < _n").withColumn("_p", own).withColumn("_q", F.explode(F.sequence(F.lit(0), meets - 1)))
+    return pairs.select(F.xxhash64("region", F.least("_p", "_q"), F.greatest("_p", "_q")).alias("region"), "id", "hashes")
+
+
+def _divided(members: DataFrame, percent: int, documents: int) -> tuple[DataFrame, list[DataFrame]]:
+    """``members`` with every region small enough for one task, and tables of links found on the way."""
+    done, links = [], []
     for turn in range(ROUNDS + 1):
         sizes = members.groupBy("region").agg(
             F.count("*").alias("_n"), F.sum(F.length("hashes") / 8).alias("_s"), F.min("id").alias("_least"))
         large = saved(sizes.where((F.col("_n") > documents) | (F.col("_s") > REGION_SHINGLES)).withColumn(
             "_parts", F.greatest(F.ceil(F.col("_n") / documents), F.ceil(F.col("_s") / REGION_SHINGLES))))
         if large.isEmpty():
-            return _union([*done, members])
+            return _union([*done, members]), links
         done.append(members.join(large, "region", "left_anti"))
         members = members.join(large, "region")
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("_parts"))
-        if turn < ROUNDS:
-            drawn = F.pmod(F.xxhash64("id", F.lit(turn + 100)), F.col("_n")) < PIVOTS
-            pivots = members.where(drawn | (F.col("id") == F.col("_least"))).select(
-                F.col("region").alias("of"), F.col("id").alias("pivot"), F.col("hashes").alias("centre"),
-                F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
-            spread = members.select("region", "id", "hashes", part.alias("part"))
-            near = saved(spread.groupBy("region", "part").cogroup(pivots.groupBy("of", "part"))
-                         .applyInPandas(_to_pivots(percent), "region long, id long, pivots array<long>"))
-            # A cloud whose documents are all near each other's boundary gains nothing from pivots.
-            copies = near.groupBy("region").agg((F.sum(F.size("pivots")) <= MAX_COPIES * F.count("*")).alias("_split"))
-            members = members.join(copies, "region")
-            split = members.where("_split").join(near, ["region", "id"])
-            cells = split.select("region", "id", "hashes", F.explode("pivots").alias("_pivot"))
-            blocks = members.where("not _split")
-        else:
-            cells, blocks = None, members
-        # Block against block: each pair of parts meets in one task.
-        pairs = blocks.withColumn("_p", part).withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        done.append(pairs.select(F.xxhash64("region", F.least("_p", "_q"), F.greatest("_p", "_q")).alias("region"), "id", "hashes"))
-        if cells is None:
-            return _union(done)
+        draw = F.when(F.col("id") == F.col("_least"), 0).otherwise(F.pmod(F.xxhash64("id", F.lit(turn + 100)), F.col("_n")))
+        pivots = members.where(draw < HUBS).select(
+            F.col("region").alias("of"), F.col("id").alias("pivot"), F.col("hashes").alias("centre"), (draw < PIVOTS).alias("divides"),
+            F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
+        near = saved(members.select("region", "id", "hashes", part.alias("part")).groupBy("region", "part").cogroup(pivots.groupBy("of", "part"))
+                     .applyInPandas(_to_pivots(percent), "region long, id long, hashes binary, pivots array<long>, hub long"))
+        links.append(near.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        hubs = near.groupBy("region", "hub").agg(F.count("*").alias("n"), F.sum(F.size("pivots")).alias("copies"))
+        # A cloud whose documents are all near each other's boundary gains nothing from pivots.
+        facts = hubs.groupBy("region").agg(
+            F.max_by("hub", F.struct("n", "hub")).alias("_main"), F.max("n").alias("_linked"),
+            (F.lit(turn < ROUNDS) & (F.sum("copies") <= MAX_COPIES * F.sum("n"))).alias("_split"))
+        members = near.join(saved(large.join(facts, "region")), "region")
+        done.append(_blocks(members.where("not _split"), turn))
+        cells = members.where("_split").select("region", "id", "hashes", F.explode("pivots").alias("_pivot"))
         members = saved(cells.select(F.xxhash64("region", "_pivot").alias("region"), "id", "hashes"))
+    return _union(done), links
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -261,9 +287,11 @@ def jaccard_components(docs: DataFrame, words: int, percent: int, id_col: str =
     few = members.count() <= MAX_BROADCAST_IDS
     found = texts.join(F.broadcast(members) if few else members, "id").select("region", "id", "text")
     sets = saved(found.mapInArrow(_sets(words), "region long, id long, hashes binary"))
-    regions = _divided(sets, percent, region_documents)
+    regions, direct = _divided(sets, percent, region_documents)
     links = regions.repartition("region").sortWithinPartitions("region").mapInPandas(_join_regions(percent), "a long, b long")
 
+    for found in direct:
+        links = links.union(found)
     grouped = connected_components(links.union(same))
     return signed.select("id", "n").join(grouped, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
