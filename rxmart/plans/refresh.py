@@ -130,8 +130,8 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
             spath = wh.stage_version("snapshot", new_rows, **SNAPSHOT_LAYOUT)
         else:
             spath = _merge_snapshot(wh, new_rows)
+        snapshot_rows = wh.read_version(spath, SNAPSHOT_COLUMNS).count()
         wh.commit({"history": hpath, "snapshot": spath, "history_rebuilt": rebuilt_path})
-        snapshot_rows = wh.read("snapshot").count()
         finished = clock()
         quarters = sorted(per_quarter, key=lambda r: (r["Quarter"][2:], r["Quarter"][1]))
         events = [
@@ -184,9 +184,9 @@ def refresh_quarter(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _d
         npath = wh.stage_version("snapshot_built", new_rows, **SNAPSHOT_LAYOUT)
         built = wh.read_version(npath, SNAPSHOT_COLUMNS)
         spath = _merge_snapshot(wh, built)
-        wh.commit({"history": hpath, "snapshot": spath})
         snapshot_rows = built.count()
         history_rows = rebuilt.count()
+        wh.commit({"history": hpath, "snapshot": spath})
         log.write([log.event("COMPLETED_QUARTER", f"{label}: {snapshot_rows} pricing rows, {history_rows} history rows",
                              started, clock())])
         return spark.createDataFrame([(label, snapshot_rows, history_rows)], QUARTER_RESULT)
@@ -233,8 +233,8 @@ def refresh_reporting_tables(spark: SparkSession, feed: DataFrame, wh: Warehouse
         tables = reporting_tables(typed, now)
         layout = {"consolidated": {"sort_by": (CODE,)}, "unified": {"sort_by": (CODE, "date")}}
         paths = {name: wh.stage_version(name, df, **layout.get(name, SERIES_LAYOUT)) for name, df in tables.items()}
+        counts = {name: wh.read_version(path, tables[name].columns).count() for name, path in paths.items()}
         wh.commit(paths)
-        counts = {name: wh.read(name).count() for name in tables}
         log.write([log.event(
             "SUCCESS", "Reporting tables rebuilt", started, clock(),
             rows_consolidated=counts["consolidated"], rows_asp=counts["asp"], rows_wac=counts["wac"],
