@@ -7,9 +7,9 @@ documents of a corpus are at distance 1 from each other, where no pivot tells
 them apart, so a first division finds the neighbourhoods worth a pivot:
 
 1. Each shingle set is cut into parts by ranges of the shingles' hashes. A
-   partner within the threshold differs in so few shingles that at least one
-   part must be equal in both (sizes are windowed, so that both are cut
-   alike). Equal parts form neighbourhoods.
+   partner within the threshold differs in so few shingles that several parts
+   must be equal in both (sizes are windowed, so that both are cut alike).
+   Equal parts form neighbourhoods; each document leaves out its most common ones.
 2. Neighbourhoods too large for a task are divided among pivots, with boundary
    documents copied, again and again; one that pivots can't divide is joined
    block against block.
@@ -26,11 +26,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.graph import connected_components, saved
 from rxmart.llm.hashing import mix, shingles
+from rxmart.llm.rows import beside, without_ids
 
 REGION_DOCUMENTS = 1024
 REGION_SHINGLES = 4_000_000
@@ -39,9 +40,13 @@ ROUNDS = 2
 MAX_COPIES = 2
 """Pivots divide a region if a document goes to no more cells than this on average."""
 
-SURE = 20
-"""A pair at the threshold shares this many parts on average where parts are
-many; the chance that it shares none is then below exp(-20)."""
+SURE = 30
+SURE_SHARED = 4
+"""Where parts are many, a pair at the threshold shares ``SURE`` of them on
+average; the chance that it shares fewer than ``SURE_SHARED`` is then below exp(-20)."""
+
+FEW_PARTS_CLASSES = 30
+"""Size classes from this one on have many parts at every threshold."""
 
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -58,18 +63,22 @@ STARTS = [_class_start(c) for c in range(60)]
 
 
 @lru_cache(maxsize=None)
-def part_count(c: int, percent: int) -> int:
-    """Parts into which sets are cut when the larger of a pair is in class ``c``; 1 if only equal sets link."""
+def parts_of(c: int, percent: int) -> tuple[int, int]:
+    """Parts into which sets are cut when the larger of a pair is in class ``c``, and how many of them a pair shares.
+
+    One part if only equal sets link.
+    """
     low, high = STARTS[c], STARTS[c + 1] - 1
     differ = (100 - percent) * 2 * high // (100 + percent)
     for m in range(1, differ + 1):
         if m * math.exp(-differ / m) * (1 - math.exp(-low / m)) >= SURE:
-            return m
-    return differ + 1
+            return m, SURE_SHARED
+    shared = 1 + differ // 8
+    return differ + shared, shared
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of one set of sorted, distinct hashes.
+    """Keys of the parts of one set of sorted, distinct hashes, with the size class in the lowest six bits.
 
     Empty parts say nothing, so they get no key. Where parts are few, a set
     with an empty part is cut again by other hashes, up to three times.
@@ -77,7 +86,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     n, keys = len(hashes), []
     c = int(np.searchsorted(STARTS, n, "right")) - 1
     for k in (c, c + 1):
-        m = part_count(k, percent)
+        m, _ = parts_of(k, percent)
         if m == 1 or (k > c and 100 * n < percent * STARTS[k]):
             continue
         bounds = np.arange(1, m, dtype=np.uint64) * np.uint64(2**64 // m)
@@ -86,7 +95,8 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
             at = np.concatenate(([0], np.searchsorted(own, bounds), [n]))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own, dtype=np.uint64)))[at]
             full = np.flatnonzero(at[1:] > at[:-1])
-            keys.append(mix(sums[1:] - sums[:-1] + np.arange(1, m + 1, dtype=np.uint64) * np.uint64(k * 8 + again + 1))[full])
+            mixed = mix(sums[1:] - sums[:-1] + np.arange(1, m + 1, dtype=np.uint64) * np.uint64(k * 8 + again + 1))[full]
+            keys.append(mixed << np.uint64(6) | np.uint64(k))
             if len(full) == m or m > 40:
                 break
     return np.concatenate(keys) if keys else hashes[:0]
@@ -231,6 +241,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _neighbours(signed: DataFrame, percent: int) -> DataFrame:
+    """Links that bring documents within the threshold into one neighbourhood.
+
+    Partners share several parts. So each document can leave out its most
+    common ones, one fewer than partners share, and still keep one in common
+    with each partner. This leaves out passages that many documents hold.
+    """
+    parts = signed.select("id", F.explode("keys").alias("key"))
+    held = saved(parts.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
+    size_class = F.col("key").bitwiseAND(63)
+    few_parts = F.array(*[F.lit(parts_of(c, percent)[1]) for c in range(FEW_PARTS_CLASSES)])
+    shared = F.coalesce(F.get(few_parts, size_class.cast("int")), F.lit(SURE_SHARED))
+    common_first = Window.partitionBy("id", size_class).orderBy(F.desc("holders"), "key")
+    kept = saved(parts.join(beside(held), "key").withColumn("rank", F.row_number().over(common_first))
+                 .where(F.col("rank") >= shared).select("id", "key"))
+    least = kept.groupBy("key").agg(F.min("id").alias("p"), F.max("id").alias("q")).where("p < q").select("key", "p")
+    return kept.join(least, "key").where("id != p").select(F.col("id").alias("a"), F.col("p").alias("b"))
+
+
 def jaccard_components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text",
                        region_documents: int = REGION_DOCUMENTS) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -248,14 +277,11 @@ def jaccard_components(docs: DataFrame, words: int, percent: int, id_col: str =
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = saved(texts.mapInArrow(_signatures(words, percent), "id long, n long, f1 long, f2 long, keys array<long>"))
 
-    # Neighbourhoods: documents with an equal part, by links to the part's smallest id.
-    parts = signed.select("id", F.explode("keys").alias("key"))
-    shared = parts.groupBy("key").agg(F.min("id").alias("p"), F.max("id").alias("q")).where("p < q").select("key", "p")
-    near = connected_components(parts.join(shared, "key").where("id != p").select(F.col("id").alias("a"), F.col("p").alias("b")))
-
     # Equal sets are one node from here on, named by its smallest id.
     copies = saved(signed.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("rep")))
-    same = signed.join(copies, ["n", "f1", "f2"]).where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
+    same = saved(signed.drop("keys").join(copies, ["n", "f1", "f2"]).where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b")))
+    spare = saved(same.select("a").subtract(copies.select("rep")))
+    near = connected_components(_neighbours(without_ids(signed, spare, "id"), percent))
     members = saved(near.join(copies.select(F.col("rep").alias("id")).distinct(), "id")
                     .select("id", F.col("component").alias("region")))
     few = members.count() <= MAX_BROADCAST_IDS

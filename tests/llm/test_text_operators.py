@@ -54,6 +54,20 @@ def test_jaccard_components_equal_brute_force(spark, texts, k, percent, region):
     assert sorted(map(tuple, got)) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+@pytest.mark.parametrize("percent", [67, 80, 90])
+@pytest.mark.parametrize("size", [6, 12, 36, 50, 130, 400])
+def test_partners_at_the_threshold_share_enough_parts(size, percent):
+    rng = np.random.default_rng(size)
+    for _ in range(200):
+        one = rng.integers(0, 2**64, size, dtype=np.uint64)
+        new = size * (100 - percent) // (100 + percent)
+        two = np.concatenate((one[new:], rng.integers(0, 2**64, new, dtype=np.uint64)))
+        if not new:
+            continue
+        shared = np.intersect1d(*[jaccard.part_keys(np.sort(s), percent) for s in (one, two)]) & np.uint64(63)
+        assert any(np.sum(shared == c) >= jaccard.parts_of(int(c), percent)[1] for c in np.unique(shared))
+
+
 def test_components_of_a_long_chain_and_an_empty_table(spark):
     chain = spark.createDataFrame([(i + 1, i) for i in range(50)] + [(70, 80), (80, 80), (None, 3)], "a long, b long")
     got = {r.id: r.component for r in connected_components(chain).collect()}
