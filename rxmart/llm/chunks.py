@@ -1,10 +1,11 @@
-"""Substring deduplication by content-defined chunks.
+"""Substring deduplication by content-defined cuts.
 
 A gear rolling hash over the last bytes decides where a text may be cut, so
 equal passages are cut alike wherever they stand and an insertion only moves
-the cuts around it. Chunks are compared by digest. Of the documents that hold
-a chunk the one with the smallest id keeps it; the others lose it where it is
-part of a run of repeated chunks of at least ``min_words`` words.
+the cuts around it. The ``min_words`` words after each cut are digested as one
+passage and compared by digest. Of the documents that hold a passage the one
+with the smallest id keeps it; the others lose it. So every word that goes is
+part of ``min_words`` words in a row that an earlier document holds as well.
 """
 
 from __future__ import annotations
@@ -18,69 +19,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxmart.llm.graph import saved
-from rxmart.llm.hashing import BYTE_CODES, mix, row_blocks, word_hashes
+from rxmart.llm.hashing import BYTE_CODES, mix, row_blocks, run_hashes, word_hashes
 
 CUT_ONE_IN = 4
 """One word start in so many, on average, is a place to cut."""
 
 MIN_REPEATED_WORDS = 20
 
+GEAR_BYTES = 16
+
+# Cuts ignore the case of A to Z and the kind of white space, as the digests do.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[65:91] += 32
+_PLAIN[9:14] = 32
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash ending at each byte: each step shifts by 4 bits and adds the byte's code, so it forgets all but 16 bytes."""
+    """Rolling hash ending at each byte: each step shifts by 4 bits and adds the byte's code, so it forgets all but ``GEAR_BYTES``."""
     h = BYTE_CODES[data]
     for width in (1, 2, 4, 8):
         h[width:] = h[width:] + (h[:-width] << np.uint64(4 * width))
     return h
 
 
-def row_chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
-    """For each row: start bytes of its chunks, their word counts and digests, and its bytes.
+def row_passages(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
+    """For each row: first words and digests of its passages of ``words`` words, start bytes of all its words, and its bytes.
 
-    Chunks begin at the row's first word or at a later word start where the
-    hash of the bytes before it says so. A row without words has no chunks.
+    Passages begin at the row's first word and at later word starts where the
+    hash of the bytes before them says so; one more ends with the row. A row
+    with fewer words has none.
     """
     for _, data, offsets in row_blocks(column):
         hashes, starts, _, first = word_hashes(data, offsets)
-        rolled = mix(gear_hashes(data))[starts - 1] if len(starts) else hashes
-        cut = rolled % np.uint64(CUT_ONE_IN) == 0
-        cut[first[:-1][first[:-1] < first[1:]]] = True
-        begins = np.flatnonzero(cut)
-        counts = np.diff(np.append(begins, len(starts)))
-        # A digest depends on the chunk's words and their order.
-        place = np.arange(len(starts), dtype=np.uint64) - np.repeat(begins, counts).astype(np.uint64)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)))
-        digests = mix(sums[begins + counts] - sums[begins])
-        rows = np.searchsorted(begins, first)
-        for r, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
-            yield starts[begins[a:b]] - offsets[r], counts[a:b], digests[a:b], data[offsets[r] : offsets[r + 1]].tobytes()
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.unique(digests) for _, _, digests, _ in row_chunks(batch.column(1))]
-        offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-        values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "digests"])
+        digests = run_hashes(hashes, words)
+        rolled = mix(gear_hashes(_PLAIN[data])[starts - 1]) if len(starts) else hashes
+        # Near the start of a row the rolling hash still holds bytes of the row before.
+        cut = (rolled % np.uint64(CUT_ONE_IN) == 0) & (starts - np.repeat(offsets[:-1], np.diff(first)) >= GEAR_BYTES)
+        enough = np.diff(first) >= words
+        cut[first[:-1][enough]] = True
+        cut[first[1:][enough] - words] = True
+        for r, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+            begins = np.flatnonzero(cut[a : max(a, b - words + 1)])
+            yield begins, digests[a + begins], starts[a:b] - offsets[r], data[offsets[r] : offsets[r + 1]].tobytes()
+
+
+def _digests(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(digests) for _, digests, _, _ in row_passages(batch.column(1), min_words)]
+            offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
+            values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "digests"])
+
+    return run
 
 
 def _without_repeats(min_words: int):
-    def kept(begins: np.ndarray, words: np.ndarray, repeated: np.ndarray, text: bytes) -> tuple[str, int, int]:
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.view(np.int8), [0]))))
-        ends, out, last, runs, cut = np.append(begins, len(text)), [], 0, 0, 0
-        for a, b in zip(edges[::2], edges[1::2]):
-            if (n := int(words[a:b].sum())) >= min_words:
-                out.append(text[last : begins[a]])
-                last, runs, cut = ends[b], runs + 1, cut + n
-        return b"".join([*out, text[last:]]).decode("utf-8", "replace"), runs, cut
+    def kept(begins: np.ndarray, starts: np.ndarray, text: bytes) -> tuple[str, int, int]:
+        """The text without the passages that begin at these words, the number of gaps and of words gone."""
+        apart = np.flatnonzero(np.diff(begins) > min_words)  # others overlap or touch
+        firsts = begins[np.append(0, apart + 1)] if len(begins) else begins
+        ends = begins[np.append(apart, -1)] + min_words if len(begins) else begins
+        edges, out, last = np.append(starts, len(text)), [], 0
+        for a, b in zip(edges[firsts].tolist(), edges[ends].tolist()):
+            out.append(text[last:a])
+            last = b
+        return b"".join([*out, text[last:]]).decode("utf-8", "replace"), len(firsts), int((ends - firsts).sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, runs, cut = [], [], []
             repeats = batch.column(batch.num_columns - 1)
-            for (begins, words, digests, text), known in zip(row_chunks(batch.column(0)), repeats):
-                again = np.isin(digests, known.values.to_numpy().view(np.uint64)) if known.is_valid else np.zeros(len(digests), bool)
-                for column, value in zip((texts, runs, cut), kept(begins, words, again, text)):
+            for (begins, digests, starts, text), known in zip(row_passages(batch.column(0), min_words), repeats):
+                again = begins[np.isin(digests, known.values.to_numpy().view(np.uint64))] if known.is_valid else begins[:0]
+                for column, value in zip((texts, runs, cut), kept(again, starts, text)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string()), pa.array(runs, pa.int32()),
                                               pa.array(cut, pa.int64())], ["row", "text", "runs", "words"])
@@ -90,24 +102,27 @@ def _without_repeats(min_words: int):
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_REPEATED_WORDS) -> DataFrame:
-    """``docs`` with passages removed that a document with a smaller id holds too.
+    """``docs`` without passages of ``min_words`` or more words that a document with a smaller id holds too.
 
     Every row and column stays; ``text_col`` loses the repeated passages, and
-    ``removed_passages`` and ``removed_words`` are added (or replaced). A text
-    that repeats as a whole becomes empty, up to a few words at its ends.
+    ``removed_passages`` and ``removed_words`` are added (or replaced). A few
+    words at the ends of a passage can stay, and one of hardly more than
+    ``min_words`` words as a whole, if no cut falls near its start. A text that
+    repeats as a whole becomes empty if it has ``min_words`` words.
     Repeats inside one document stay, as do null, empty and blank texts and
     rows without an id. Rows that share an id count as one document. Letters
     A to Z match in either case, and any white space matches any other.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chunks = saved(texts.mapInArrow(_digests, "id long, digests array<long>")).select("id", F.explode("digests").alias("digest"))
-    owners = chunks.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    repeats = (chunks.join(owners.select("digest", "owner"), "digest").where("id > owner")
+    passages = saved(texts.mapInArrow(_digests(min_words), "id long, digests array<long>")).select("id", F.explode("digests").alias("digest"))
+    owners = passages.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    repeats = (passages.join(owners.select("digest", "owner"), "digest").where("id > owner")
                .groupBy("id").agg(F.collect_set("digest").alias("repeats")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    joined = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), row.alias("row"),
-                         F.col(id_col).cast("long").alias("id")).join(repeats, "id", "left").select("text", "row", "repeats")
+    # The text is taken out of the row after the join, so that it is shuffled once.
+    joined = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id")).join(repeats, "id", "left").select(
+        F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"), "row", "repeats")
     done = joined.mapInArrow(_without_repeats(min_words), StructType([joined.schema["row"]]).add("text", "string").add("runs", "integer").add("words", "long"))
     added = {"removed_passages": "runs", "removed_words": "words"}
     text = F.when(F.col("runs") > 0, F.col("text")).otherwise(F.col("row")[text_col])

@@ -86,6 +86,18 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert rows[4].removed_words >= 20 and len(left) < len(given[4]) - 100 and rows[4].id == "x"
 
 
+def test_only_passages_that_an_earlier_document_holds_as_a_whole_go(spark):
+    rng = random.Random(6)
+    few = "red green blue grey pink".split()
+    drawn = [" ".join(rng.choices(few, k=300)) for _ in range(30)]  # all short word runs recur, none of 20 words does
+    copy = words(rng, 90)
+    given = [*drawn, copy, re.sub(" ", "\n", copy.upper()), f"{drawn[0]} {words(rng, 5)}"]
+    rows = {r.doc_id: r for r in chunks.remove_repeated_passages(docs(spark, given)).collect()}
+    assert [rows[i].text for i in range(31)] == given[:31] and not any(rows[i].removed_words for i in range(31))
+    assert (rows[31].text, rows[31].removed_words) == ("", 90)
+    assert rows[32].removed_passages == 1 and 280 < rows[32].removed_words <= 300 and rows[32].text.endswith(given[32][-20:])
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     rng = random.Random(7)
     items = [words(rng, n) for n in (8, 20, 50)]
