@@ -4,13 +4,14 @@ A page is read as blocks of text. The first pass decides what it can: blocks in
 menus, footers, adverts and the like, or made of links, are boilerplate; long
 blocks with the density of stop words that prose has are text. The second pass
 lets each undecided block, mostly a short one, inherit the label of the nearest
-decided neighbours in its part of the page.
+decided neighbours in its part of the page, and headings what they stand above.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("applet audio button canvas datalist head iframe math noembed noframes noscript object option script select style svg template textarea title video".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 MAIN = frozenset("article main".split())
+HEADINGS = {f"h{n}": n for n in range(1, 7)}
 # Words in class, id or role that name page furniture.
 FURNITURE_WORDS = frozenset("""
 ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu
@@ -44,17 +46,32 @@ sponsor sponsored subscribe toolbar widget widgets
 LONG_BLOCK = 70
 PROSE_DENSITY = 0.2
 LINK_DENSITY = 0.5
+MAX_SECTION_DEPTH = 8
+"""Articles nested deeper belong to the one around them."""
+
+OUTSIDE = ("", "", (), 0)
 
 _names = re.compile(r"[a-z]+")
 
 
+class Block(NamedTuple):
+    text: str
+    linked: int
+    """Characters inside links."""
+    section: tuple[int, ...]
+    """Numbers of the articles around it, outermost first."""
+    furniture: bool
+    heading: int
+    """1 to 6 for headings, else 0."""
+
+
 class Blocks(HTMLParser):
-    """Blocks of a page: text, characters inside links, section and whether it is furniture."""
+    """Blocks of a page."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, str, int]] = []  # element, what it holds, section
+        self.blocks: list[Block] = []
+        self.open: list[tuple[str, str, tuple[int, ...], int]] = []  # element, what it holds, section, heading
         self.text: list[str] = []
         self.linked = self.links = self.sections = 0
         self.feed(html)
@@ -63,8 +80,8 @@ class Blocks(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            _, kind, section = self.open[-1] if self.open else ("", "", 0)
-            self.blocks.append((text, self.linked, section, kind == "furniture"))
+            _, kind, section, heading = self.open[-1] if self.open else OUTSIDE
+            self.blocks.append(Block(text, self.linked, section, kind == "furniture", heading))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -75,18 +92,20 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, kind, section = self.open[-1] if self.open else ("", "", 0)
+        _, kind, section, heading = self.open[-1] if self.open else OUTSIDE
+        if tag in BREAKS:
+            heading = HEADINGS.get(tag, 0)
         if tag in SILENT:
             kind = "silent"
         elif tag in MAIN and kind != "silent" and kind != "furniture":
             self.sections += 1
-            kind, section = "main", self.sections
+            kind, section = "main", (*section, self.sections)[:MAX_SECTION_DEPTH]
         elif not kind or kind == "main":
             names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _names.findall(v.lower())}
             if tag in FURNITURE or (tag == "header" and kind != "main") or (names & FURNITURE_WORDS and tag not in ("html", "body")):
                 kind = "furniture"
         self.links += tag == "a"
-        self.open.append((tag, kind, section))
+        self.open.append((tag, kind, section, heading))
 
     def end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a new item ends the open item of its list or row."""
@@ -99,7 +118,7 @@ class Blocks(HTMLParser):
                 return
 
     def close_from(self, at: int) -> None:
-        self.links -= sum(name == "a" for name, _, _ in self.open[at:])
+        self.links -= sum(name == "a" for name, *_ in self.open[at:])
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,48 +135,69 @@ class Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def first_pass(text: str, linked: int, section: int, furniture: bool) -> bool | None:
+def first_pass(block: Block) -> bool | None:
     """True for text, False for boilerplate, None where the block alone can't tell."""
-    if furniture or linked > LINK_DENSITY * len(text):
+    if block.furniture or block.linked > LINK_DENSITY * len(block.text):
         return False
-    if len(text) < LONG_BLOCK:
+    if len(block.text) < LONG_BLOCK:
         return None
-    words = text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words):
-        return True
-    return None if section else False
+    words = block.text.lower().split()
+    return bool(block.section) or sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words)
+
+
+def parts_of(block: Block) -> list[tuple[int, ...]]:
+    """The sections that a block belongs to: its own and those around it."""
+    return [block.section[:n] for n in range(1, len(block.section) + 1)] or [()]
 
 
-def second_pass(labels: list[bool | None], sections: list[int]) -> list[bool]:
+def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks follow the nearest decided neighbours of their section, text before boilerplate.
 
-    Without any, blocks of an article are text and others are boilerplate.
+    Marked furniture inside an article, such as an advert between paragraphs,
+    is no neighbour. All undecided blocks of an article without text blocks are
+    text; outside articles a block without neighbours is boilerplate.
     """
+    counts = [not (block.furniture and block.section) for block in blocks]
     near = []
-    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
-        last, found = {}, [None] * len(labels)
+    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
+        last, found = {}, [None] * len(blocks)
         for i in order:
-            if labels[i] is not None:
-                last[sections[i]] = (labels[i], i)
-            found[i] = last.get(sections[i])
+            if labels[i] is None:
+                found[i] = last.get(blocks[i].section)
+            elif counts[i]:
+                last.update(dict.fromkeys(parts_of(blocks[i]), (labels[i], i)))
         near.append(found)
+    with_text = {part for block, label in zip(blocks, labels) if label for part in parts_of(block)}
     out = []
-    for i, label in enumerate(labels):
+    for i, (block, label) in enumerate(zip(blocks, labels)):
         decided = [n for n in (near[0][i], near[1][i]) if n]
         if label is not None:
             out.append(label)
-        elif sections[i]:
-            out.append(not decided or any(d[0] for d in decided) or all(labels[d[1]] is False for d in decided))
+        elif block.section:
+            out.append(block.section not in with_text or any(d[0] for d in decided))
         else:
             out.append(bool(decided) and min(decided, key=lambda d: (abs(d[1] - i), not d[0]))[0])
+    # In articles, undecided headings follow what stands below them, up to the next heading of their rank: text if any of it is.
+    text, some = {}, {}  # by section: bit n is set if text, or any block, follows before the next heading of rank n or above
+    for i in range(len(blocks) - 1, -1, -1):
+        block, rank = blocks[i], blocks[i].heading
+        if not block.section or not counts[i]:
+            continue
+        if rank and labels[i] is None and block.section in with_text and some.get(block.section, 0) >> rank & 1:
+            out[i] = bool(text.get(block.section, 0) >> rank & 1)
+        for part in parts_of(block):
+            if rank:
+                text[part], some[part] = (seen.get(part, 0) & (1 << rank) - 1 for seen in (text, some))
+            else:
+                text[part], some[part] = text.get(part, 0) | 127 * out[i], 127
     return out
 
 
 def main_text(html: str) -> str:
     """The page's text blocks in page order, one on each line."""
     blocks = Blocks(html).blocks
-    labels = second_pass([first_pass(*block) for block in blocks], [block[2] for block in blocks])
-    return "\n".join(block[0] for block, text in zip(blocks, labels) if text)
+    texts = second_pass(blocks, [first_pass(block) for block in blocks])
+    return "\n".join(block.text for block, text in zip(blocks, texts) if text)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

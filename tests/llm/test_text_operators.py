@@ -174,6 +174,16 @@ def test_pages_lose_their_furniture(spark):
     assert got[2] == got[3] == ""
 
 
+PROSE = "This is the part of the page that people came for and it has all the small words of prose."
+
+
+def test_short_blocks_of_an_article_follow_their_neighbours():
+    links = "<ul><li><a href=/a>One story</a><li><a href=/b>Another story</a></ul>"
+    page = f"""<article><h1>Title</h1><p><a href=/me>By me</a></p><p>{PROSE}</p><p>Short.</p><div class="ad">Buy</div><p>Shorter.</p><h2>Part</h2><p>{PROSE}</p>
+    <h2>More stories</h2>{links}<p>Share this</p>{links}<p>Read more</p></article><article><h2>Brief</h2>{links}<p>All of it.</p></article>"""
+    assert extraction.main_text(page).split("\n") == ["Title", PROSE, "Short.", "Shorter.", "Part", PROSE, "Brief", "All of it."]
+
+
 def test_quality_holds_on_unseen_documents(spark):
     rng = random.Random(11)
     rows = [(words(rng, 60) if i % 3 else " ".join(w + "!!" for w in words(rng, 60).upper().split()), int(i % 3 > 0)) for i in range(300)]
