@@ -42,6 +42,11 @@ ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commen
 modal nav navbar navigation newsletter notice notices pagination popup promo promotion related reply replies respond search share sharing sidebar signup skip social
 sponsor sponsored subscribe toolbar widget widgets
 """.split())
+# Words that go with these in a name and say only where the element is or what form it has.
+PLACE_WORDS = frozenset("""
+area bar block bottom box button buttons container desktop first form global inner item items left link links list mobile post posts primary right second
+secondary section site text title top wrapper
+""".split())
 
 LONG_BLOCK = 70
 PROSE_DENSITY = 0.2
@@ -49,9 +54,19 @@ LINK_DENSITY = 0.5
 MAX_SECTION_DEPTH = 8
 """Articles nested deeper belong to the one around them."""
 
-OUTSIDE = ("", "", (), 0)
+OUTSIDE = ("", "", (), 0, 0)
+
+_words = re.compile(r"[a-z]+")
 
-_names = re.compile(r"[a-z]+")
+
+def names_furniture(attrs: list) -> bool:
+    """Whether a class, id or role as a whole names page furniture: ``site-footer`` does, ``has-sidebar`` doesn't."""
+    for key, value in attrs:
+        for name in value.lower().split() if key in ("class", "id", "role") and value else ():
+            words = set(_words.findall(name))
+            if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | PLACE_WORDS:
+                return True
+    return False
 
 
 class Block(NamedTuple):
@@ -63,25 +78,43 @@ class Block(NamedTuple):
     furniture: bool
     heading: int
     """1 to 6 for headings, else 0."""
+    wrapper: int
+    """Number of the innermost element around it that is furniture by name only, or 0."""
 
 
 class Blocks(HTMLParser):
-    """Blocks of a page."""
+    """Blocks of a page.
+
+    An element that is furniture by name only isn't if it holds the page's
+    <main>, or an <article> and no article outside such elements has long text.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str, tuple[int, ...], int]] = []  # element, what it holds, section, heading
+        self.open: list[tuple[str, str, tuple[int, ...], int, int]] = []  # element, what it holds, section, heading, wrapper
+        self.around = [0]  # for each wrapper the one around it
+        self.holds: dict[str, set[int]] = {"main": set(), "article": set()}  # wrappers with such an element
         self.text: list[str] = []
         self.linked = self.links = self.sections = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.mark_wrapped()
+
+    def mark_wrapped(self) -> None:
+        """Blocks in wrappers are furniture, unless no article has long text outside them."""
+        depth = [0]
+        for at in range(1, len(self.around)):
+            depth.append(depth[self.around[at]] + (at not in self.holds["main"]))
+        open_to = {0} | self.holds["main"] | self.holds["article"]
+        least = min((depth[b.wrapper] for b in self.blocks if b.section and b.wrapper in open_to and is_long(b)), default=len(depth))
+        self.blocks = [b if b.wrapper in open_to and depth[b.wrapper] <= least else b._replace(furniture=True) for b in self.blocks]
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            _, kind, section, heading = self.open[-1] if self.open else OUTSIDE
-            self.blocks.append(Block(text, self.linked, section, kind == "furniture", heading))
+            _, kind, section, heading, wrapper = self.open[-1] if self.open else OUTSIDE
+            self.blocks.append(Block(text, self.linked, section, kind == "furniture", heading, wrapper))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -92,7 +125,7 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, kind, section, heading = self.open[-1] if self.open else OUTSIDE
+        _, kind, section, heading, wrapper = self.open[-1] if self.open else OUTSIDE
         if tag in BREAKS:
             heading = HEADINGS.get(tag, 0)
         if tag in SILENT:
@@ -100,12 +133,18 @@ class Blocks(HTMLParser):
         elif tag in MAIN and kind != "silent" and kind != "furniture":
             self.sections += 1
             kind, section = "main", (*section, self.sections)[:MAX_SECTION_DEPTH]
+            at = wrapper
+            while at and at not in self.holds[tag]:
+                self.holds[tag].add(at)
+                at = self.around[at]
         elif not kind or kind == "main":
-            names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _names.findall(v.lower())}
-            if tag in FURNITURE or (tag == "header" and kind != "main") or (names & FURNITURE_WORDS and tag not in ("html", "body")):
+            if tag in FURNITURE or (tag == "header" and kind != "main"):
                 kind = "furniture"
+            elif tag not in ("html", "body") and names_furniture(attrs):
+                self.around.append(wrapper)
+                wrapper = len(self.around) - 1
         self.links += tag == "a"
-        self.open.append((tag, kind, section, heading))
+        self.open.append((tag, kind, section, heading, wrapper))
 
     def end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a new item ends the open item of its list or row."""
@@ -135,6 +174,11 @@ class Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
+def is_long(block: Block) -> bool:
+    """Whether a block is long and neither furniture nor made of links."""
+    return len(block.text) >= LONG_BLOCK and not block.furniture and block.linked <= LINK_DENSITY * len(block.text)
+
+
 def first_pass(block: Block) -> bool | None:
     """True for text, False for boilerplate, None where the block alone can't tell."""
     if block.furniture or block.linked > LINK_DENSITY * len(block.text):

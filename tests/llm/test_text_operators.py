@@ -184,6 +184,15 @@ def test_short_blocks_of_an_article_follow_their_neighbours():
     assert extraction.main_text(page).split("\n") == ["Title", PROSE, "Short.", "Shorter.", "Part", PROSE, "Brief", "All of it."]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "content-sidebar-wrap", "widget"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_wrappers_named_after_furniture_keep_their_article(name, tag):
+    comment = f'<div id="comments"><article class="comment"><p>{PROSE.upper()}</p></article></div>'
+    page = f"""<div class="{name}"><nav><a href=/>Home</a></nav><{tag}><h1>Title</h1><p>{PROSE}</p>{comment}</{tag}><div class="site-footer"><p>{PROSE.upper()}</p></div></div>"""
+    assert extraction.main_text(page).split("\n") == ["Title", PROSE]
+    assert extraction.main_text(f"<main><article><p>{PROSE}</p></article>{comment}</main>") == PROSE
+
+
 def test_quality_holds_on_unseen_documents(spark):
     rng = random.Random(11)
     rows = [(words(rng, 60) if i % 3 else " ".join(w + "!!" for w in words(rng, 60).upper().split()), int(i % 3 > 0)) for i in range(300)]
