@@ -2,7 +2,8 @@
 
 A page is read as blocks of text. The first pass decides what it can: blocks in
 menus, footers, adverts and the like, or made of links, are boilerplate; long
-blocks with the density of stop words that prose has are text. The second pass
+blocks in an article or with the density of stop words that prose has are text,
+and on pages in other languages all long blocks. The second pass
 lets each undecided block, mostly a short one, inherit the label of the nearest
 decided neighbours in its part of the page, and headings what they stand above.
 """
@@ -57,6 +58,7 @@ MAX_SECTION_DEPTH = 8
 OUTSIDE = ("", "", (), 0, 0)
 
 _words = re.compile(r"[a-z]+")
+_wide = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")  # a character of these scripts says about as much as three letters
 
 
 def names_furniture(attrs: list) -> bool:
@@ -176,17 +178,28 @@ class Blocks(HTMLParser):
 
 def is_long(block: Block) -> bool:
     """Whether a block is long and neither furniture nor made of links."""
-    return len(block.text) >= LONG_BLOCK and not block.furniture and block.linked <= LINK_DENSITY * len(block.text)
+    if block.furniture or block.linked > LINK_DENSITY * len(block.text):
+        return False
+    return len(block.text) >= LONG_BLOCK or len(block.text) + 2 * len(_wide.findall(block.text)) >= LONG_BLOCK
 
 
 def first_pass(block: Block) -> bool | None:
     """True for text, False for boilerplate, None where the block alone can't tell."""
     if block.furniture or block.linked > LINK_DENSITY * len(block.text):
         return False
-    if len(block.text) < LONG_BLOCK:
+    if not is_long(block):
         return None
     words = block.text.lower().split()
-    return bool(block.section) or sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words)
+    return bool(block.section) or sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE_DENSITY * len(words) or None
+
+
+def by_length(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """Where stop words tell less than half of the long text, as in languages without a list here, all long blocks are text."""
+    known = sum(len(block.text) for block, label in zip(blocks, labels) if label)
+    other = [label is None and is_long(block) for block, label in zip(blocks, labels)]
+    if sum(len(block.text) for block, long in zip(blocks, other) if long) <= known:
+        return labels
+    return [long or label for long, label in zip(other, labels)]
 
 
 def parts_of(block: Block) -> list[tuple[int, ...]]:
@@ -199,7 +212,8 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 
     Marked furniture inside an article, such as an advert between paragraphs,
     is no neighbour. All undecided blocks of an article without text blocks are
-    text; outside articles a block without neighbours is boilerplate.
+    text; outside articles a block without neighbours is boilerplate, and a
+    short one between text and boilerplate follows the nearer.
     """
     counts = [not (block.furniture and block.section) for block in blocks]
     near = []
@@ -217,8 +231,8 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
         decided = [n for n in (near[0][i], near[1][i]) if n]
         if label is not None:
             out.append(label)
-        elif block.section:
-            out.append(block.section not in with_text or any(d[0] for d in decided))
+        elif block.section or is_long(block):
+            out.append(bool(block.section) and block.section not in with_text or any(d[0] for d in decided))
         else:
             out.append(bool(decided) and min(decided, key=lambda d: (abs(d[1] - i), not d[0]))[0])
     # In articles, undecided headings follow what stands below them, up to the next heading of their rank: text if any of it is.
@@ -240,7 +254,7 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 def main_text(html: str) -> str:
     """The page's text blocks in page order, one on each line."""
     blocks = Blocks(html).blocks
-    texts = second_pass(blocks, [first_pass(block) for block in blocks])
+    texts = second_pass(blocks, by_length(blocks, [first_pass(block) for block in blocks]))
     return "\n".join(block.text for block, text in zip(blocks, texts) if text)
 
 

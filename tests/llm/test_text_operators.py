@@ -193,6 +193,18 @@ def test_wrappers_named_after_furniture_keep_their_article(name, tag):
     assert extraction.main_text(f"<main><article><p>{PROSE}</p></article>{comment}</main>") == PROSE
 
 
+@pytest.mark.parametrize("long", [
+    "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy rynku, żeby wspólnie obejrzeć pokaz sztucznych ogni.",
+    "Вчера вечером жители городка встретились на площади, чтобы вместе посмотреть праздничный фейерверк.",
+    "昨天晚上，镇上的居民聚集在广场上，一起观看节日的烟花表演，大家都很高兴。",
+    "for row in rows: total[row.key] += row.value; count[row.key] += 1; print(row.key, total[row.key])",
+])
+def test_pages_without_known_stop_words_keep_their_long_blocks(long):
+    menu, footer = "<ul><li><a href=/a>A</a><li><a href=/b>B</a></ul>", "<footer>C</footer>"
+    assert extraction.main_text(f"{menu}<div><p>{long}</p><p>{long}</p></div>{footer}").split("\n") == [long, long]
+    assert extraction.main_text(f"{menu}<p>{PROSE} {PROSE}</p><p>{PROSE}</p><pre>{long}</pre><pre>{long}</pre>{footer}").split("\n")[2:] == [long, long]
+
+
 def test_quality_holds_on_unseen_documents(spark):
     rng = random.Random(11)
     rows = [(words(rng, 60) if i % 3 else " ".join(w + "!!" for w in words(rng, 60).upper().split()), int(i % 3 > 0)) for i in range(300)]
