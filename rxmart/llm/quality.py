@@ -117,11 +117,23 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["feature", "low", "high"])
 
 
+def _draw(rows: DataFrame, most: int) -> tuple[list[int], list[np.ndarray]]:
+    """Labels and features of up to ``most`` different labelled texts; copies count once."""
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    # A second hash leaves a few times the sample, so that the last draw stays small on any number of rows.
+    share = min(1.0, 4 * most / max(1, hashed.agg(F.approx_count_distinct("hash")).first()[0]))
+    likely = hashed.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = likely.groupBy("hash", "label").agg(F.first("text").alias("text")).orderBy("hash", "label").limit(most)
+    table = drawn.select("label", "text").mapInArrow(_features, "label int, features array<int>").toArrow()
+    return table["label"].to_pylist(), [row.values.to_numpy() for chunk in table["features"].chunks for row in chunk]
+
+
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from rows with a label of 0 or 1; others are ignored. Without both classes it raises ValueError.
 
     Class counts cover every labelled row. The linear model is fitted to at most
-    ``sample_rows`` of them, drawn by a hash of the text.
+    ``sample_rows`` different texts, drawn by a hash; a class too rare to be
+    among them adds up to a tenth of that.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = (rows.mapInArrow(_class_counts, "feature long, low long, high long").groupBy("feature")
@@ -130,12 +142,11 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     both[0, counts["feature"]] += counts["low"]
     both[1, counts["feature"]] += counts["high"]
     scale = np.log(both[1] / both[1].sum()) - np.log(both[0] / both[0].sum())
-    # The hash leaves a few times the sample, so that the last draw stays small on any number of rows.
-    share = min(1.0, 4 * sample_rows / max(1, rows.count()))
-    likely = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    drawn = likely.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInArrow(_features, "label int, features array<int>").toArrow()
-    found = [row.values.to_numpy() for chunk in drawn["features"].chunks for row in chunk]
-    y = np.where(drawn["label"].to_numpy() == 1, 1, -1)
+    labels, found = _draw(rows, sample_rows)
+    for rare in {0, 1} - set(labels):
+        more = _draw(rows.where(F.col("label") == rare), max(1, sample_rows // 10))
+        labels, found = labels + more[0], found + more[1]
+    y = np.where(np.array(labels) == 1, 1, -1)
     if len(set(y.tolist())) < 2:
         raise ValueError("both classes need labelled rows")
     fold = np.arange(len(y)) % 5 == 0  # margins of rows that the weights haven't seen calibrate the scores

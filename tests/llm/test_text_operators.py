@@ -216,6 +216,16 @@ def test_quality_holds_on_unseen_documents(spark):
         quality.fit_quality(spark.createDataFrame([("a", 1)], "text string, quality int"))
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    rng = random.Random(12)
+    copies = [(words(rng, 60), 1)] * 900
+    rows = [(words(rng, 60) if i % 3 else words(rng, 60).upper(), int(i % 3 == 0)) for i in range(90)]
+    labels, _ = quality._draw(spark.createDataFrame([*copies, *rows], "text string, label int"), 60)
+    assert len(labels) == 60 and 25 <= labels.count(0) <= 55
+    rare = spark.createDataFrame([*[(words(rng, 20), 1) for _ in range(300)], ("BUY NOW", 0)], "text string, quality int")
+    assert quality.fit_quality(rare, sample_rows=10).weights.any()
+
+
 def test_archives_store_each_payload_once(spark, scratch):
     long = "<p>" + "é" * 200
     pages = spark.createDataFrame([(5, "http://a/ b", long), (2, None, long), (9, "c", long), (3, "d", "short"), (4, "e", "short"), (6, "f", None)], "page_id long, url string, html string")
