@@ -69,11 +69,11 @@ class ItemIndex:
                     yield item, shared, len(wanted)
 
 
-def _search(index, words: int, min_containment: float):
+def _search(indexes, min_containment: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, *hit) for i, found in enumerate(shingles(batch.column(1), words, short=False))
-                    for hit in index.value.search(found, min_containment)]
+            rows = [(i, *hit) for words, items in indexes.value.items() for i, found in enumerate(shingles(batch.column(1), words, short=False))
+                    for hit in items.search(found, min_containment)]
             at, item, shared, own = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(item, pa.int64()), pa.array(shared, pa.int64()),
@@ -82,19 +82,24 @@ def _search(index, words: int, min_containment: float):
     return run
 
 
-def _item_blocks(items: DataFrame, words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+def _item_blocks(items: DataFrame, words: int) -> Iterator[dict[int, list[tuple[int, np.ndarray]]]]:
+    """Items with their shingles, by shingle length: ``words``, or for shorter items their own number of words."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(f).tobytes() for f in shingles(batch.column(1), words, short=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["item", "hashes"])
-
-    block, size = [], 0
-    for row in items.mapInArrow(hashed, "item long, hashes binary").where("length(hashes) > 0").toLocalIterator():
-        block.append((row[0], np.frombuffer(bytes(row[1]), np.uint64)))
-        size += len(block[-1][1])
+            found, lengths = [b""] * len(batch), [0] * len(batch)
+            for length in range(1, words + 1):
+                for i, own in enumerate(shingles(batch.column(1), length, short=False)):
+                    if len(own):
+                        found[i], lengths[i] = np.unique(own).tobytes(), length
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int32()), pa.array(found, pa.binary())], ["item", "length", "hashes"])
+
+    block, size = defaultdict(list), 0
+    for item, length, hashes in items.mapInArrow(hashed, "item long, length int, hashes binary").where("length > 0").toLocalIterator():
+        block[length].append((item, np.frombuffer(bytes(hashes), np.uint64)))
+        size += len(block[length][-1][1])
         if size >= BLOCK_SHINGLES:
             yield block
-            block, size = [], 0
+            block, size = defaultdict(list), 0
     yield block
 
 
@@ -106,7 +111,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc
     Returns ``<id_col>``, ``<item_id_col>``, ``shared_shingles``,
     ``item_shingles`` and ``containment`` (at least ``min_containment``).
     Case, punctuation and white space don't matter. Items of fewer than
-    ``words`` words, null texts and rows without an id match nothing. Repeated
+    ``words`` words are one shingle, so a one-word item is in every document
+    with that word. Null texts and rows without an id match nothing. Repeated
     rows give one pair. The items are the query set: they are searched in
     blocks of bounded size, each in one pass over all documents.
     """
@@ -115,8 +121,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc
     wanted = items.where(F.col(item_id_col).isNotNull()).select(F.col(item_id_col).cast("long").alias("item"), plain_words(item_text_col).alias("text"))
     out = None
     for block in _item_blocks(wanted, words):
-        index = spark.sparkContext.broadcast(ItemIndex(block))
-        part = texts.mapInArrow(_search(index, words, min_containment), "id long, item long, shared long, own long")
+        indexes = spark.sparkContext.broadcast({length: ItemIndex(own) for length, own in block.items()})
+        part = texts.mapInArrow(_search(indexes, min_containment), "id long, item long, shared long, own long")
         out = part if out is None else out.union(part)
     return out.distinct().select(
         F.col("id").alias(id_col), F.col("item").alias(item_id_col), F.col("shared").alias("shared_shingles"),

@@ -109,6 +109,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontamination.contaminated_documents(docs(spark, given), bench.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_shingle_are_found(spark):
+    bench = spark.createDataFrame([(0, "Who wrote Faust?"), (1, "faust"), (2, "wrote who"), (3, " ?! "), (4, "")], "item_id long, text string")
+    given = ["He asked: who wrote 'Faust' and when was it first shown", "Faust", "who wrote", "", None]
+    got = decontamination.contaminated_documents(docs(spark, given), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.item_shingles) for r in got) == [(0, 0, 1), (0, 1, 1), (1, 1, 1)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, texts):
     from tokenizers import Tokenizer
