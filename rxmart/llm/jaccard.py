@@ -59,6 +59,9 @@ def _class_start(c: int) -> int:
     return size
 
 
+CUTS = 8
+"""One cut misses up to one in 16 pairs of very small sets (5 and 4 shingles at 80%), so eight miss fewer than exp(-20)."""
+
 STARTS = [_class_start(c) for c in range(60)]
 
 
@@ -81,7 +84,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of one set of sorted, distinct hashes, with the size class in the lowest six bits.
 
     Empty parts say nothing, so they get no key. Where parts are few, a set
-    with an empty part is cut again by other hashes, up to three times.
+    with an empty part is cut again by other hashes, up to ``CUTS`` times in all.
     """
     n, keys = len(hashes), []
     c = int(np.searchsorted(STARTS, n, "right")) - 1
@@ -90,7 +93,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         if m == 1 or (k > c and 100 * n < percent * STARTS[k]):
             continue
         bounds = np.arange(1, m, dtype=np.uint64) * np.uint64(2**64 // m)
-        for again in range(4):
+        for again in range(CUTS):
             own = hashes if not again else np.sort(mix(hashes + np.uint64(again)))
             at = np.concatenate(([0], np.searchsorted(own, bounds), [n]))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own, dtype=np.uint64)))[at]

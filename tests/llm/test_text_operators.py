@@ -68,6 +68,13 @@ def test_partners_at_the_threshold_share_enough_parts(size, percent):
         assert any(np.sum(shared == c) >= jaccard.parts_of(int(c), percent)[1] for c in np.unique(shared))
 
 
+def test_small_sets_that_four_cuts_leave_whole_still_share_a_part():
+    found = np.random.default_rng(4).integers(0, 2**64, 400, dtype=np.uint64)
+    lower = [h < 2**63 for h in (found, *[jaccard.mix(found + np.uint64(k)) for k in (1, 2, 3)])]
+    one = np.sort(found[np.all(lower, axis=0)][:5])  # all in the first of two parts each time
+    assert len(one) == 5 and len(np.intersect1d(jaccard.part_keys(one, 80), jaccard.part_keys(one[1:], 80)))
+
+
 def test_components_of_a_long_chain_and_an_empty_table(spark):
     chain = spark.createDataFrame([(i + 1, i) for i in range(50)] + [(70, 80), (80, 80), (None, 3)], "a long, b long")
     got = {r.id: r.component for r in connected_components(chain).collect()}
