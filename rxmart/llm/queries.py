@@ -6,13 +6,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.llm import chunks, decontamination, embeddings, extraction, jaccard, lengths, packing, quality, records, tokens, warc
+from rxmart.llm import alignment, chunks, collocations, decontamination, embeddings, extraction, inner_products, jaccard, lengths, packing, quality, records, tokens, warc
 from rxmart.llm.rows import beside
 from rxmart.sources.tables import table_path
 from rxmart.sources.workspace import new_job_folder
@@ -94,3 +95,27 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that every context limit keeps."""
     return lengths.context_limits(lengths.length_histogram(table(spark, folder, "documents"), vocabulary(spark, "byte_bpe_50k.json")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary's tokens of every document line up with those of a piece model."""
+    names = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    tokenizers = alignment.send_tokenizers(spark, *names)
+    aligned = alignment.aligned_documents(table(spark, folder, "documents"), tokenizers, summary=lambda groups: hashlib.sha256(groups).hexdigest())
+    return alignment.rated_documents(aligned, alignment.model_size(tokenizers)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For one embedding in fifty, the five others with the largest inner products."""
+    def whole(x):
+        scaled = x.cast("double") * 256  # from 2**62 on, doubles are whole anyway; what isn't finite stays so
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", whole).alias("embedding"))
+    return inner_products.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of up to five words of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
