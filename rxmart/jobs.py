@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions import columns as C
 from rxmart.operators import keyed, staging
-from rxmart.plans import audits, marts, refresh, reports, runlog
+from rxmart.plans import audits, changes, marts, refresh, reports, runlog
 from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, HISTORY_VALUES, SNAPSHOT_COLUMNS
 from rxmart.sources import lookup, tables
 from rxmart.sources.tables import TableFolder
@@ -35,6 +35,8 @@ LATE_CUTOFF = _dt.datetime(2024, 1, 1)
 """Default load-time cutoff for the late-restatement report."""
 CHANGED_SINCE = _dt.date(2024, 10, 1)
 """Default start of the changed-code window for the incremental legacy refresh."""
+CONSOLIDATED_WIDTHS = {"Brand_name": 18000, "Concat": 18100, "Short_Description": 300, "J_Code_Desc": 450}
+"""Declared widths of the consolidated table's long texts."""
 SEARCH_TERMS = ("mg",)
 """Default label search terms."""
 
@@ -348,6 +350,27 @@ def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LAT
         F.col("e_Median_AWP").alias("early_median_awp"), F.col("f_Median_AWP").alias("full_median_awp"))
 
 
+def history_versions(spark: SparkSession, folder: str) -> DataFrame:
+    typed = staging.typed_feed(_t(spark, folder).feed()).select(*staging.STAGED_COLUMNS, "loaded_at")
+    return changes.history_versions(materialize(typed, "loaded-feed", sort_by=("quarter_idx", CODE)))
+
+
+def package_price_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.package_price_spans(_typed(spark, folder))
+
+
+def restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.restatement_report(_typed(spark, folder))
+
+
+def payment_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.payment_margin(_staged_once(spark, folder))
+
+
+def manufacturer_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.manufacturer_spellings(staging.valid_rows(_t(spark, folder).feed()))
+
+
 # ---------------------------------------------------------------- merges and refresh jobs
 
 
@@ -365,7 +388,9 @@ def upsert_history_changed_only(spark: SparkSession, folder: str, now=NOW, store
 
 
 def upsert_counts(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
-    return keyed.change_counts(_t(spark, folder).history(), _feed_history(spark, folder, now), HISTORY_KEYS,
+    t = _t(spark, folder)
+    stored = t.history() if t.has(tables.HISTORY) else None
+    return keyed.change_counts(stored, _feed_history(spark, folder, now), HISTORY_KEYS,
                                HISTORY_VALUES)
 
 
@@ -421,7 +446,19 @@ def refresh_changed_codes(spark: SparkSession, folder: str, since: _dt.date = CH
 
 def evolve_log_table(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "evolve-log")
-    return wh.replace("log", runlog.evolve_table(_t(spark, folder).log()), sort_by=("id",))
+    return wh.replace("log", runlog.evolve_table(wh.read_log()), sort_by=("id",))
+
+
+def repeated_refreshes(spark: SparkSession, folder: str, cutoff: _dt.datetime = LATE_CUTOFF, now=NOW, store: str | None = None) -> DataFrame:
+    feed = _t(spark, folder).feed()
+    early = feed.where(F.col("loaded_at") <= marts.now_lit(cutoff))
+    return refresh.repeated_refreshes(spark, [early, feed], _warehouse(spark, folder, "repeated-refreshes", store), now)
+
+
+def set_text_widths(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, "text-widths", store)
+    wh.replace("consolidated", marts.consolidated_drugs(_typed(spark, folder), now), sort_by=(CODE,))
+    return refresh.set_text_widths(wh, "consolidated", CONSOLIDATED_WIDTHS)
 
 
 # ---------------------------------------------------------------- legacy tables and reports

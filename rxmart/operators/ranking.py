@@ -77,9 +77,27 @@ def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """How often each non-null value of each measure occurs in each group.
+
+    Columns: the keys, ``measure``, ``value`` and ``n``. Counts of several sets of rows add up,
+    so stored ones can stand for the rows they came from.
+    """
+    stacked = df.select(*keys, *[F.col(m).cast(PRICE).alias(m) for m in measures]).unpivot(
+        list(keys), list(measures), "measure", "value"
+    ).where(F.col("value").isNotNull())
+    return stacked.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def exact_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
                   bucket_width: int = MEDIAN_BUCKET_WIDTH) -> DataFrame:
-    """Exact median of each decimal measure per group, unrounded.
+    """Exact median of each decimal measure per group, unrounded; see :func:`medians_of_counts`."""
+    return medians_of_counts(value_counts(df, keys, measures), keys, measures, bucket_width)
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                      bucket_width: int = MEDIAN_BUCKET_WIDTH) -> DataFrame:
+    """Exact medians from counts as :func:`value_counts` gives them, one row for each value of a group.
 
     Returns one row per group that has a non-null value in any measure, with
     ``<measure>_median`` as ``decimal(19,5)`` and ``<measure>_n``, the number
@@ -87,11 +105,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     Callers round once to the precision they store.
     """
     keys = list(keys)
-    stacked = df.select(*keys, *[F.col(m).cast(PRICE).alias(m) for m in measures]).unpivot(
-        keys, list(measures), "_m", "_v"
-    ).where(F.col("_v").isNotNull())
     gk = keys + ["_m"]
-    counts = stacked.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.select(*keys, F.col("measure").alias("_m"), F.col("value").alias("_v"), F.col("n").alias("_c"))
     bucketed = counts.withColumn("_b", F.floor(F.col("_v") * 10000 / bucket_width).cast(LongType()))
     offsets = _bucket_offsets(bucketed, gk)
     lo_rank = F.floor((F.col("_n") + 1) / 2)

@@ -44,6 +44,14 @@ STAGED_PREFERENCE = ("Manufacturer", "Drug_Name", "NDC2") + tuple(
      "Current_AWP_Unit_Price", "product", "route_of_administration", "brand_generic",
      "product_category", "HCPCS_Deactivation", "updatedDate")
 
+# The same for snapshot rows, but in the order in which the feed delivers its columns.
+SNAPSHOT_PREFERENCE = (
+    "Manufacturer", "Drug_Name", "NDC2", "HCPCS_Code_Dosage", "J_Code_Desc", "BILLUNITSPKG", "Payment_Limit",
+    "ASP_Override", "Current_WAC_Package_Price", "Current_AWP_Package_Price", "Current_WAC_Effect_Date",
+    "Current_AWP_Effect_Date", "month_year", "month_name", "year_name", "Short_Description", "feed_ASP",
+    "APC_Payment_Limit", "Current_WAC_Unit_Price", "Current_AWP_Unit_Price",
+) + STAGED_PREFERENCE[-6:]
+
 
 def valid_rows(feed: DataFrame) -> DataFrame:
     """Rows with a code and a dotted month label of at least 8 bytes.

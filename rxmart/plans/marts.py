@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from rxmart.functions import columns as C
 from rxmart.operators.keyed import first_period_rows, one_row_per_key
 from rxmart.operators.ranking import exact_medians, exact_ranks
-from rxmart.operators.staging import STAGED_COLUMNS, STAGED_PREFERENCE
+from rxmart.operators.staging import SNAPSHOT_PREFERENCE, STAGED_COLUMNS, STAGED_PREFERENCE
 
 CODE = "HCPCS_Code"
 HISTORY_COLUMNS = ("HCPCS_Code", "Quarter", "Manufacturer", "hcpcs_drug", "ASP", "Median_WAC",
@@ -192,13 +192,13 @@ def snapshot_rows(typed: DataFrame, history: DataFrame, targets: DataFrame, now,
     """Snapshot rows for the target months: one per (code, month label).
 
     Attributes come from one whole staged row (greatest by manufacturer, drug
-    name, package, then the other columns). Medians span every row of the
+    name, package, then the other columns in feed order). Medians span every row of the
     key; ratios divide the current ASP by the unrounded median. The previous
     ASP is the history's latest earlier quarter with an ASP.
     """
     rows = typed.join(F.broadcast(targets), "period_date", "inner")
     keep = [c for c in STAGED_PREFERENCE if c in rows.columns] + ["_target_q"]
-    best = one_row_per_key(rows.select(*keep), list(SNAPSHOT_KEYS), STAGED_PREFERENCE)
+    best = one_row_per_key(rows.select(*keep), list(SNAPSHOT_KEYS), SNAPSHOT_PREFERENCE)
     med = exact_medians(rows, list(SNAPSHOT_KEYS), ["WAC_per_unit", "AWP_per_unit"])
     prev = previous_asp_for_targets(history, targets)
     j = best.join(med, list(SNAPSHOT_KEYS), "left").join(prev, [CODE, "_target_q"], "left")

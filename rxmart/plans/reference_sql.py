@@ -252,11 +252,10 @@ FROM history"""
 
 # Snapshot rows of the latest staged quarter's first month.
 _PREFERENCE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "Manufacturer", "Drug_Name", "NDC2", "HCPCS_Code", "J_Code_Desc", "HCPCS_Code_Dosage", "BILLUNITSPKG",
+    "Manufacturer", "Drug_Name", "NDC2", "HCPCS_Code_Dosage", "J_Code_Desc", "BILLUNITSPKG",
     "Payment_Limit", "ASP_Override", "Current_WAC_Package_Price", "Current_AWP_Package_Price",
     "Current_WAC_Effect_Date", "Current_AWP_Effect_Date", "month_year", "month_name", "year_name",
-    "WAC_per_unit", "AWP_per_unit", "ASP", "period_date", "Quarter", "quarter_idx", "Short_Description",
-    "APC_Payment_Limit", "feed_ASP", "Current_WAC_Unit_Price", "Current_AWP_Unit_Price", "product",
+    "Short_Description", "feed_ASP", "APC_Payment_Limit", "Current_WAC_Unit_Price", "Current_AWP_Unit_Price", "product",
     "route_of_administration", "brand_generic", "product_category", "HCPCS_Deactivation", "updatedDate"))
 
 _LATEST_QUARTER = "SELECT max(quarter_idx) AS tq FROM staged WHERE period_date IS NOT NULL"
@@ -920,7 +919,81 @@ SELECT u.HCPCS_Code, u.date, u.quarter, u.asp, u.wac, u.awp, c.Manufacturer, c.p
 FROM u LEFT JOIN c ON u.HCPCS_Code = c.HCPCS_Code
 ORDER BY u.HCPCS_Code NULLS FIRST, u.date NULLS FIRST, u.quarter NULLS FIRST LIMIT 5000"""
 
+PACKAGE_PRICE_SPANS = _WHOLE_TEXT_CTE + """
+, monthly AS (
+  SELECT HCPCS_Code, NDC2, period_date, arg_max(WAC_per_unit, (loaded_at, WAC_per_unit)) AS price
+  FROM typed WHERE period_date IS NOT NULL AND NDC2 IS NOT NULL AND WAC_per_unit IS NOT NULL GROUP BY ALL
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY HCPCS_Code, NDC2 ORDER BY period_date)
+          - row_number() OVER (PARTITION BY HCPCS_Code, NDC2, price ORDER BY period_date) AS island FROM monthly
+),
+spans AS (
+  SELECT HCPCS_Code, NDC2, min(period_date) AS first_month, max(period_date) AS last_month, count(*) AS months, price
+  FROM islands GROUP BY HCPCS_Code, NDC2, price, island
+),
+linked AS (SELECT *, lag(price) OVER (PARTITION BY HCPCS_Code, NDC2 ORDER BY first_month) AS prev FROM spans)
+SELECT HCPCS_Code, NDC2, first_month, last_month, months, price AS wac_per_unit, prev AS prev_wac_per_unit,
+       CASE WHEN prev <> 0 THEN CAST(price - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 END AS change_pct
+FROM linked"""
+
+RESTATEMENT_REPORT = _WHOLE_TEXT_CTE + """
+, rows_ AS (
+  SELECT *, coalesce(TRY_CAST(nullif(regexp_extract(source_file, '_rev([0-9]+)[.]csv$', 1), '') AS BIGINT), 0) AS rev
+  FROM typed WHERE period_date IS NOT NULL AND NDC2 IS NOT NULL
+),
+ends AS (SELECT HCPCS_Code, NDC2, period_date, min(rev) AS lo, max(rev) AS hi FROM rows_ GROUP BY ALL),
+prices AS (
+  SELECT e.period_date, lo < hi AS restated,
+         avg(CAST(WAC_per_unit AS DOUBLE)) FILTER (WHERE rev = lo) AS w0, avg(CAST(WAC_per_unit AS DOUBLE)) FILTER (WHERE rev = hi) AS w1,
+         avg(CAST(AWP_per_unit AS DOUBLE)) FILTER (WHERE rev = lo) AS a0, avg(CAST(AWP_per_unit AS DOUBLE)) FILTER (WHERE rev = hi) AS a1
+  FROM rows_ r JOIN ends e USING (HCPCS_Code, NDC2, period_date) GROUP BY HCPCS_Code, NDC2, e.period_date, lo, hi
+),
+moves AS (
+  SELECT period_date, restated, CASE WHEN restated AND w0 <> 0 THEN (w1 - w0) / w0 * 100 END AS w,
+         CASE WHEN restated AND a0 <> 0 THEN (a1 - a0) / a0 * 100 END AS a FROM prices
+)
+SELECT period_date, count(*) AS packages, count(*) FILTER (WHERE restated) AS restated, round(avg(w), 4) AS wac_mean_move,
+       round(avg(abs(w)), 4) AS wac_mean_abs_move, round(avg(a), 4) AS awp_mean_move, round(avg(abs(a)), 4) AS awp_mean_abs_move
+FROM moves GROUP BY period_date"""
+
+PAYMENT_MARGIN = STAGED_CTE + f"""
+, g AS (
+  SELECT HCPCS_Code, Quarter, list_sort(list(Payment_Limit) FILTER (WHERE Payment_Limit <> 0)) AS p,
+         list_sort(list(WAC_per_unit) FILTER (WHERE WAC_per_unit IS NOT NULL)) AS w
+  FROM staged WHERE period_date IS NOT NULL GROUP BY ALL
+),
+m AS (SELECT HCPCS_Code, Quarter, {_dec4(_median_select('p', 2))} AS payment_limit, {_dec4(_median_select('w', 2))} AS median_wac FROM g),
+packages AS (
+  SELECT HCPCS_Code, Quarter, NDC2, min(WAC_per_unit) AS lowest FROM staged
+  WHERE period_date IS NOT NULL AND NDC2 IS NOT NULL AND WAC_per_unit IS NOT NULL GROUP BY ALL
+)
+SELECT m.HCPCS_Code, m.Quarter, payment_limit, median_wac, payment_limit - median_wac AS margin, count(NDC2) AS packages,
+       count(*) FILTER (WHERE lowest > payment_limit) AS packages_below_cost
+FROM m LEFT JOIN packages p ON p.HCPCS_Code = m.HCPCS_Code AND p.Quarter = m.Quarter GROUP BY ALL"""
+
+MANUFACTURER_SPELLINGS = f"""
+WITH names AS (
+  SELECT LABELER_NAME, regexp_replace(lower(LABELER_NAME), '[\\s\\x0B\\x85\\pZ\\pP]', '', 'g') AS company_key, count(*) AS n,
+         count(DISTINCT HCPCS_Code) AS codes
+  FROM drug_price_feed WHERE {_VALID} AND LABELER_NAME IS NOT NULL GROUP BY LABELER_NAME
+)
+SELECT LABELER_NAME, first_value(LABELER_NAME) OVER (PARTITION BY company_key ORDER BY n DESC, LABELER_NAME) AS company,
+       count(*) OVER (PARTITION BY company_key) AS spellings, n AS rows, codes
+FROM names WHERE company_key <> '' QUALIFY spellings > 1"""
+
+
+def quarterly_history_before(moment: str) -> str:
+    """The quarterly history of the feed rows that were loaded before a moment."""
+    return _staged_cte(f"loaded_at < TIMESTAMP '{moment}'") + _HISTORY_BODY + """
+SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AWP FROM history"""
+
+
 BY_QUERY = {
+    "package_price_spans": PACKAGE_PRICE_SPANS,
+    "restatement_report": RESTATEMENT_REPORT,
+    "payment_margin": PAYMENT_MARGIN,
+    "manufacturer_spellings": MANUFACTURER_SPELLINGS,
     "slice_prices": SLICE_PRICES,
     "sample_rows": SAMPLE_ROWS,
     "code_drilldown": CODE_DRILLDOWN,

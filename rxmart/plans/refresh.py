@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rxmart.operators.keyed import upsert
+from rxmart.operators.keyed import change_counts, upsert
 from rxmart.operators.staging import stage_feed, typed_feed
 from rxmart.plans import marts
-from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, SNAPSHOT_COLUMNS, SNAPSHOT_KEYS
+from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, HISTORY_VALUES, SNAPSHOT_COLUMNS, SNAPSHOT_KEYS
 from rxmart.sources.feed import LOG_SCHEMA
 from rxmart.sources.warehouse import Warehouse
 
@@ -132,20 +132,57 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
             spath = _merge_snapshot(wh, new_rows)
         snapshot_rows = wh.read_version(spath, SNAPSHOT_COLUMNS).count()
         wh.commit({"history": hpath, "snapshot": spath, "history_rebuilt": rebuilt_path})
-        finished = clock()
-        quarters = sorted(per_quarter, key=lambda r: (r["Quarter"][2:], r["Quarter"][1]))
-        events = [
-            log.event("COMPLETED_QUARTER", f"{r['Quarter']}: {r['n']} history rows", started, finished)
-            for r in quarters
-        ]
-        events.append(log.event("COMPLETED", f"{len(quarters)} quarters, {history_rows} history rows, "
-                                             f"{snapshot_rows} snapshot rows", started, finished))
-        log.write(events)
-        return spark.createDataFrame(
-            [("SUCCESS", len(quarters), history_rows, snapshot_rows, int(time.monotonic() - t0))], REFRESH_RESULT)
     except Exception as exc:
         log.write([log.event("FAILED", f"Refresh failed: {exc}", started, clock())])
         raise
+    # The new tables are current from here on, so an error below is no failed refresh.
+    finished = clock()
+    quarters = sorted(per_quarter, key=lambda r: (r["Quarter"][2:], r["Quarter"][1]))
+    events = [
+        log.event("COMPLETED_QUARTER", f"{r['Quarter']}: {r['n']} history rows", started, finished)
+        for r in quarters
+    ]
+    events.append(log.event("COMPLETED", f"{len(quarters)} quarters, {history_rows} history rows, "
+                                         f"{snapshot_rows} snapshot rows", started, finished))
+    log.write(events)
+    return spark.createDataFrame(
+        [("SUCCESS", len(quarters), history_rows, snapshot_rows, int(time.monotonic() - t0))], REFRESH_RESULT)
+
+
+def repeated_refreshes(spark: SparkSession, feeds: list[DataFrame], wh: Warehouse, now: _dt.datetime,
+                       clock: Callable[[], _dt.datetime] = utc_now) -> DataFrame:
+    """Full refreshes one after the other on one store, each starting from the tables the last one left.
+
+    One row per refresh: how many of its history keys were new to the store,
+    held other values or the same ones, and the rows of both tables after it. A
+    feed without dated rows changes nothing and counts no keys.
+    """
+    rows = []
+    for run, feed in enumerate(feeds, start=1):
+        before = wh.read("history")
+        changed = refresh_all(spark, feed, wh, now, clock).first()["history_rows"] > 0
+        counts = tuple(change_counts(before, wh.read("history_rebuilt"), HISTORY_KEYS, HISTORY_VALUES).first()) if changed else (0, 0, 0)
+        tables = [wh.read(name) for name in ("history", "snapshot")]
+        rows.append((run, *counts, *(0 if table is None else table.count() for table in tables)))
+    return spark.createDataFrame(rows, "run int, inserted long, updated long, unchanged long, history_rows long, snapshot_rows long")
+
+
+def set_text_widths(wh: Warehouse, name: str, widths: dict[str, int]) -> DataFrame:
+    """Rewrite a stored table with declared widths for its text columns, every row and text whole.
+
+    Widths count characters. A column with a longer text keeps its type. They
+    are declared as Spark's own tables do it, so catalogs and database writers
+    see ``varchar`` columns. Returns a row per column: its width, its longest
+    text, the number of texts that don't fit and whether the width was applied.
+    """
+    table = wh.read(name)
+    found = table.agg(*[x for c, width in widths.items() for x in (
+        F.max(F.length(c)).cast("long"), F.count_if(F.length(c) > width))]).first()
+    rows = [(c, width, found[2 * i], found[2 * i + 1], found[2 * i + 1] == 0) for i, (c, width) in enumerate(widths.items())]
+    fitting = {c: width for c, width, _, _, applied in rows if applied}
+    wh.replace(name, table.select(*[
+        F.col(c).alias(c, metadata={"__CHAR_VARCHAR_TYPE_STRING": f"varchar({fitting[c]})"}) if c in fitting else F.col(c) for c in table.columns]))
+    return wh.spark.createDataFrame(rows, "column_name string, width int, longest long, too_long long, applied boolean")
 
 
 QUARTER_RESULT = StructType([
@@ -187,12 +224,12 @@ def refresh_quarter(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _d
         snapshot_rows = built.count()
         history_rows = rebuilt.count()
         wh.commit({"history": hpath, "snapshot": spath})
-        log.write([log.event("COMPLETED_QUARTER", f"{label}: {snapshot_rows} pricing rows, {history_rows} history rows",
-                             started, clock())])
-        return spark.createDataFrame([(label, snapshot_rows, history_rows)], QUARTER_RESULT)
     except Exception as exc:
         log.write([log.event("FAILED", f"Quarter refresh failed: {exc}", started, clock())])
         raise
+    log.write([log.event("COMPLETED_QUARTER", f"{label}: {snapshot_rows} pricing rows, {history_rows} history rows",
+                         started, clock())])
+    return spark.createDataFrame([(label, snapshot_rows, history_rows)], QUARTER_RESULT)
 
 
 def rebuild_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.datetime,
@@ -235,14 +272,14 @@ def refresh_reporting_tables(spark: SparkSession, feed: DataFrame, wh: Warehouse
         paths = {name: wh.stage_version(name, df, **layout.get(name, SERIES_LAYOUT)) for name, df in tables.items()}
         counts = {name: wh.read_version(path, tables[name].columns).count() for name, path in paths.items()}
         wh.commit(paths)
-        log.write([log.event(
-            "SUCCESS", "Reporting tables rebuilt", started, clock(),
-            rows_consolidated=counts["consolidated"], rows_asp=counts["asp"], rows_wac=counts["wac"],
-            rows_awp=counts["awp"])])
-        return spark.createDataFrame(list(counts.items()), REPORTING_RESULT)
     except Exception as exc:
         log.write([log.event("FAILED", f"Reporting refresh failed: {exc}", started, clock())])
         raise
+    log.write([log.event(
+        "SUCCESS", "Reporting tables rebuilt", started, clock(),
+        rows_consolidated=counts["consolidated"], rows_asp=counts["asp"], rows_wac=counts["wac"],
+        rows_awp=counts["awp"])])
+    return spark.createDataFrame(list(counts.items()), REPORTING_RESULT)
 
 
 def changed_codes(typed: DataFrame, since: _dt.date) -> DataFrame:

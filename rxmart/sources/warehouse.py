@@ -12,7 +12,7 @@ Layout under ``root``::
 
     <table>/v000001/...      table versions (complete when _SUCCESS exists)
     _commits/c000001/        one JSON row per table: name and version path
-    log/                     appended run-log events
+    log_events/v000001/      run-log events appended since that version of the log table
 
 Everything goes through Spark's writers and the Hadoop file system API, so
 ``root`` may be any shared file system the cluster can write.
@@ -24,7 +24,6 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _COMMIT_SCHEMA = StructType([
@@ -137,22 +136,21 @@ class Warehouse:
 
     # ------------------------------------------------------------ append-only log
 
+    def _event_folder(self) -> str:
+        """Events since the current version of the log table, which holds all before it."""
+        path = self.current_paths().get("log", "v000000")
+        return f"{self.root}/log_events/{path.rpartition('/')[2]}"
+
     def append_log(self, events: DataFrame) -> None:
-        events.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        events.coalesce(1).write.mode("append").parquet(self._event_folder())
         self._log_schema = events.schema
 
     def read_log(self) -> DataFrame | None:
-        base = self.initial.get("log")
-        folder = f"{self.root}/log"
+        """The log table with the events appended since, in the table's columns."""
+        base, folder = self.read("log"), self._event_folder()
         if not self._fs.exists(self._Path(folder)):
             return base
         schema = base.schema if base is not None else getattr(self, "_log_schema", None)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         appended = reader.parquet(folder)
-        if base is None:
-            return appended
-        return base.unionByName(appended.select(*base.columns))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
+        return appended if base is None else base.unionByName(appended)
