@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from rxmart.functions import columns as C
 from rxmart.operators.keyed import first_period_rows, one_row_per_key
-from rxmart.operators.ranking import exact_medians, exact_ranks
+from rxmart.operators.ranking import exact_medians, exact_ranks, medians_of_counts
 from rxmart.operators.staging import SNAPSHOT_PREFERENCE, STAGED_COLUMNS, STAGED_PREFERENCE
 
 CODE = "HCPCS_Code"
@@ -98,6 +98,24 @@ def quarterly_history(staged: DataFrame, now) -> DataFrame:
     )
 
 
+def label_sums(typed: DataFrame) -> DataFrame:
+    """ASP sums of each manufacturer and label by code and month; sums of several sets of rows add up."""
+    return typed.groupBy(CODE, "Quarter", "quarter_idx", "period_date", "Manufacturer", C.drug_label_live(CODE, "Drug_Name").alias("hcpcs_drug")).agg(
+        F.sum("ASP").alias("asp_sum"), F.count("ASP").alias("asp_n"))
+
+
+def history_of_sums(labels: DataFrame, prices: DataFrame, now) -> DataFrame:
+    """``quarterly_history`` of the rows behind some :func:`label_sums` and value counts by code and month."""
+    key = [CODE, "Quarter"]
+    sums = first_period_rows(labels).groupBy(*key, "Manufacturer", "hcpcs_drug").agg(F.sum("asp_sum").alias("asp_sum"), F.sum("asp_n").alias("asp_n"))
+    best = sums.groupBy(*key).agg(F.max(F.struct("Manufacturer", "hcpcs_drug", "asp_sum", "asp_n")).alias("best"))
+    firsts = labels.groupBy(*key).agg(F.min("period_date").alias("period_date"))
+    counts = prices.join(firsts, [*key, "period_date"], "left_semi").groupBy(*key, "measure", "value").agg(F.sum("n").alias("n"))
+    return best.join(medians_of_counts(counts, key, ["WAC_per_unit", "AWP_per_unit"]), key, "left").select(
+        *key, "best.Manufacturer", "best.hcpcs_drug", C.na_text(C.exact_mean(F.col("best.asp_sum"), F.col("best.asp_n"))).alias("ASP"),
+        C.na_text("WAC_per_unit_median").alias("Median_WAC"), C.na_text("AWP_per_unit_median").alias("Median_AWP"), now_lit(now).alias("Updated_date"))
+
+
 def history_numbers(history: DataFrame) -> DataFrame:
     """Stored history with its text measures read back as 2-dp numbers."""
     return history.select(
@@ -197,9 +215,18 @@ def snapshot_rows(typed: DataFrame, history: DataFrame, targets: DataFrame, now,
     ASP is the history's latest earlier quarter with an ASP.
     """
     rows = typed.join(F.broadcast(targets), "period_date", "inner")
-    keep = [c for c in STAGED_PREFERENCE if c in rows.columns] + ["_target_q"]
-    best = one_row_per_key(rows.select(*keep), list(SNAPSHOT_KEYS), SNAPSHOT_PREFERENCE)
     med = exact_medians(rows, list(SNAPSHOT_KEYS), ["WAC_per_unit", "AWP_per_unit"])
+    return snapshot_of_best(best_rows(rows), med, history, targets, now, extra)
+
+
+def best_rows(typed: DataFrame) -> DataFrame:
+    """The whole row that stands for each code and month label; the best of several sets' best rows is that of all."""
+    return one_row_per_key(typed.select(*[c for c in STAGED_PREFERENCE if c in typed.columns]), list(SNAPSHOT_KEYS), SNAPSHOT_PREFERENCE)
+
+
+def snapshot_of_best(best: DataFrame, med: DataFrame, history: DataFrame, targets: DataFrame, now, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Snapshot rows from the best row and the medians of each code and month label."""
+    best = best.join(F.broadcast(targets), "period_date")
     prev = previous_asp_for_targets(history, targets)
     j = best.join(med, list(SNAPSHOT_KEYS), "left").join(prev, [CODE, "_target_q"], "left")
     wac = F.col("WAC_per_unit_median")

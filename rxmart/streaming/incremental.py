@@ -2,19 +2,22 @@
 
 Feed files land in a folder; a streaming query picks up only files it has
 not processed (the checkpoint records them) and hands each micro-batch to
-``foreachBatch``. A batch:
+``foreachBatch``. Rows are read once, in their own batch. What later batches
+need of them is kept as sums that add up:
 
-1. types its rows and stores them under its batch id, replacing any earlier
-   attempt of the same batch, so a replayed batch is harmless;
-2. finds the quarters its rows touch and rebuilds the history of exactly
-   those quarters from every stored row of them (a median cannot be merged
-   from partial medians, so whole quarters are recomputed);
-3. upserts that history and rebuilds the latest-quarter snapshot, because a
-   late row in an old quarter can change a previous ASP;
-4. commits history and snapshot together.
+- how often each unit price occurs per code and month, which gives exact medians;
+- ASP sums per manufacturer and label;
+- the one row that stands for each code and month label in the snapshot.
+
+A batch stores its own sums under its batch id, replacing any earlier attempt
+of the same batch, so a replayed batch is harmless. It then rebuilds the
+history of the quarters it touches and the latest-quarter snapshot from the
+sums of all batches, because a late row in an old quarter can change a previous
+ASP, and commits both tables together.
 
 No row is ever dropped for lateness: there is no watermark, and a
-restatement loaded months later simply touches its old quarter again.
+restatement loaded months later simply touches its old quarter again. Sums
+don't depend on the order of files, so neither do the tables.
 """
 
 from __future__ import annotations
@@ -26,13 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.operators.keyed import upsert
-from rxmart.operators.staging import STAGED_COLUMNS, typed_feed
+from rxmart.operators.ranking import medians_of_counts, value_counts
+from rxmart.operators.staging import typed_feed
 from rxmart.plans import marts
 from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, SNAPSHOT_COLUMNS, SNAPSHOT_KEYS
 from rxmart.plans.refresh import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, utc_now
 from rxmart.sources.feed import FEED_SCHEMA
 from rxmart.sources.warehouse import Warehouse
 
+MONTH = (CODE, "Quarter", "quarter_idx", "period_date", "month_year")
+UNIT_PRICES = ("WAC_per_unit", "AWP_per_unit")
+
 
 class BatchRefresher:
     """The per-batch work of the incremental refresh."""
@@ -40,35 +47,35 @@ class BatchRefresher:
     def __init__(self, wh: Warehouse, clock: Callable[[], _dt.datetime] = utc_now):
         self.wh = wh
         self.clock = clock
-        self.staged_root = f"{wh.root}/staged_batches"
 
-    def _stored_rows(self) -> DataFrame:
-        spark = self.wh.spark
-        return spark.read.schema(self._schema).parquet(self.staged_root).drop("batch_id")
+    def _add(self, name: str, sums: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's sums and return those of all batches."""
+        path = f"{self.wh.root}/sums/{name}"
+        stored = sums.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (stored.sortWithinPartitions("quarter_idx", CODE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+        return self.wh.spark.read.schema(stored.schema).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         now = self.clock()
-        typed = typed_feed(batch)
-        self._schema = typed.schema.add("batch_id", "long")
-        # Replace this batch's stored rows (dynamic overwrite of one partition).
-        (typed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .sortWithinPartitions("quarter_idx", CODE)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.staged_root))
-        touched = [r[0] for r in typed.where(F.col("quarter_idx").isNotNull())
-                   .select("quarter_idx").distinct().collect()]
+        dated = typed_feed(batch).where("period_date is not null")
+        prices = self._add("prices", value_counts(dated, MONTH, UNIT_PRICES), batch_id)
+        labels = self._add("labels", marts.label_sums(dated), batch_id)
+        rows = self._add("rows", marts.best_rows(dated), batch_id)
+        quarters = labels.groupBy("quarter_idx").agg(F.max(F.col("batch_id") == batch_id).alias("touched")).collect()  # a row per quarter
+        touched = [r["quarter_idx"] for r in quarters if r["touched"]]
         if not touched:
             return
-        stored = self._stored_rows()
-        rows = stored.where(F.col("quarter_idx").isin(touched)).select(*STAGED_COLUMNS)
-        rebuilt = marts.quarterly_history(rows, now)
+        of_touched = F.col("quarter_idx").isin(touched)
+        rebuilt = marts.history_of_sums(labels.where(of_touched), prices.where(of_touched), now)
         merged = upsert(self.wh.read("history"), rebuilt, HISTORY_KEYS).select(*HISTORY_COLUMNS)
         hpath = self.wh.stage_version("history", merged, **HISTORY_LAYOUT)
-        history = self.wh.read_version(hpath, HISTORY_COLUMNS)
-        latest = stored.where(F.col("period_date").isNotNull()).agg(F.max("quarter_idx")).first()[0]
-        latest_rows = stored.where(F.col("quarter_idx") == latest)
-        new_rows = marts.pricing_snapshot(latest_rows, history, now)
+        latest = max(r["quarter_idx"] for r in quarters)
+        targets = marts.month_targets(labels, _dt.date(latest // 4, latest % 4 * 3 + 1, 1))
+        of_latest = F.col("quarter_idx") == latest
+        counts = prices.where(of_latest).groupBy(*SNAPSHOT_KEYS, "measure", "value").agg(F.sum("n").alias("n"))
+        new_rows = marts.snapshot_of_best(marts.best_rows(rows.where(of_latest)), medians_of_counts(counts, SNAPSHOT_KEYS, UNIT_PRICES),
+                                          self.wh.read_version(hpath, HISTORY_COLUMNS), targets, now).select(*SNAPSHOT_COLUMNS)
         snap = self.wh.read("snapshot")
         if snap is not None:
             snap = snap.select(*SNAPSHOT_COLUMNS)
