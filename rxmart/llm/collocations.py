@@ -7,9 +7,8 @@ counted inside each distinct chunk once, times its frequency. A phrase belongs
 to the chunk whose own part it starts in; the words that a chunk shares with
 the next one only complete phrases that start before them.
 
-Counting goes by length. A phrase can be frequent only if all its words and
-all its pairs of neighbours are, so each pass leaves out what a filter of the
-pass before rules out. The filters have a fixed size: they may let rare
+Counting goes by length. A phrase can be frequent only if all its parts are, so
+each pass leaves out what the filters of the passes before rule out. The filters have a fixed size: they may let rare
 phrases through, which the last count, by text, then drops, but never hold
 back a frequent one.
 """
@@ -32,7 +31,9 @@ from rxmart.sources.workspace import materialize
 CHUNK_WORDS = 32
 """Mean number of words between the borders of chunks."""
 FILTER_BITS = 25
-"""Binary logarithm of the number of bits in a filter of frequent words or pairs."""
+"""Binary logarithm of the number of bits in a filter of frequent phrases of one length."""
+FILTERED_WORDS = 3
+"""Longest phrases that have a filter of their own."""
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, one byte for all ends of pieces and one for all spaces
@@ -106,14 +107,12 @@ def chunk_dictionary(docs: DataFrame, longest: int, text_col: str = "text", lang
     return materialize(parsed.groupBy("lang", "chunk", "own").agg(F.count("*").alias("copies")), "chunks")
 
 
-def _allowed(hashes: np.ndarray, filters: Broadcast | None, length: int) -> np.ndarray:
-    if filters is None or length not in filters.value:
-        return np.ones(len(hashes), bool)
+def _allowed(hashes: np.ndarray, filters: Broadcast, length: int) -> np.ndarray:
     at = hashes >> np.uint64(64 - FILTER_BITS)
     return (filters.value[length][at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _counted(batches: Iterator[pa.RecordBatch], lengths: list[int], filters: Broadcast | None, texts: bool) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], lengths: list[int], filters: Broadcast, texts: bool) -> Iterator[pa.RecordBatch]:
     """Phrases of the given lengths whose words and pairs pass the filters, counted for each block of chunks."""
     for batch in batches:
         names = batch.column(0).dictionary_encode()
@@ -125,17 +124,18 @@ def _counted(batches: Iterator[pa.RecordBatch], lengths: list[int], filters: Bro
             salt = salts[lang[here]]
             index = np.arange(len(words.row))
             usable = index < (words.first[:-1] + own[here])[words.row]  # phrases start in a chunk's own words
-            single = _allowed(words.phrases(1, salt), filters, 1)
-            double = _allowed(words.phrases(2, salt), filters, 2)
+            frequent = {n: _allowed(words.phrases(n, salt), filters, n) for n in filters.value}
             for length in lengths:
                 size = max(0, len(index) - length + 1)
                 fits = usable[:size] & (words.piece_end[:size] >= index[:size] + length)
-                for k in range(length):
-                    fits &= single[k : k + size]
-                for k in range(length - 1):
-                    fits &= double[k : k + size]
+                for part, allowed in frequent.items():
+                    for k in range(length - part + 1):
+                        fits &= allowed[k : k + size]
                 at = np.flatnonzero(fits)
-                hashes, first, group = np.unique(words.phrases(length, salt)[at], return_index=True, return_inverse=True)
+                hashes = words.phrases(length, salt)[at]
+                if not texts:
+                    hashes >>= np.uint64(32)
+                hashes, first, group = np.unique(hashes, return_index=True, return_inverse=True)
                 totals = np.zeros(len(hashes), np.int64)
                 np.add.at(totals, group, copies[here][words.row[at]])
                 if texts:
@@ -145,20 +145,20 @@ def _counted(batches: Iterator[pa.RecordBatch], lengths: list[int], filters: Bro
                          _bytes_of(words.data, words.starts[start], words.ends[start + length - 1] + 1), pa.array(totals)],
                         ["lang", "words", "phrase", "n"])
                 else:
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(totals)], ["hash", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(totals)], ["hash", "n"])
 
 
 def frequent_phrases(chunks: DataFrame, longest: int, min_count: int) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times: ``lang``, ``words``, ``phrase``, ``n``."""
     context = chunks.sparkSession.sparkContext
     filters: dict[int, np.ndarray] = {}
-    for length in (1, 2):
+    for length in range(1, min(longest, FILTERED_WORDS) + 1):
         known = context.broadcast(dict(filters))
         counts = chunks.mapInArrow(lambda batches, n=length, f=known: _counted(batches, [n], f, texts=False), "hash long, n long")
-        bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
         frequent = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        bit = F.shiftright("hash", 32 - FILTER_BITS)
         # At most a row for each 64 bits of the filter.
-        rows = frequent.groupBy(F.shiftrightunsigned(bit, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
+        rows = frequent.select((bit % 64).cast("int").alias("bit"), F.shiftright(bit, 6).alias("at")).groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
         filters[length] = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         filters[length][rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         known.unpersist()
