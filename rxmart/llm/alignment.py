@@ -17,9 +17,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,7 @@ from rxmart.llm.graph import saved
 from rxmart.llm.rows import beside
 from rxmart.sources.workspace import materialize
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 """Words a process keeps: half of them the latest ones, half those of the time before."""
 LONGEST_REMEMBERED = 100
 ROWS_AT_ONCE = 128
@@ -73,6 +74,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.size)]
         self.single = [self.b.is_byte(i) for i in range(self.size)]
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if one else piece.replace("▁", " ").encode() for piece, one in zip(pieces, self.single)]
+        self.shared: dict[bytes, bytes] = {}
         self.known: dict[str, Aligned | None] = {}
         self.earlier: dict[str, Aligned | None] = {}
 
@@ -82,37 +84,51 @@ class Aligner:
             return _lone_space.split(text)
         return [" " + word for word in text[1:].split(" ")]
 
+    def _ends(self, word: str, spans: list[tuple[int, int]], ids_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+        """Bytes where tokens of a word end, counted from decoded bytes where a token ends inside a character."""
+        byte_at = [0, *accumulate(len(c.encode()) for c in word)]
+        out_a, out_b, at = [], [], 0
+        for i, (span, after) in zip(ids_a, pairwise([*spans, (len(word), 0)])):
+            at = byte_at[span[1]] if after[0] >= span[1] else at + len(self.bytes_a[i])
+            out_a.append(at)
+        at = 0
+        for i, end in zip(ids_b, ends_b):
+            at = at + 1 if self.single[i] else end
+            out_b.append(at)
+        return out_a, out_b
+
     def _align(self, word: str, found, pieces) -> Aligned | None:
         """Groups of a word with its leading space; None if either tokenizer's bytes differ from it."""
-        data, ids_a, spans = word.encode(), found.ids, found.offsets
-        ids_b = [piece.id for piece in pieces]
+        data, ids_a = word.encode(), found.ids
+        read = [(piece.id, piece.end + 1) for piece in pieces]  # spans leave out the leading space
+        ids_b = [i for i, _ in read]
         if b"".join([self.bytes_a[i] for i in ids_a]) != data or b"".join([self.bytes_b[i] for i in ids_b]) != data:
             return None
-        byte_at = range(len(word) + 1) if len(data) == len(word) else np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
-        ends_a, ends_b, at = [], [], 0
-        for i, (span, after) in zip(ids_a, pairwise([*spans, (len(word), 0)])):
-            at = byte_at[span[1]] if after[0] >= span[1] else at + len(self.bytes_a[i])
-            ends_a.append(at)
-        at = 0
-        for i, piece in zip(ids_b, pieces):
-            at = at + 1 if self.single[i] else piece.end + 1  # spans leave out the leading space
-            ends_b.append(at)
-        groups, links, i, j, from_a, from_b = [], Counter(), 0, 0, 0, 0
-        while i < len(ends_a):
-            a, b = ends_a[i], ends_b[j]
-            i, j = i + (a <= b), j + (b <= a)
-            if a == b:
-                group_a, group_b = ids_a[from_a:i], ids_b[from_b:j]
-                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                if len(group_a) == len(group_b) == 1:
-                    links[group_a[0] * self.size + group_b[0]] += 1
+        ends_a, ends_b = [end for _, end in found.offsets], [end for _, end in read]
+        if len(data) > len(word):
+            ends_a, ends_b = self._ends(word, found.offsets, ids_a, ids_b, ends_b)
+        groups, links, i, j, size = [], {}, 0, 0, self.size
+        while i < len(ids_a):
+            from_a, from_b, a, b = i, j, ends_a[i], ends_b[j]
+            i, j = i + 1, j + 1
+            while a != b:
+                if a < b:
+                    a, i = ends_a[i], i + 1
                 else:
-                    for x, n in Counter(group_a).items():
-                        for y, m in Counter(group_b).items():
-                            links[x * self.size + y] += n * m
-                from_a, from_b = i, j
-        return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups).encode(),
-                       np.array(list(links), np.int64).tobytes(), np.array(list(links.values()), np.int64).tobytes())
+                    b, j = ends_b[j], j + 1
+            group_a, group_b = ids_a[from_a:i], ids_b[from_b:j]
+            groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+            if len(group_a) * len(group_b) <= 64:
+                for x in group_a:
+                    for y in group_b:
+                        pair = x * size + y
+                        links[pair] = links.get(pair, 0) + 1
+            else:
+                for x, n in Counter(group_a).items():
+                    for y, m in Counter(group_b).items():
+                        links[x * size + y] = links.get(x * size + y, 0) + n * m
+        times = array("q", links.values()).tobytes()
+        return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups).encode(), array("q", links).tobytes(), self.shared.setdefault(times, times) if len(links) < 9 else times)
 
     def align(self, texts: list[str]) -> Iterator[list[Aligned]]:
         """The aligned words of each text; none for an empty text and one that a tokenizer doesn't keep byte by byte."""
