@@ -394,6 +394,11 @@ def upsert_counts(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
                                HISTORY_VALUES)
 
 
+def feed_code_coverage(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
+    before = _warehouse(spark, folder, "coverage", store).read("history")
+    return audits.feed_code_coverage(_t(spark, folder).feed(), before, upsert_history(spark, folder, now, store))
+
+
 def replace_history_table(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
     wh = _warehouse(spark, folder, "replace-history", store)
     return wh.replace("history", _feed_history(spark, folder, now), **refresh.HISTORY_LAYOUT)
@@ -468,6 +473,10 @@ def consolidated_drugs(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     return marts.consolidated_drugs(_typed(spark, folder), now)
 
 
+def consolidated_drugs_by_period(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
+    return marts.consolidated_drugs_by_period(_typed(spark, folder), now)
+
+
 def asp_series(spark: SparkSession, folder: str) -> DataFrame:
     return marts.ordered_series(marts.asp_series(_typed(spark, folder)))
 
@@ -550,6 +559,11 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
         CODE, "month_year", "Manufacturer", "ASP_current_quarter", "Updated_date")
 
 
+def latest_period_previews(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.latest_period_previews(t.history(), t.snapshot())
+
+
 def relate_by_code(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
     typed = _typed_once(spark, folder, whole_texts=True)

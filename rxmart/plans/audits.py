@@ -315,3 +315,19 @@ def missing_ratio_rows(unified: DataFrame) -> DataFrame:
 def unclassified_codes(snapshot: DataFrame, classes: DataFrame) -> DataFrame:
     firsts = snapshot.groupBy(CODE).agg(F.min_by(F.struct("Manufacturer", "Drug_Name"), F.col("month_year")).alias("_r"))
     return firsts.join(classes.select(CODE), CODE, "left_anti").select(CODE, "_r.Manufacturer", "_r.Drug_Name")
+
+
+def feed_code_coverage(feed: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Per quarter, the feed's codes that have no history row before and after a refresh.
+
+    Every feed row with a code and a readable month counts, valid or not, so
+    codes whose rows were all rejected show up as lost.
+    """
+    key = [CODE, "Quarter"]
+    codes = feed.select(CODE, C.quarter_label(C.parse_period("month_year")).alias("Quarter")).dropna().distinct()
+    for name, history in (("before", before), ("after", after)):
+        held = codes.limit(0) if history is None else history.select(*key).distinct()
+        codes = codes.join(held.withColumn(name, F.lit(True)), key, "left")
+    return codes.groupBy("Quarter").agg(
+        F.count("*").alias("feed_codes"), F.count_if(F.col("before").isNull()).alias("missing_before"), F.count_if(F.col("after").isNull()).alias("missing_after"),
+        F.array_sort(F.collect_list(F.when(F.col("after").isNull(), F.col(CODE)))).alias("lost_codes"))

@@ -337,11 +337,26 @@ def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
     Each task keeps its two best rows of a code before the only shuffle, so
     a code with very many rows is never gathered in one task.
     """
-    ranked = typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r"))
+    return _consolidated(typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r")), now).drop("previous_period_date")
+
+
+def consolidated_drugs_by_period(typed: DataFrame, now) -> DataFrame:
+    """As :func:`consolidated_drugs`, but with the ASP of the code's latest earlier month, not of the next row.
+
+    Each month is first reduced to the row that comes first in it. A month
+    whose ASP is missing still is the previous one; rows without a month never are.
+    """
+    rows = typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r"))
+    monthly = rows.groupBy(CODE, F.col("_r._period").alias("_month")).agg(F.max("_r").alias("_r")).select(CODE, "_r")
+    return _consolidated(monthly, now, previous="_r._has_period")
+
+
+def _consolidated(ranked: DataFrame, now, previous: str = "true") -> DataFrame:
+    """One row per code from its two newest rows; the second counts where ``previous`` holds for it."""
     place = F.row_number().over(Window.partitionBy(CODE).orderBy(F.desc("_r")))
     first = ranked.withColumn("_place", place).where("_place <= 2").groupBy(CODE).agg(
         F.max(F.when(F.col("_place") == 1, F.col("_r"))).alias("_top"),
-        F.max(F.when(F.col("_place") == 2, F.col("_r"))).alias("_second"),
+        F.max(F.when((F.col("_place") == 2) & F.expr(previous), F.col("_r"))).alias("_second"),
     ).select(CODE, "_top.*", "_second")
 
     def listed(override: Column, asp: Column) -> Column:
@@ -361,6 +376,7 @@ def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
         C.drug_label_legacy(CODE, "_o_Drug_Name").alias("Concat"),
         F.col("_o_LABELER_NAME").alias("Manufacturer"),
         o("Short_Description"), o("J_Code_Desc"),
+        F.col("_second._period").alias("previous_period_date"),
         prev.alias("ASP_per_Unit_Previous_Quarter"),
         cur.alias("ASP_per_Unit_Current_Quarter"),
         F.col("_o_Payment_Limit").alias("Medicare_Payment_Limit"),

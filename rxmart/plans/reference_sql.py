@@ -983,6 +983,47 @@ SELECT LABELER_NAME, first_value(LABELER_NAME) OVER (PARTITION BY company_key OR
 FROM names WHERE company_key <> '' QUALIFY spellings > 1"""
 
 
+LATEST_PERIOD_PREVIEWS = f"""
+WITH h AS (
+  SELECT *, row_number() OVER (ORDER BY {_qlabel_idx('Quarter')} DESC NULLS LAST, HCPCS_Code, Quarter) AS position FROM price_history
+),
+s AS (
+  SELECT *, {_period('month_year')} AS d, row_number() OVER (ORDER BY {_period('month_year')} DESC NULLS LAST, HCPCS_Code, month_year) AS position
+  FROM price_snapshot
+)
+SELECT 'price_history' AS table_name, position, HCPCS_Code, NULL AS month_year, Quarter, hcpcs_drug FROM h WHERE position <= 10
+UNION ALL
+SELECT 'price_snapshot', position, HCPCS_Code, month_year, {_qlabel('d')}, hcpcs_drug FROM s WHERE position <= 20"""
+
+FEED_CODE_COVERAGE = f"""
+WITH codes AS (
+  SELECT DISTINCT HCPCS_Code, {_qlabel(_period('month_year'))} AS Quarter, {_VALID} AS valid FROM drug_price_feed
+  WHERE HCPCS_Code IS NOT NULL AND {_period('month_year')} IS NOT NULL
+),
+per_code AS (
+  SELECT HCPCS_Code, Quarter, bool_or(valid) AS rebuilt, EXISTS (
+    SELECT 1 FROM price_history h WHERE h.HCPCS_Code = c.HCPCS_Code AND h.Quarter = c.Quarter) AS stored
+  FROM codes c GROUP BY ALL
+)
+SELECT Quarter, count(*) AS feed_codes, count(*) FILTER (WHERE NOT stored) AS missing_before,
+       count(*) FILTER (WHERE NOT stored AND NOT rebuilt) AS missing_after,
+       coalesce(list_sort(list(HCPCS_Code) FILTER (WHERE NOT stored AND NOT rebuilt)), []) AS lost_codes
+FROM per_code GROUP BY Quarter"""
+
+# The previous month, its ASP and the current ASP of each code.
+PREVIOUS_MONTH_ASP = _WHOLE_TEXT_CTE + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY HCPCS_Code ORDER BY period_date DESC NULLS LAST, {_LEGACY_ORDER}) AS rn FROM typed
+),
+cur AS (SELECT * FROM ranked WHERE rn = 1),
+prev AS (
+  SELECT r.HCPCS_Code, arg_min(struct_pack(d := r.period_date, a := r.listed_ASP), r.rn) AS p
+  FROM ranked r JOIN cur c ON c.HCPCS_Code = r.HCPCS_Code WHERE r.period_date < c.period_date GROUP BY r.HCPCS_Code
+)
+SELECT c.HCPCS_Code, p.d AS previous_period_date, p.a AS ASP_per_Unit_Previous_Quarter, c.listed_ASP AS ASP_per_Unit_Current_Quarter
+FROM cur c LEFT JOIN prev ON prev.HCPCS_Code = c.HCPCS_Code"""
+
+
 def quarterly_history_before(moment: str) -> str:
     """The quarterly history of the feed rows that were loaded before a moment."""
     return _staged_cte(f"loaded_at < TIMESTAMP '{moment}'") + _HISTORY_BODY + """
@@ -990,6 +1031,8 @@ SELECT HCPCS_Code, Quarter, Manufacturer, hcpcs_drug, ASP, Median_WAC, Median_AW
 
 
 BY_QUERY = {
+    "latest_period_previews": LATEST_PERIOD_PREVIEWS,
+    "feed_code_coverage": FEED_CODE_COVERAGE,
     "package_price_spans": PACKAGE_PRICE_SPANS,
     "restatement_report": RESTATEMENT_REPORT,
     "payment_margin": PAYMENT_MARGIN,

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmart.functions import columns as C
 from rxmart.plans.marts import CODE
 
 PRICING_TABLE_COLUMNS = ("HCPCS_Code", "Brand_name", "Manufacturer", "ASP_per_Unit_Current_Quarter",
@@ -129,3 +130,16 @@ def relate_by_code(series: DataFrame, consolidated: DataFrame, classes: DataFram
     return series.join(attrs, CODE, "inner").join(classes, CODE, "left").select(
         CODE, "Date", "asp", "Brand_name", "Manufacturer", "product_category", "General_Drug_Class",
         "Specialized_Drug_Class")
+
+
+def latest_period_previews(history: DataFrame, snapshot: DataFrame, quarters: int = 10, months: int = 20) -> DataFrame:
+    """The newest rows of both stored tables, by time, then code and label; labels that don't parse come last."""
+    def newest(df: DataFrame, name: str, when: Column, label: str, month: Column, quarter: Column, n: int) -> DataFrame:
+        order = [F.col("_when").desc_nulls_last(), CODE, label]
+        top = df.withColumn("_when", when).orderBy(*order).limit(n)
+        return top.select(F.lit(name).alias("table_name"), F.row_number().over(Window.orderBy(*order)).alias("position"), CODE,
+                          month.alias("month_year"), quarter.alias("Quarter"), "hcpcs_drug")
+
+    month = C.parse_period("month_year")
+    return newest(history, "price_history", C.quarter_label_to_index("Quarter"), "Quarter", F.lit(None).cast("string"), F.col("Quarter"), quarters).unionByName(
+        newest(snapshot, "price_snapshot", month, "month_year", F.col("month_year"), C.quarter_label(month), months))

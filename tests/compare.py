@@ -38,6 +38,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

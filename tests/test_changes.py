@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 from itertools import pairwise
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from rxmart import jobs
 from rxmart.operators.staging import typed_feed
 from rxmart.plans import changes
-from rxmart.plans.reference_sql import quarterly_history_before
+from rxmart.plans.reference_sql import PREVIOUS_MONTH_ASP, quarterly_history_before
 from rxmart.sources.tables import TableFolder
 
-from compare import duckdb_rows
+from compare import diff, duckdb_rows
 
 
 def test_versions_equal_a_rebuild_at_any_month(spark, small):
@@ -59,3 +60,12 @@ def test_spellings_keep_accents_and_symbols_apart(spark):
     found = {r["LABELER_NAME"]: tuple(r)[1:] for r in changes.manufacturer_spellings(valid).collect()}
     same = {"Médical, Inc.": 1, "MÉDICAL INC": 2, "médical inc": 1}
     assert found == {**{n: ("MÉDICAL INC", 3, k, k) for n, k in same.items()}, "A-B": ("A-B", 2, 1, 1), "ab": ("A-B", 2, 1, 1)}
+
+
+@pytest.mark.parametrize("folder", ("sf0.001", "odd"))
+def test_previous_asp_comes_from_an_earlier_month(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    found = jobs.consolidated_drugs_by_period(spark, path).select(
+        "HCPCS_Code", "previous_period_date", "ASP_per_Unit_Previous_Quarter", "ASP_per_Unit_Current_Quarter")
+    only_spark, only_duckdb, n, _ = diff(found, path, PREVIOUS_MONTH_ASP)
+    assert not only_spark and not only_duckdb and n > 0
