@@ -30,7 +30,8 @@ SKETCH = 16
 BLOCK_SHINGLES = 2_000_000
 """Items are searched in blocks of so many shingles, which bounds what is sent to the tasks."""
 
-PLAIN = r"[\s\p{Punct}]+"
+PLAIN = r"[\s\p{Punct}\p{IsPunctuation}\p{IsWhite_Space}]+"
+"""ASCII punctuation and symbols, typographic punctuation, and white space of any kind."""
 
 
 def plain_words(column: str):

@@ -129,7 +129,7 @@ def _draw(rows: DataFrame, most: int) -> tuple[list[int], list[np.ndarray]]:
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from rows with a label of 0 or 1; others are ignored. Without both classes it raises ValueError.
+    """Learn from rows with a label of 0 or 1; others are ignored. Unless both classes occur, every text scores 0.5.
 
     Class counts cover every labelled row. The linear model is fitted to at most
     ``sample_rows`` different texts, drawn by a hash; a class too rare to be
@@ -148,7 +148,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
         labels, found = labels + more[0], found + more[1]
     y = np.where(np.array(labels) == 1, 1, -1)
     if len(set(y.tolist())) < 2:
-        raise ValueError("both classes need labelled rows")
+        return QualityModel(scale, np.zeros(FEATURES), 0.0)
     fold = np.arange(len(y)) % 5 == 0  # margins of rows that the weights haven't seen calibrate the scores
     if len(set(y[fold].tolist())) == 2 and len(set(y[~fold].tolist())) == 2:
         trial = QualityModel(scale, *fit_hinge([f for f, out in zip(found, fold) if not out], y[~fold], scale))

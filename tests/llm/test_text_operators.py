@@ -116,6 +116,12 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontamination.contaminated_documents(docs(spark, given), bench.limit(0)).count() == 0
 
 
+def test_items_are_found_in_typographic_punctuation(spark):
+    bench = spark.createDataFrame([(0, "Who wrote 'Faust' - and when did it first appear in print?")], "item_id long, text string")
+    given = ["“Who wrote ‘Faust’ — and when did it first appear\u00a0in print…”", "Who wrote Hamlet — and when did it first appear on stage?"]
+    assert [r.doc_id for r in decontamination.contaminated_documents(docs(spark, given), bench).collect()] == [docs(spark, given).first().doc_id]
+
+
 def test_items_shorter_than_a_shingle_are_found(spark):
     bench = spark.createDataFrame([(0, "Who wrote Faust?"), (1, "faust"), (2, "wrote who"), (3, " ?! "), (4, "")], "item_id long, text string")
     given = ["He asked: who wrote 'Faust' and when was it first shown", "Faust", "who wrote", "", None]
@@ -226,8 +232,9 @@ def test_quality_holds_on_unseen_documents(spark):
     scored = quality.score_quality(spark.createDataFrame([*rows[200:], (None, 1)], "text string, score int"), model).collect()
     assert np.mean([(r.score >= 0.3) == r_label for r, (_, r_label) in zip(scored, rows[200:])]) > 0.95
     assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 101
-    with pytest.raises(ValueError):
-        quality.fit_quality(spark.createDataFrame([("a", 1)], "text string, quality int"))
+    for labels in ([], [("a", 1)], [("a", None)]):  # nothing to tell apart
+        model = quality.fit_quality(spark.createDataFrame(labels, "text string, quality int"))
+        assert {r.score for r in quality.score_quality(spark.createDataFrame(rows[:9], "text string, score int"), model).collect()} == {0.5}
 
 
 def test_copies_of_one_text_do_not_fill_the_sample(spark):
