@@ -107,11 +107,11 @@ def quarter_profile(staged: DataFrame) -> DataFrame:
 
 
 def latest_feed_month(staged: DataFrame) -> DataFrame:
-    d = staged.where(F.col("period_date").isNotNull())
-    latest = d.agg(F.max("period_date").alias("latest_period"), F.count_distinct(CODE).alias("codes_all"))
-    return d.join(F.broadcast(latest), F.col("period_date") == F.col("latest_period"), "right").groupBy(
-        "latest_period", "codes_all").agg(F.count_distinct(CODE).alias("codes_latest")).select(
-        "latest_period", F.col("codes_latest").cast(LongType()), F.col("codes_all").cast(LongType()))
+    last = staged.where(F.col("period_date").isNotNull()).groupBy(CODE).agg(F.max("period_date").alias("last"))
+    months = last.groupBy("last").agg(F.count(F.lit(1)).alias("n"))
+    return months.agg(
+        F.max("last").alias("latest_period"), F.coalesce(F.max_by("n", "last"), F.lit(0)).cast(LongType()).alias("codes_latest"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast(LongType()).alias("codes_all"))
 
 
 def rejected_feed_rows(feed: DataFrame) -> DataFrame:

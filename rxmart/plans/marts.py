@@ -417,8 +417,9 @@ def awp_series(typed: DataFrame) -> DataFrame:
 
 
 def ordered_series(series: DataFrame) -> DataFrame:
-    """Total order by code, then date (a sort for writers that keep order)."""
-    return series.orderBy(F.col(CODE).asc_nulls_first(), F.col("Date").asc_nulls_first())
+    """Order by code, then date; the other columns come last, so that a month with very many rows can be split."""
+    rest = [c for c in series.columns if c not in (CODE, "Date")]
+    return series.orderBy(*[F.col(c).asc_nulls_first() for c in (CODE, "Date", *rest)])
 
 
 # The three series prices of a typed feed row, as (series label, column).

@@ -87,14 +87,16 @@ def search_drugs(history: DataFrame, terms: Sequence[str]) -> DataFrame:
     return history.where(F.col("hcpcs_drug").isNotNull() & found).select(CODE, "hcpcs_drug").distinct()
 
 
-def _pick_code(unified: DataFrame, code: str | None) -> DataFrame:
-    if code is None:
-        return F.broadcast(unified.agg(F.min(CODE).alias("_pick")))
-    return F.broadcast(unified.sparkSession.range(1).select(F.lit(code).alias("_pick")))
+def _of_code(unified: DataFrame, code: str | None) -> DataFrame:
+    """Rows of one code, by default the first; a given code is filtered where the feed is read."""
+    if code is not None:
+        return unified.where(F.col(CODE) == code)
+    first = F.broadcast(unified.agg(F.min(CODE).alias("_pick")))
+    return unified.join(first, F.col(CODE) == F.col("_pick")).drop("_pick")
 
 
 def drug_history(unified: DataFrame, code: str | None = None) -> DataFrame:
-    rows = unified.join(_pick_code(unified, code), F.col(CODE) == F.col("_pick")).drop("_pick")
+    rows = _of_code(unified, code)
     return rows.select(CODE, "quarter", "date", "asp", "wac", "awp", "asp_wac_ratio", "asp_awp_ratio").orderBy(
         F.col("date").desc_nulls_last(), F.col("quarter").asc_nulls_last())
 
@@ -104,7 +106,7 @@ def complete_records(unified: DataFrame) -> DataFrame:
 
 
 def quarterly_trend(unified: DataFrame, code: str | None = None) -> DataFrame:
-    rows = unified.join(_pick_code(unified, code), F.col(CODE) == F.col("_pick"))
+    rows = _of_code(unified, code)
     g = rows.groupBy("quarter").agg(
         F.min("date").alias("first_date"),
         F.avg(F.col("asp").cast("double")).alias("avg_asp"),
