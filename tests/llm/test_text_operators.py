@@ -135,8 +135,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    odd = ["", " ", "  a  b ", "it 's Don't\n\nstop", "x\x01y \x01 z", "a  b", "é ́e", "<|endoftext|> 12 3.4", "ΣΑΣ ΣΑΣ.", "日本 語\t字"]
+    odd = ["", " ", "  a  b ", "it 's Don't\n\nstop", "x\x01y \x01 z", "a  b", "é ́e", "<|endoftext|> 12 3.4", "A  <|ENDOFTEXT|>b", "ΣΑΣ ΣΑΣ.", "日本 語\t字"]
     odd += [t for t in texts if t]
     with open(path, encoding="utf-8") as f:
         got = [ids.tolist() for ids in tokens.Encoder(f.read()).encode(odd)]
