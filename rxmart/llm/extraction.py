@@ -95,6 +95,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str, tuple[int, ...], int, int]] = []  # element, what it holds, section, heading, wrapper
+        self.places: dict[str, list[int]] = {}  # where each kind of element is open
+        self.breaks: list[int] = []  # where the open blocks are
         self.around = [0]  # for each wrapper the one around it
         self.holds: dict[str, set[int]] = {"main": set(), "article": set()}  # wrappers with such an element
         self.text: list[str] = []
@@ -146,29 +148,31 @@ class Blocks(HTMLParser):
                 self.around.append(wrapper)
                 wrapper = len(self.around) - 1
         self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BREAKS:
+            self.breaks.append(len(self.open))
         self.open.append((tag, kind, section, heading, wrapper))
 
     def end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a new item ends the open item of its list or row."""
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
+        if self.breaks:
+            name = self.open[self.breaks[-1]][0]
             if name == "p" or (name == tag and tag in ("li", "dt", "dd", "tr", "td", "th")):
-                self.close_from(at)
-                return
-            if name in BREAKS:
-                return
+                self.close_from(self.breaks[-1])
 
     def close_from(self, at: int) -> None:
-        self.links -= sum(name == "a" for name, *_ in self.open[at:])
-        del self.open[at:]
+        while len(self.open) > at:
+            name = self.open.pop()[0]
+            self.places[name].pop()
+            if name in BREAKS:
+                self.breaks.pop()
+            self.links -= name == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BREAKS:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.close_from(at)
-                return
+        if self.places.get(tag):
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open or self.open[-1][1] != "silent":
