@@ -1,16 +1,18 @@
-"""Substring deduplication by content-defined cuts.
-
-A gear rolling hash over the last bytes decides where a text may be cut, so
-equal passages are cut alike wherever they stand and an insertion only moves
-the cuts around it. The ``min_words`` words after each cut are digested as one
-passage and compared by digest. Of the documents that hold a passage the one
-with the smallest id keeps it; the others lose it. So every word that goes is
-part of ``min_words`` words in a row that an earlier document holds as well.
+"""Substring deduplication by content-defined chunks.
+
+A gear rolling hash over the last bytes decides where a text is cut, so equal
+passages are cut alike wherever they stand and an insertion only moves the cuts
+around it. From every cut a chunk runs to the first cut at least ``min_words``
+words on, so chunks vary in length and overlap. They are compared by digest. Of
+the documents that hold a chunk the one with the smallest id keeps it; the
+others lose it. So every word that goes is part of ``min_words`` or more words
+in a row that an earlier document holds as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,10 @@ CUT_ONE_IN = 4
 
 MIN_REPEATED_WORDS = 20
 
-GEAR_BYTES = 16
+LONGEST_CHUNK = 2
+"""A chunk without a cut ends at so many times its least length."""
+
+GEAR_BYTES = 8
 
 # Cuts ignore the case of A to Z and the kind of white space, as the digests do.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -35,38 +40,53 @@ _PLAIN[9:14] = 32
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash ending at each byte: each step shifts by 4 bits and adds the byte's code, so it forgets all but ``GEAR_BYTES``."""
+    """Rolling hash ending at each byte: each step shifts by 8 bits and adds the byte's code, so it forgets all but ``GEAR_BYTES``."""
     h = BYTE_CODES[data]
-    for width in (1, 2, 4, 8):
-        h[width:] = h[width:] + (h[:-width] << np.uint64(4 * width))
+    for width in (1, 2, 4):
+        h[width:] = h[width:] + (h[:-width] << np.uint64(8 * width))
     return h
 
 
-def row_passages(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
-    """For each row: first words and digests of its passages of ``words`` words, start bytes of all its words, and its bytes.
+class Chunks(NamedTuple):
+    """A row's chunks, by their first words, ends and digests, with the start bytes of all its words and its bytes."""
+
+    begins: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+    starts: np.ndarray
+    text: bytes
+
+
+def row_chunks(column: pa.Array, min_words: int) -> Iterator[Chunks]:
+    """The chunks of each row.
 
-    Passages begin at the row's first word and at later word starts where the
-    hash of the bytes before them says so; one more ends with the row. A row
-    with fewer words has none.
+    A row is cut at both ends and at word starts where the hash of the bytes
+    before them says so. A row of fewer than ``min_words`` words has no chunks.
     """
     for _, data, offsets in row_blocks(column):
         hashes, starts, _, first = word_hashes(data, offsets)
-        digests = run_hashes(hashes, words)
+        sizes = np.diff(first)
         rolled = mix(gear_hashes(_PLAIN[data])[starts - 1]) if len(starts) else hashes
         # Near the start of a row the rolling hash still holds bytes of the row before.
-        cut = (rolled % np.uint64(CUT_ONE_IN) == 0) & (starts - np.repeat(offsets[:-1], np.diff(first)) >= GEAR_BYTES)
-        enough = np.diff(first) >= words
-        cut[first[:-1][enough]] = True
-        cut[first[1:][enough] - words] = True
+        cut = (rolled % np.uint64(CUT_ONE_IN) == 0) & (starts - np.repeat(offsets[:-1], sizes) >= GEAR_BYTES)
+        cut[first[:-1][sizes > 0]] = True
+        cuts = np.append(np.flatnonzero(cut), len(hashes))  # a row ends where the next one begins
+        begins = cuts[:-1][cuts[:-1] + min_words <= np.repeat(first[1:], sizes)[cuts[:-1]]]
+        ends = np.minimum(cuts[np.searchsorted(cuts, begins + min_words)], begins + LONGEST_CHUNK * min_words)
+        # One more chunk runs from a row's last such cut to its end.
+        enough = sizes >= min_words
+        tails = np.searchsorted(begins, first[1:][enough])
+        begins, ends = np.insert(begins, tails, begins[tails - 1]), np.insert(ends, tails, first[1:][enough])
+        digests, at = run_hashes(hashes, begins, ends), np.searchsorted(begins, first)
         for r, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            begins = np.flatnonzero(cut[a : max(a, b - words + 1)])
-            yield begins, digests[a + begins], starts[a:b] - offsets[r], data[offsets[r] : offsets[r + 1]].tobytes()
+            own = slice(at[r], at[r + 1])
+            yield Chunks(begins[own] - a, ends[own] - a, digests[own], starts[a:b] - offsets[r], data[offsets[r] : offsets[r + 1]].tobytes())
 
 
 def _digests(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(digests) for _, digests, _, _ in row_passages(batch.column(1), min_words)]
+            found = [np.unique(row.digests) for row in row_chunks(batch.column(1), min_words)]
             offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
             values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "digests"])
@@ -74,25 +94,25 @@ def _digests(min_words: int):
     return run
 
 
-def _without_repeats(min_words: int):
-    def kept(begins: np.ndarray, starts: np.ndarray, text: bytes) -> tuple[str, int, int]:
-        """The text without the passages that begin at these words, the number of gaps and of words gone."""
-        apart = np.flatnonzero(np.diff(begins) > min_words)  # others overlap or touch
-        firsts = begins[np.append(0, apart + 1)] if len(begins) else begins
-        ends = begins[np.append(apart, -1)] + min_words if len(begins) else begins
-        edges, out, last = np.append(starts, len(text)), [], 0
-        for a, b in zip(edges[firsts].tolist(), edges[ends].tolist()):
-            out.append(text[last:a])
-            last = b
-        return b"".join([*out, text[last:]]).decode("utf-8", "replace"), len(firsts), int((ends - firsts).sum())
+def without_chunks(row: Chunks, repeated: np.ndarray) -> tuple[str, int, int]:
+    """The text without its repeated chunks, the number of gaps and of words gone."""
+    begins, ends = row.begins[repeated], row.ends[repeated]
+    apart = begins[1:] > ends[:-1]  # others overlap or touch
+    firsts, lasts = begins[np.append(True, apart)[: len(begins)]], ends[np.append(apart, True)[: len(ends)]]
+    edges, out, last = np.append(row.starts, len(row.text)), [], 0
+    for a, b in zip(edges[firsts].tolist(), edges[lasts].tolist()):
+        out.append(row.text[last:a])
+        last = b
+    return b"".join([*out, row.text[last:]]).decode("utf-8", "replace"), len(firsts), int((lasts - firsts).sum())
+
 
+def _without_repeats(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, runs, cut = [], [], []
-            repeats = batch.column(batch.num_columns - 1)
-            for (begins, digests, starts, text), known in zip(row_passages(batch.column(0), min_words), repeats):
-                again = begins[np.isin(digests, known.values.to_numpy().view(np.uint64))] if known.is_valid else begins[:0]
-                for column, value in zip((texts, runs, cut), kept(again, starts, text)):
+            for row, known in zip(row_chunks(batch.column(0), min_words), batch.column(batch.num_columns - 1)):
+                repeated = np.isin(row.digests, known.values.to_numpy().view(np.uint64)) if known.is_valid else np.zeros(len(row.digests), bool)
+                for column, value in zip((texts, runs, cut), without_chunks(row, repeated)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string()), pa.array(runs, pa.int32()),
                                               pa.array(cut, pa.int64())], ["row", "text", "runs", "words"])
@@ -107,7 +127,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Every row and column stays; ``text_col`` loses the repeated passages, and
     ``removed_passages`` and ``removed_words`` are added (or replaced). A few
     words at the ends of a passage can stay, and one of hardly more than
-    ``min_words`` words as a whole, if no cut falls near its start. A text that
+    ``min_words`` words as a whole, if no cuts fall near its ends. A text that
     repeats as a whole becomes empty if it has ``min_words`` words.
     Repeats inside one document stay, as do null, empty and blank texts and
     rows without an id. Rows that share an id count as one document. Letters

@@ -91,15 +91,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix((sums[ends + 1] - sums[starts]) * inverse[starts]), starts, ends, np.searchsorted(starts, offsets)
 
 
-def run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
-    """Hash of every run of ``words`` words, by its first word; the work doesn't depend on ``words``."""
-    n = len(hashes) - words + 1
-    if n < 1:
-        return hashes[:0]
-    powers, inverse = _powers_to(len(hashes))
+def run_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words, each from its first word up to its end; the work doesn't depend on their lengths."""
+    powers, inverse = _powers_to(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
-    return mix((sums[words:] - sums[:n]) * inverse[:n])
+    return mix((sums[ends] - sums[begins]) * inverse[begins])
 
 
 def shingles(column: pa.Array, words: int, short: bool) -> Iterator[np.ndarray]:

@@ -10,8 +10,10 @@ import io
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rxmart.llm import chunks, decontamination, extraction, jaccard, lengths, packing, quality, records, tokens, warc
@@ -105,6 +107,25 @@ def test_only_passages_that_an_earlier_document_holds_as_a_whole_go(spark):
     assert rows[32].removed_passages == 1 and 280 < rows[32].removed_words <= 300 and rows[32].text.endswith(given[32][-20:])
 
 
+def test_most_repeated_words_go_and_insertions_move_only_near_cuts(spark):
+    rng = random.Random(8)
+    shared = [words(rng, rng.randint(50, 120)) for _ in range(60)]
+    given = [" ".join([words(rng, 40), rng.choice(shared), words(rng, 40), rng.choice(shared)]) for _ in range(200)]
+    seen, repeated = set(), []
+    for text in given:  # plain statement: words in runs of 20 that an earlier text holds
+        own = text.split()
+        runs = [tuple(own[i : i + 20]) for i in range(len(own) - 19)]
+        repeated.append({i + k for i, run in enumerate(runs) if run in seen for k in range(20)})
+        seen.update(runs)
+    gone = {r.doc_id: r.removed_words for r in chunks.remove_repeated_passages(docs(spark, given)).collect()}
+    assert all(gone[i] <= len(found) for i, found in enumerate(repeated))
+    assert sum(gone[i] for i in range(200)) > 0.85 * sum(map(len, repeated))
+
+    text = words(rng, 2000)
+    row, changed = chunks.row_chunks(pa.array([text, text[:5000] + " inserted words " + text[5000:]]), 20)
+    assert len(set(np.diff(row.ends - row.begins))) > 5 and len(np.setdiff1d(row.digests, changed.digests)) < 25 < len(row.digests) / 10
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     rng = random.Random(7)
     items = [words(rng, n) for n in (8, 20, 50)]
@@ -224,6 +245,13 @@ def test_pages_without_known_stop_words_keep_their_long_blocks(long):
     assert extraction.main_text(f"{menu}<p>{PROSE} {PROSE}</p><p>{PROSE}</p><pre>{long}</pre><pre>{long}</pre>{footer}").split("\n")[2:] == [long, long]
 
 
+def test_unclosed_tags_cost_no_more_than_closed_ones():
+    sentence = "The river was high and the old bridge had been closed to all traffic for most of the week."
+    begin = time.process_time()
+    text = extraction.main_text("<article>" + f"<b><i>{sentence}</u><p>" * 30_000 + "</article>")
+    assert text == "\n".join([sentence] * 30_000) and time.process_time() - begin < 30
+
+
 def test_quality_holds_on_unseen_documents(spark):
     rng = random.Random(11)
     rows = [(words(rng, 60) if i % 3 else " ".join(w + "!!" for w in words(rng, 60).upper().split()), int(i % 3 > 0)) for i in range(300)]
