@@ -17,10 +17,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,11 +38,13 @@ ROWS_AT_ONCE = 128
 
 _two_spaces = re.compile(r"\s\s")
 _lone_space = re.compile(r"(?<=\S)(?= \S)")
+# Words that no tokenizer changes or joins to others, so that many can be encoded as one text.
+_plain_words = re.compile("(?:[ \n][!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)+")
 _loaded: dict[int, Aligner] = {}
 
 
 class Aligned(NamedTuple):
-    """A word's tokens: counts, the groups as text, and the distinct linked id pairs with their numbers of links."""
+    """A word's tokens: counts, the groups as text, and the linked id pairs of each group with their numbers of links."""
 
     n_a: int
     n_b: int
@@ -54,6 +54,21 @@ class Aligned(NamedTuple):
     times: bytes
 
 
+class Tokens(NamedTuple):
+    """Tokens of a text: the bytes where they end by their spans, whether that is inside a character, and their numbers of bytes."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    inside: np.ndarray
+    lengths: np.ndarray
+
+
+def _counted(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each group, in order of groups, and how often each occurs there."""
+    keys, times = np.unique(groups << 32 | ids, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, times
+
+
 class Aligner:
     """A pair of tokenizers with the words this process has aligned so far."""
 
@@ -69,11 +84,18 @@ class Aligner:
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         shown = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x400), *range(0xE000, 0x10000, 0x400), *range(0x10000, 0x110000, 0x10000)]))
         spelling = dict(zip(level.pre_tokenize_str(shown)[0][0], shown.encode(), strict=True))
-        self.bytes_a = {i: bytes(spelling[c] for c in token) for token, i in self.a.get_vocab().items() if set(token) <= set(spelling)}
+        bytes_a = [b""] * (max(self.a.get_vocab().values()) + 1)
+        for token, i in self.a.get_vocab().items():
+            if set(token) <= set(spelling):
+                bytes_a[i] = bytes(spelling[c] for c in token)
         self.size = self.b.get_piece_size()
         pieces = [self.b.id_to_piece(i) for i in range(self.size)]
-        self.single = [self.b.is_byte(i) for i in range(self.size)]
-        self.bytes_b = [bytes([int(piece[3:5], 16)]) if one else piece.replace("▁", " ").encode() for piece, one in zip(pieces, self.single)]
+        self.single = np.array([self.b.is_byte(i) for i in range(self.size)])
+        bytes_b = [bytes([int(piece[3:5], 16)]) if one else piece.replace("▁", " ").encode() for piece, one in zip(pieces, self.single)]
+        # Each id as it is written inside a group, as its last id of the first tokenizer, and as its last one of the second.
+        written = [b"%d%c" % (i, mark) for i in range(max(self.size, len(bytes_a))) for mark in b",|;"]
+        self.bytes_a, self.bytes_b, self.written = (np.array(parts, object) for parts in (bytes_a, bytes_b, written))
+        self.length_a, self.length_b, self.length_written = (np.array([len(part) for part in parts]) for parts in (bytes_a, bytes_b, written))
         self.shared: dict[bytes, bytes] = {}
         self.known: dict[str, Aligned | None] = {}
         self.earlier: dict[str, Aligned | None] = {}
@@ -84,51 +106,66 @@ class Aligner:
             return _lone_space.split(text)
         return [" " + word for word in text[1:].split(" ")]
 
-    def _ends(self, word: str, spans: list[tuple[int, int]], ids_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-        """Bytes where tokens of a word end, counted from decoded bytes where a token ends inside a character."""
-        byte_at = [0, *accumulate(len(c.encode()) for c in word)]
-        out_a, out_b, at = [], [], 0
-        for i, (span, after) in zip(ids_a, pairwise([*spans, (len(word), 0)])):
-            at = byte_at[span[1]] if after[0] >= span[1] else at + len(self.bytes_a[i])
-            out_a.append(at)
-        at = 0
-        for i, end in zip(ids_b, ends_b):
-            at = at + 1 if self.single[i] else end
-            out_b.append(at)
-        return out_a, out_b
-
-    def _align(self, word: str, found, pieces) -> Aligned | None:
-        """Groups of a word with its leading space; None if either tokenizer's bytes differ from it."""
-        data, ids_a = word.encode(), found.ids
-        read = [(piece.id, piece.end + 1) for piece in pieces]  # spans leave out the leading space
-        ids_b = [i for i, _ in read]
-        if b"".join([self.bytes_a[i] for i in ids_a]) != data or b"".join([self.bytes_b[i] for i in ids_b]) != data:
-            return None
-        ends_a, ends_b = [end for _, end in found.offsets], [end for _, end in read]
-        if len(data) > len(word):
-            ends_a, ends_b = self._ends(word, found.offsets, ids_a, ids_b, ends_b)
-        groups, links, i, j, size = [], {}, 0, 0, self.size
-        while i < len(ids_a):
-            from_a, from_b, a, b = i, j, ends_a[i], ends_b[j]
-            i, j = i + 1, j + 1
-            while a != b:
-                if a < b:
-                    a, i = ends_a[i], i + 1
-                else:
-                    b, j = ends_b[j], j + 1
-            group_a, group_b = ids_a[from_a:i], ids_b[from_b:j]
-            groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            if len(group_a) * len(group_b) <= 64:
-                for x in group_a:
-                    for y in group_b:
-                        pair = x * size + y
-                        links[pair] = links.get(pair, 0) + 1
-            else:
-                for x, n in Counter(group_a).items():
-                    for y, m in Counter(group_b).items():
-                        links[x * size + y] = links.get(x * size + y, 0) + n * m
-        times = array("q", links.values()).tobytes()
-        return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups).encode(), array("q", links).tobytes(), self.shared.setdefault(times, times) if len(links) < 9 else times)
+    def _tokens(self, texts: list[str], byte_at: np.ndarray) -> tuple[Tokens, Tokens]:
+        """Both tokenizers' tokens of texts that follow each other; ``byte_at`` has the byte where each character begins."""
+        starts = [0, *accumulate(map(len, texts))]
+        ids, spans = [], []
+        for start, found in zip(starts, self.a.encode_batch(texts, add_special_tokens=False)):
+            ids += found.ids
+            spans.append(np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2) + start)
+        ids, (begins, ends) = np.array(ids, np.int64), np.concatenate(spans).T
+        # Tokens that share a character report the whole of it, so such ends are inside.
+        a = Tokens(ids, byte_at[ends], np.append(begins[1:] < ends[:-1], False)[: len(ids)], self.length_a[ids])
+        protos = self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)
+        # These spans count bytes and leave out the leading space.
+        pieces = [list(proto.pieces) for proto in protos]
+        ids = np.array([piece.id for own in pieces for piece in own], np.int64)
+        ends = np.array([piece.end for own in pieces for piece in own], np.int64) + np.repeat(byte_at[starts[:-1]] + 1, [len(own) for own in pieces])
+        return a, Tokens(ids, ends, self.single[ids], self.length_b[ids])
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words that haven't been met, all at once; None for those that a tokenizer doesn't keep byte by byte."""
+        plain, others = [], []
+        for word in words:
+            (plain if _plain_words.fullmatch(word) else others).append(word)
+        words, texts = plain + others, ["".join(plain), *others] if plain else others
+        codes, data = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), "".join(words).encode()
+        byte_at = np.append(0, np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)))
+        edges = byte_at[np.append(0, np.cumsum([len(word) for word in words]))]
+        sides, good, places = self._tokens(texts, byte_at), np.ones(len(words), bool), []
+        for side, decoded in zip(sides, (self.bytes_a, self.bytes_b)):
+            owner = np.searchsorted(edges[1:], side.ends)
+            made, at = b"".join(decoded[side.ids].tolist()), np.append(0, np.cumsum(side.lengths))
+            own = at[np.searchsorted(owner, np.arange(len(words) + 1))]
+            if made != data or not np.array_equal(own, edges):
+                bounds = zip(pairwise(own.tolist()), pairwise(edges.tolist()))
+                good &= np.array([made[i:j] == data[k:m] for (i, j), (k, m) in bounds], bool)
+            places.append((owner, np.where(side.inside, at[1:] + (edges[:-1] - own[:-1])[owner], side.ends)))
+        (ids_a, ends_a, n_a), (ids_b, ends_b, n_b) = (
+            (side.ids[good[owner]], ends[good[owner]], np.bincount(owner, minlength=len(words))) for side, (owner, ends) in zip(sides, places))
+
+        # Groups lie between places where tokens of both end.
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b, groups = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b), np.searchsorted(cuts, edges, "right")
+        side = np.concatenate((2 * group_a, 2 * group_b + 1))
+        order = np.argsort(side, kind="stable")
+        side, ids = side[order], np.concatenate((ids_a, ids_b))[order]
+        last = np.append(side[1:] != side[:-1], True)[: len(side)]
+        written = 3 * ids + last * (1 + side % 2)
+        text, sizes = b"".join(self.written[written].tolist()), np.append(0, np.cumsum(self.length_written[written]))
+        texts = sizes[np.searchsorted(side, 2 * groups)].tolist()
+
+        (in_a, a, times_a), (in_b, b, times_b) = (_counted(group, ids) for group, ids in ((group_a, ids_a), (group_b, ids_b)))
+        first, after = np.searchsorted(in_b, in_a), np.searchsorted(in_b, in_a, "right")
+        partners = after - first
+        left = np.repeat(np.arange(len(a)), partners)
+        right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
+        pairs, times = (a[left] * self.size + b[right]).tobytes(), (times_a[left] * times_b[right]).tobytes()
+        links = (8 * np.searchsorted(in_a[left], groups)).tolist()
+        share = self.shared.setdefault
+        for word, kept, i, j, n, (t, u), (k, m) in zip(words, good.tolist(), n_a.tolist(), n_b.tolist(), np.diff(groups).tolist(), pairwise(texts), pairwise(links)):
+            own = times[k:m]
+            self.known[word] = Aligned(i, j, n, text[t : u - 1], pairs[k:m], share(own, own) if m - k < 72 else own) if kept else None
 
     def align(self, texts: list[str]) -> Iterator[list[Aligned]]:
         """The aligned words of each text; none for an empty text and one that a tokenizer doesn't keep byte by byte."""
@@ -139,10 +176,8 @@ class Aligner:
         missing = [word for word in {word for words in rows for word in words} if word not in known]
         known.update({word: earlier[word] for word in missing if word in earlier})
         new = [word for word in missing if word not in known]
-        found = self.a.encode_batch(new, add_special_tokens=False)
-        protos = self.b.encode([word[1:] for word in new], return_type="proto", num_threads=1)
-        for word, a, b in zip(new, found, protos):
-            known[word] = self._align(word, a, b.pieces)
+        if new:
+            self._learn(new)
         for words in rows:
             aligned = [known[word] for word in words]
             yield [] if None in aligned else aligned
