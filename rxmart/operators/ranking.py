@@ -1,14 +1,11 @@
 """Exact medians and exact ranks that never gather a whole group in one task.
 
 A drug code can carry a large share of the feed, so a group's values cannot
-be sorted in one task or collected into one array. Both operators here work
-on distinct values with their multiplicities (a map-side combined count), and
-split every group into value buckets. Medians use buckets of a fixed width,
-which bounds their distinct values at any scale; ranks, whose values may be
-whole rows, take the boundaries from a hash sample of the distinct values. Each bucket holds roughly an
-equal share of the group's distinct values, so the per-bucket windows stay
-small however large the group is. The sample only shapes the buckets: the
-result is exact for any sample.
+be sorted in one task or collected into one array. Medians work on distinct
+values with their multiplicities (a map-side combined count) and split every
+group into value buckets of a fixed width, which bounds their distinct values
+at any scale. Ranks sort all rows by range, so that a large group spans many
+partitions, and add up how many of its rows earlier partitions hold.
 
 Exact medians follow the usual rule: with ``n`` values sorted ascending, the
 mean of the values at positions ``floor((n+1)/2)`` and ``floor((n+2)/2)``,
@@ -24,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from rxmart.functions.columns import PRICE
+from rxmart.sources.workspace import materialize
 
 MEDIAN = DecimalType(19, 5)
 """Unrounded median of 4-dp values: the mean of two of them has 5 dp."""
@@ -31,38 +29,6 @@ MEDIAN = DecimalType(19, 5)
 MEDIAN_BUCKET_WIDTH = 65536
 """Values of a median's bucket, in steps of the fourth decimal place: the most distinct prices one task sorts."""
 
-DEFAULT_BUCKETS = 64
-DEFAULT_SAMPLE_EVERY = 256
-
-
-def _value_buckets(counts: DataFrame, keys: Sequence[str], value: str, buckets: int,
-                   sample_every: int) -> DataFrame:
-    """Add ``_b``: the value bucket of each distinct (keys, value) row.
-
-    Boundaries are every k-th value of a hash sample of the group's distinct
-    values; groups too small to be sampled form a single bucket. The sample is
-    a pure function of the data, so recomputing a lost partition gives the
-    same buckets.
-    """
-    sample = counts.where(F.pmod(F.xxhash64(*keys, value), F.lit(sample_every)) == 0)
-    bounds = (
-        sample.groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(value)).alias("_s"))
-        .select(
-            *keys,
-            F.filter(
-                "_s",
-                lambda x, i: ((i + 1) % F.greatest(F.lit(1), F.ceil(F.size("_s") / F.lit(buckets)))) == 0,
-            ).alias("_bounds"),
-        )
-    )
-    return counts.join(bounds, list(keys), "left").select(
-        *keys,
-        value,
-        "_c",
-        F.coalesce(F.size(F.filter("_bounds", lambda x: x < F.col(value))), F.lit(0)).alias("_b"),
-    )
-
 
 def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per (keys, bucket): values in earlier buckets and the group total."""
@@ -135,41 +101,33 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence
     return out
 
 
-def exact_ranks(df: DataFrame, keys: Sequence[str], value: str, tie_salts: int = 64,
-                buckets: int = DEFAULT_BUCKETS, sample_every: int = DEFAULT_SAMPLE_EVERY) -> DataFrame:
+def exact_ranks(df: DataFrame, keys: Sequence[str], value: str, columns: Sequence[str] | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Ascending ``row_number`` and group size of the non-null values of ``value``.
 
-    Adds ``rn`` (1..n) and ``n`` to every row whose value is not null. Equal
-    values take consecutive positions in an unspecified order. The group is
-    never sorted as a whole: the position is the count of smaller values
-    (from value buckets) plus the position among equal values, which are
-    themselves split into salted sub-groups.
+    Returns ``columns`` (all by default) with ``rn`` (1..n) and ``n`` for every
+    row whose value is not null. Equal values take consecutive positions in an
+    unspecified order. Rows are sorted into ranges once, in which equal rows
+    are told apart by their place in the input, so neither a large group nor
+    many copies of one row end up in a single task. A row's position is its
+    place in its range, plus the group's rows in earlier ranges.
     """
-    keys = list(keys)
-    rows = df.where(F.col(value).isNotNull())
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = _value_buckets(counts, keys, value, buckets, sample_every)
-    offsets = _bucket_offsets(bucketed, keys)
-    w = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    smaller = bucketed.join(offsets, keys + ["_b"], "inner").select(
-        *keys, value, "_n", (F.col("_before") + F.coalesce(F.sum("_c").over(w), F.lit(0))).alias("_smaller")
-    )
-    other = [c for c in rows.columns]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in other]), F.lit(tie_salts)))
-    per_salt = salted.groupBy(*keys, value, "_salt").agg(F.count(F.lit(1)).alias("_sc"))
-    ws = Window.partitionBy(*keys, value).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    salt_offsets = per_salt.select(
-        *keys, value, "_salt", F.coalesce(F.sum("_sc").over(ws), F.lit(0)).alias("_tie_before")
-    )
-    tie_order = [F.col(c) for c in other if c not in keys and c != value] or [F.col("_salt")]
-    wt = Window.partitionBy(*keys, value, "_salt").orderBy(*tie_order)
-    ordered = (
-        salted.join(salt_offsets, keys + [value, "_salt"], "inner")
-        .join(smaller, keys + [value], "inner")
-        .withColumn("_pos", F.row_number().over(wt))
-    )
-    return ordered.select(
-        *other,
-        (F.col("_smaller") + F.col("_tie_before") + F.col("_pos")).cast(LongType()).alias("rn"),
-        F.col("_n").cast(LongType()).alias("n"),
-    )
+    keys, columns = list(keys), list(columns or df.columns)
+    rows = df.where(F.col(value).isNotNull()).withColumn("_copy", F.monotonically_increasing_id())
+    order = [*keys, value, "_copy"]
+    ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    # Ids count up within a partition and hold its number above bit 33; written once, they stay as they are.
+    placed = materialize(ranges.sortWithinPartitions(*order).select(
+        *columns, *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.monotonically_increasing_id().alias("_at")), "ranks")
+    own = [f"_k{i}" for i in range(len(keys))]
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    parts = placed.groupBy(*own, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*own)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *[F.col(k).alias(f"{k}_of") for k in own], F.col("_range").alias("_range_of"),
+        (F.coalesce(F.sum("_c").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"), F.sum("_c").over(group).alias("n"))
+    same = F.col("_range") == F.col("_range_of")
+    for k in own:
+        same &= F.col(k).eqNullSafe(F.col(f"{k}_of"))
+    return placed.join(offsets, same).select(*columns, (F.col("_at") + F.col("_shift")).alias("rn"), "n")

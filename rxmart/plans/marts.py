@@ -490,9 +490,8 @@ def unified_series_of_feed(typed: DataFrame) -> DataFrame:
 
 def rank_unit_prices(staged: DataFrame) -> DataFrame:
     """Ascending position of each non-null unit WAC within (code, month label)."""
-    rows = staged.select(CODE, "month_year", "WAC_per_unit", "NDC2", *[
-        c for c in STAGED_COLUMNS if c not in (CODE, "month_year", "WAC_per_unit", "NDC2")])
-    ranked = exact_ranks(rows, [CODE, "month_year"], "WAC_per_unit")
+    columns = [CODE, "month_year", "WAC_per_unit", "NDC2"]
+    ranked = exact_ranks(staged.select(*columns), [CODE, "month_year"], "WAC_per_unit")
     return ranked.select(CODE, "month_year", "WAC_per_unit", "rn", "n", "NDC2")
 
 
@@ -500,7 +499,7 @@ def recency_rank(staged: DataFrame) -> DataFrame:
     """Each code's rows numbered newest month first, with a dense month rank."""
     order = STAGED_PREFERENCE
     s = staged.withColumn("_r", _recency_struct(staged, tuple(c for c in order if c in staged.columns)))
-    ranked = exact_ranks(s, [CODE], "_r")
+    ranked = exact_ranks(s, [CODE], "_r", columns=[CODE, "period_date", "Manufacturer", "NDC2"])
     periods = staged.select(CODE, "period_date").distinct()
     dense = periods.select(
         CODE, "period_date",

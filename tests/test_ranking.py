@@ -72,7 +72,7 @@ def test_medians_independent_of_partitioning(spark):
 def test_exact_ranks_are_positions(spark):
     rows = [(k, v, i) for i, (k, _, v, _) in enumerate(made_up_values(3))]
     df = spark.createDataFrame(rows, "k string, v decimal(18,4), id long").repartition(4)
-    got = exact_ranks(df, ["k"], "v", tie_salts=4, buckets=8, sample_every=16).collect()
+    got = exact_ranks(df, ["k"], "v", partitions=9).collect()
     groups = defaultdict(list)
     for r in got:
         groups[r.k].append(r)
@@ -85,6 +85,17 @@ def test_exact_ranks_are_positions(spark):
     assert sum(len(v) for v in groups.values()) == sum(1 for r in rows if r[1] is not None)
 
 
+def test_ranks_of_many_copies_and_groups_without_a_name(spark):
+    # Made-up rows: 5,000 copies of one row, and groups whose key is null.
+    rows = [("hot", 2)] * 5000 + [("hot", 1), ("hot", 3), (None, 7), (None, 5), (None, None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(4)
+    got = exact_ranks(df, ["k"], "v", columns=["k", "v"], partitions=6)
+    assert sorted((r.rn, r.v, r.n) for r in got.where("k is null").collect()) == [(1, 5, 2), (2, 7, 2)]
+    hot = sorted((r.rn, r.v) for r in got.where("k = 'hot'").collect())
+    assert hot == [(1, 1), *((i, 2) for i in range(2, 5002)), (5002, 3)]
+    assert exact_ranks(df.limit(0), ["k"], "v").count() == 0
+
+
 def test_medians_with_many_groups_equal_statistics(spark):
     rnd = random.Random(5)
     rows = [(f"c{rnd.randint(0, 30)}", Decimal(rnd.randint(0, 999)) / 100) for _ in range(2000)]
