@@ -367,6 +367,10 @@ def payment_margin(spark: SparkSession, folder: str) -> DataFrame:
     return changes.payment_margin(_staged_once(spark, folder))
 
 
+def feed_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.feed_turnover(_staged_once(spark, folder))
+
+
 def manufacturer_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return changes.manufacturer_spellings(staging.valid_rows(_t(spark, folder).feed()))
 

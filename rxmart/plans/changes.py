@@ -134,3 +134,28 @@ def manufacturer_spellings(valid: DataFrame) -> DataFrame:
         .groupBy("LABELER_NAME").agg(F.sum("n").alias("rows"), F.count("*").alias("codes")).withColumn("key", company).where("key != ''")
     companies = names.groupBy("key").agg(F.count("*").alias("spellings"), F.min(F.struct(-F.col("rows"), "LABELER_NAME")).alias("best")).where("spellings > 1")
     return names.join(companies, "key").select("LABELER_NAME", F.col("best.LABELER_NAME").alias("company"), "spellings", "rows", "codes")
+
+
+def feed_turnover(staged: DataFrame) -> DataFrame:
+    """Codes and packages that each feed month brings, brings back or lacks, against the month before it in the feed.
+
+    Rows without a package id count for their codes only. Codes come as sorted
+    lists, packages as numbers. Each code and package is compared with its own
+    latest and next month, so no month is joined with all earlier ones.
+    """
+    rows = staged.where("period_date is not null")
+    seen = rows.select(CODE, F.lit(None).cast("string").alias("NDC2"), "period_date").union(
+        rows.where("NDC2 is not null").select(CODE, "NDC2", "period_date")).distinct()
+    calendar = Window.orderBy("period_date")  # over one row for each month
+    months = rows.select("period_date").distinct().select(
+        "period_date", F.lag("period_date").over(calendar).alias("previous"), F.lead("period_date").over(calendar).alias("following"))
+    own = Window.partitionBy(CODE, "NDC2").orderBy("period_date")
+    around = seen.select("*", F.lag("period_date").over(own).alias("last"), F.lead("period_date").over(own).alias("next")).join(F.broadcast(months), "period_date")
+    arrived = F.when(F.col("last").isNull(), "new").when(F.col("last") < F.col("previous"), "returned").otherwise("stayed")
+    left = F.when(F.col("next").isNull() | (F.col("next") > F.col("following")), F.col("following"))
+    events = around.select(CODE, "NDC2", F.explode(F.array(
+        F.struct(F.col("period_date").alias("month"), arrived.alias("event")), F.struct(left.alias("month"), F.lit("gone").alias("event")))).alias("at"))
+    kinds = ("new", "returned", "gone")
+    return events.where("at.month is not null").groupBy(F.col("at.month").alias("period_date")).agg(
+        *[F.array_sort(F.collect_set(F.when(F.col("NDC2").isNull() & (F.col("at.event") == kind), F.col(CODE)))).alias(f"{kind}_codes") for kind in kinds],
+        *[F.count(F.when(F.col("at.event") == kind, F.col("NDC2"))).alias(f"{kind}_packages") for kind in kinds])
