@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from rxmart.llm.graph import connected_components, saved
 
 BLOCKS = 4
+LEAST_DIMENSION = 64
+"""Shorter vectors are turned into a space of so many dimensions, since blocks of one or two hold too few directions."""
+
 CAPS_PER_VECTOR = 32
 """The height of the caps is such that each vector exceeds it in so many directions."""
 
@@ -35,12 +39,13 @@ class Caps:
 
     def __init__(self, dimension: int, words: int, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.rotation = np.linalg.qr(rng.normal(size=(dimension, dimension)))[0]
-        self.cuts = np.linspace(0, dimension, BLOCKS + 1).astype(int)
+        space = max(dimension, LEAST_DIMENSION)
+        self.rotation = np.linalg.qr(rng.normal(size=(space, space)))[0][:dimension]
+        self.cuts = np.linspace(0, space, BLOCKS + 1).astype(int)
         self.codes = []
         for width in np.diff(self.cuts):
             code = rng.normal(size=(words, width))
-            self.codes.append(code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-9))
+            self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True))
         self.listed = min(CAPS_PER_VECTOR, words * words)
         # The n best sums of two ranked lists pair an i-th with a j-th score where i * j <= n.
         rank = np.arange(1, self.listed + 1)
@@ -82,9 +87,24 @@ def _file(words: int):
     return run
 
 
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    first = np.arange(len(linked))
+    a, b = np.nonzero(linked)
+    while True:
+        low = first.copy()
+        np.minimum.at(low, first[a], first[b])
+        while (low[low] != low).any():
+            low = low[low]
+        if (low == first).all():
+            return first
+        first = low
+
+
 def _verify(min_cosine: float):
     """Count each linked pair in the first cap that its vectors share, and link their components."""
-    def compared(cap: int, split: bool, rows: list[tuple]) -> pd.DataFrame:
+    def compared(cap: int, split: bool, rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        rows = sorted(rows, key=itemgetter(1))
         side, ids, vectors, caps, copies = zip(*rows)
         ids, copies = np.array(ids), np.array(copies)
         x = np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
@@ -93,6 +113,8 @@ def _verify(min_cosine: float):
         if split:  # parts of a large cap: only pairs across
             side = np.array(side)
             linked &= side[:, None] != side[None, :]
+        if not linked.any():
+            return
         earlier = [np.array(c)[np.array(c) < cap] for c in caps]
         codes, places = np.unique(np.concatenate(earlier), return_inverse=True)
         if len(codes):
@@ -101,9 +123,8 @@ def _verify(min_cosine: float):
             fresh = linked & (holds @ holds.T == 0)
         else:
             fresh = linked
-        least = np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
-        out = pd.DataFrame({"id": ids, "links": fresh @ copies, "low": np.minimum(least, ids)})
-        return out[(out["links"] > 0) | (out["low"] < out["id"])]
+        out = pd.DataFrame({"id": ids, "links": fresh @ copies, "low": ids[first_reachable(linked)]})
+        yield out[(out["links"] > 0) | (out["low"] < out["id"])]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, rows = None, []
@@ -111,11 +132,11 @@ def _verify(min_cosine: float):
             for label, size, cap, p, q, *row in frame.itertuples(index=False, name=None):
                 if (label, size, cap, p, q) != now:
                     if len(rows) > 1:
-                        yield compared(now[2], now[3] != now[4], rows)
+                        yield from compared(now[2], now[3] != now[4], rows)
                     now, rows = (label, size, cap, p, q), []
                 rows.append(row)
         if len(rows) > 1:
-            yield compared(now[2], now[3] != now[4], rows)
+            yield from compared(now[2], now[3] != now[4], rows)
 
     return run
 

@@ -25,3 +25,20 @@ def test_links_equal_brute_force_with_odd_vectors(spark, monkeypatch):
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>, label int")
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_duplicate_vectors(table).collect()} == want
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_chains_of_links_are_one_component(spark):
+    # Neighbours are 11 degrees apart (cosine 0.982), and every second one has a larger id than both of its own.
+    ids = [k if k % 2 == 0 else 100 + k for k in range(30)]
+    turn = np.radians(11) * np.arange(30)
+    for dimension in (2, 64):
+        rows = [(i, [float(np.cos(t)), float(np.sin(t)), *[0.0] * (dimension - 2)], 0) for i, t in zip(ids, turn)]
+        found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1 if i in (0, 129) else 2, 0) for i in ids}
+
+
+def test_links_through_a_larger_id_join_components():
+    linked = np.zeros((5, 5), bool)
+    for a, b in ((0, 4), (4, 2), (1, 3)):
+        linked[a, b] = linked[b, a] = True
+    assert embeddings.first_reachable(linked).tolist() == [0, 1, 0, 1, 0]
