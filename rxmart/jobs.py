@@ -55,12 +55,12 @@ def _staged(spark, folder) -> DataFrame:
 
 def _typed_once(spark, folder, whole_texts: bool = False) -> DataFrame:
     """The typed feed written once, for jobs that read it in several branches."""
-    return materialize(staging.typed_feed(_t(spark, folder).feed(), whole_texts), "typed-feed", sort_by=("quarter_idx", CODE))
+    return materialize(staging.typed_feed(_t(spark, folder).feed(), whole_texts), "typed-feed")
 
 
 def _staged_once(spark, folder) -> DataFrame:
     """The staged columns written once, for jobs that read them in several branches."""
-    return materialize(staging.stage_feed(_t(spark, folder).feed()), "staged-feed", sort_by=("quarter_idx", CODE))
+    return materialize(staging.stage_feed(_t(spark, folder).feed()), "staged-feed")
 
 
 def _warehouse(spark: SparkSession, folder: str, name: str, store: str | None = None) -> Warehouse:
@@ -352,7 +352,7 @@ def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LAT
 
 def history_versions(spark: SparkSession, folder: str) -> DataFrame:
     typed = staging.typed_feed(_t(spark, folder).feed()).select(*staging.STAGED_COLUMNS, "loaded_at")
-    return changes.history_versions(materialize(typed, "loaded-feed", sort_by=("quarter_idx", CODE)))
+    return changes.history_versions(materialize(typed, "loaded-feed"))
 
 
 def package_price_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def utc_now() -> _dt.datetime:
 
 def _typed_once(wh: Warehouse, typed: DataFrame) -> DataFrame:
     """Write the typed feed once as a scratch version; every branch reads it back."""
-    path = wh.stage_version("typed_feed", typed, sort_by=("quarter_idx", CODE))
+    path = wh.stage_version("typed_feed", typed)
     return wh.read_version(path, typed.columns)
 
 
