@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +29,7 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     Used where one job reads the same intermediate in several branches: the
@@ -40,6 +39,5 @@ def materialize(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFr
     """
     spark = df.sparkSession
     path = new_job_folder(spark, name)
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
