@@ -69,8 +69,8 @@ _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Month label: a word, a dot or hyphen, a four-digit year.
 _MONTH_LABEL = r"^([A-Za-z]+)[.-]([0-9]{4})\z"
 # Effective date text: month/day/year, one or two digit month and day,
-# two or four digit year.
-_EFFECT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
+# two or four digit year; there is no year 0000.
+_EFFECT_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)([0-9]{2}|[0-9]{4})\z"
 # Quarter label such as Q42024.
 _QUARTER_LABEL = r"^Q([1-4])([0-9]{4})\z"
 
@@ -170,21 +170,15 @@ def parse_effect_date(text: Column | str) -> Column:
     """Parse ``M/d/yy`` or ``M/d/yyyy`` text; impossible dates give null.
 
     A two-digit year 70-99 means 1970-1999 and 00-69 means 2000-2069. The
-    day is checked against the length of its month, so the date is built
-    only when it exists.
+    text is put in the order of a date literal, which is short to compile: the
+    JVM interprets a typing pass whose code is too long, at half the speed.
     """
     t = col_of(text)
-    ok = t.rlike(_EFFECT_DATE)
     parts = F.split(t, "/")
-    m = F.try_element_at(parts, F.lit(1)).try_cast(IntegerType())
-    d = F.try_element_at(parts, F.lit(2)).try_cast(IntegerType())
-    y = F.try_element_at(parts, F.lit(3))
-    yy = y.try_cast(IntegerType())
-    year = F.when(F.length(y) == 4, yy).when(yy >= 70, yy + 1900).otherwise(yy + 2000)
-    plausible = ok & m.between(1, 12) & d.between(1, 31) & (year >= 1)
-    month_start = F.make_date(year, m, F.lit(1))
-    exists = plausible & (d <= F.dayofmonth(F.last_day(month_start)))
-    return F.when(plausible, F.when(exists, F.make_date(year, m, d)))
+    year = F.get(parts, F.lit(2))
+    century = F.when(F.length(year) == 4, "").when(year >= "70", "19").otherwise("20")
+    date = F.concat(century, year, F.lit("-"), F.get(parts, F.lit(0)), F.lit("-"), F.get(parts, F.lit(1)))
+    return F.when(t.rlike(_EFFECT_DATE), date.try_cast("date"))
 
 
 def round_to(value: Column, dtype: DecimalType) -> Column:
