@@ -31,16 +31,16 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def first_period_rows(staged: DataFrame, code: str = "HCPCS_Code", period: str = "period_date",
-                      quarter: str = "quarter_idx") -> DataFrame:
-    """All rows of the earliest month each code has in each quarter.
+                      quarter: str = "quarter_idx", among: DataFrame | None = None) -> DataFrame:
+    """All rows of the earliest month each code has in each quarter, in ``among`` if given.
 
-    The per-(code, quarter) minimum is a small partial aggregate; the rows are
-    then kept by a semi join on (code, first month), which adaptive execution
-    runs as a broadcast hash join when the minimum table is small.
+    The first months are broadcast as one list for each code, so the rows
+    themselves are filtered where they are read and never shuffled.
     """
     dated = staged.where(F.col(period).isNotNull())
-    firsts = dated.groupBy(code, quarter).agg(F.min(period).alias(period)).select(code, period)
-    return dated.join(firsts, [code, period], "left_semi")
+    known = dated if among is None else among.where(F.col(period).isNotNull())
+    firsts = known.groupBy(code, quarter).agg(F.min(period).alias("_first")).groupBy(code).agg(F.collect_list("_first").alias("_firsts"))
+    return dated.join(F.broadcast(firsts), code).where(F.array_contains("_firsts", F.col(period))).select(*staged.columns)
 
 
 def asof_previous(df: DataFrame, key: str, order: str, value: str, label: str | None = None,

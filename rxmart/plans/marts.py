@@ -26,6 +26,9 @@ HISTORY_COLUMNS = ("HCPCS_Code", "Quarter", "Manufacturer", "hcpcs_drug", "ASP",
 HISTORY_VALUES = ("Manufacturer", "hcpcs_drug", "ASP", "Median_WAC", "Median_AWP")
 SNAPSHOT_KEYS = ("HCPCS_Code", "month_year")
 HISTORY_KEYS = ("HCPCS_Code", "Quarter")
+# What the history, and what the price series, read of a typed feed.
+HISTORY_INPUT = (CODE, "Manufacturer", "Drug_Name", "period_date", "Quarter", "quarter_idx", "ASP", "WAC_per_unit", "AWP_per_unit")
+SERIES_INPUT = (CODE, "period_date", "Quarter", "listed_ASP", "Current_WAC_Unit_Price", "Current_AWP_Unit_Price")
 
 
 def now_lit(now: _dt.datetime | Column) -> Column:
@@ -109,8 +112,7 @@ def history_of_sums(labels: DataFrame, prices: DataFrame, now) -> DataFrame:
     key = [CODE, "Quarter"]
     sums = first_period_rows(labels).groupBy(*key, "Manufacturer", "hcpcs_drug").agg(F.sum("asp_sum").alias("asp_sum"), F.sum("asp_n").alias("asp_n"))
     best = sums.groupBy(*key).agg(F.max(F.struct("Manufacturer", "hcpcs_drug", "asp_sum", "asp_n")).alias("best"))
-    firsts = labels.groupBy(*key).agg(F.min("period_date").alias("period_date"))
-    counts = prices.join(firsts, [*key, "period_date"], "left_semi").groupBy(*key, "measure", "value").agg(F.sum("n").alias("n"))
+    counts = first_period_rows(prices, among=labels).groupBy(*key, "measure", "value").agg(F.sum("n").alias("n"))
     return best.join(medians_of_counts(counts, key, ["WAC_per_unit", "AWP_per_unit"]), key, "left").select(
         *key, "best.Manufacturer", "best.hcpcs_drug", C.na_text(C.exact_mean(F.col("best.asp_sum"), F.col("best.asp_n"))).alias("ASP"),
         C.na_text("WAC_per_unit_median").alias("Median_WAC"), C.na_text("AWP_per_unit_median").alias("Median_AWP"), now_lit(now).alias("Updated_date"))
@@ -334,9 +336,11 @@ CONSOLIDATED_COLUMNS = (
 def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
     """One row per code from its latest feed row, with the next row's ASP.
 
-    Each task keeps its two best rows of a code before the only shuffle, so
+    Only rows of the months that hold a code's two newest rows are sorted.
+    Each task keeps its two best rows of a code before they are shuffled, so
     a code with very many rows is never gathered in one task.
     """
+    typed = _newest_months(typed, F.count(F.lit(1)))
     return _consolidated(typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r")), now).drop("previous_period_date")
 
 
@@ -346,11 +350,21 @@ def consolidated_drugs_by_period(typed: DataFrame, now) -> DataFrame:
     Each month is first reduced to the row that comes first in it. A month
     whose ASP is missing still is the previous one; rows without a month never are.
     """
+    typed = _newest_months(typed, F.lit(1))
     rows = typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r"))
     monthly = rows.groupBy(CODE, F.col("_r._period").alias("_month")).agg(F.max("_r").alias("_r")).select(CODE, "_r")
     return _consolidated(monthly, now, previous="_r._has_period")
 
 
+def _newest_months(typed: DataFrame, weight: Column) -> DataFrame:
+    """Rows of each code's newest months, as many as it takes for their weights to reach two; no month is the oldest."""
+    month = F.coalesce("period_date", F.make_date(F.lit(1), F.lit(1), F.lit(1)))
+    newer = Window.partitionBy(CODE).orderBy(F.desc("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    since = typed.groupBy(CODE, month.alias("_month")).agg(weight.alias("_n")).withColumn("_newer", F.sum("_n").over(newer)) \
+        .where("_newer is null or _newer < 2").groupBy(CODE).agg(F.min("_month").alias("_since"))
+    return typed.join(F.broadcast(since), CODE).where(month >= F.col("_since")).select(*typed.columns)
+
+
 def _consolidated(ranked: DataFrame, now, previous: str = "true") -> DataFrame:
     """One row per code from its two newest rows; the second counts where ``previous`` holds for it."""
     place = F.row_number().over(Window.partitionBy(CODE).orderBy(F.desc("_r")))
