@@ -58,9 +58,9 @@ def _typed_once(spark, folder, whole_texts: bool = False) -> DataFrame:
     return materialize(staging.typed_feed(_t(spark, folder).feed(), whole_texts), "typed-feed")
 
 
-def _staged_once(spark, folder) -> DataFrame:
-    """The staged columns written once, for jobs that read them in several branches."""
-    return materialize(staging.stage_feed(_t(spark, folder).feed()), "staged-feed")
+def _staged_once(spark, folder, columns: Sequence[str] = staging.STAGED_COLUMNS) -> DataFrame:
+    """The staged columns that a job needs written once, for jobs that read them in several branches."""
+    return materialize(staging.stage_feed(_t(spark, folder).feed()).select(*columns), "staged-feed")
 
 
 def _warehouse(spark: SparkSession, folder: str, name: str, store: str | None = None) -> Warehouse:
@@ -75,7 +75,7 @@ def _warehouse(spark: SparkSession, folder: str, name: str, store: str | None =
 
 
 def _feed_history(spark, folder, now=NOW) -> DataFrame:
-    return marts.quarterly_history(_staged_once(spark, folder), now)
+    return marts.quarterly_history(_staged_once(spark, folder, marts.HISTORY_INPUT), now)
 
 
 # ---------------------------------------------------------------- scans and columns
@@ -144,12 +144,12 @@ def monthly_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_month_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed.first_period_rows(_staged_once(spark, folder)).select(
+    return keyed.first_period_rows(_staged_once(spark, folder, (*marts.HISTORY_INPUT, "NDC2"))).select(
         CODE, "Quarter", "period_date", "Manufacturer", "NDC2", "ASP", "WAC_per_unit", "AWP_per_unit")
 
 
 def quarterly_medians(spark: SparkSession, folder: str) -> DataFrame:
-    first = keyed.first_period_rows(_staged_once(spark, folder))
+    first = keyed.first_period_rows(_staged_once(spark, folder, marts.HISTORY_INPUT))
     keys = first.select(CODE, "Quarter").distinct()
     med = marts.quarterly_medians(first)
     return keys.join(med, [CODE, "Quarter"], "left").select(
@@ -159,7 +159,7 @@ def quarterly_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_asp(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.quarterly_asp(keyed.first_period_rows(_staged_once(spark, folder)))
+    return marts.quarterly_asp(keyed.first_period_rows(_staged_once(spark, folder, marts.HISTORY_INPUT)))
 
 
 def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def distinct_price_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.rank_unit_prices(_staged_once(spark, folder))
+    return marts.rank_unit_prices(_staged_once(spark, folder, (CODE, "month_year", "WAC_per_unit", "NDC2")))
 
 
 def recency_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,10 +331,9 @@ def history_changes(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
 
 
 def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LATE_CUTOFF, now=NOW) -> DataFrame:
-    typed = _typed_once(spark, folder)
-    early_rows = typed.where(F.col("loaded_at") <= marts.now_lit(cutoff)).select(*staging.STAGED_COLUMNS)
-    early = marts.quarterly_history(early_rows, now)
-    full = marts.quarterly_history(typed.select(*staging.STAGED_COLUMNS), now)
+    typed = materialize(staging.typed_feed(_t(spark, folder).feed()).select(*marts.HISTORY_INPUT, "loaded_at"), "loaded-feed")
+    early = marts.quarterly_history(typed.where(F.col("loaded_at") <= marts.now_lit(cutoff)), now)
+    full = marts.quarterly_history(typed, now)
     e = early.select(*HISTORY_KEYS, *[F.col(v).alias("e_" + v) for v in HISTORY_VALUES])
     f = full.select(*HISTORY_KEYS, *[F.col(v).alias("f_" + v) for v in HISTORY_VALUES])
     j = e.join(f, list(HISTORY_KEYS), "full_outer")
@@ -351,7 +350,7 @@ def late_row_impact(spark: SparkSession, folder: str, cutoff: _dt.datetime = LAT
 
 
 def history_versions(spark: SparkSession, folder: str) -> DataFrame:
-    typed = staging.typed_feed(_t(spark, folder).feed()).select(*staging.STAGED_COLUMNS, "loaded_at")
+    typed = staging.typed_feed(_t(spark, folder).feed()).select(*marts.HISTORY_INPUT, "loaded_at")
     return changes.history_versions(materialize(typed, "loaded-feed"))
 
 
@@ -536,7 +535,7 @@ def awp_trend(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF) -> Data
 def slice_prices(spark: SparkSession, folder: str, codes: Sequence[str] = (), manufacturers: Sequence[str] = (),
                  categories: Sequence[str] = (), start: _dt.date | None = None, end: _dt.date | None = None,
                  limit: int = 5000) -> DataFrame:
-    typed = _typed_once(spark, folder, whole_texts=True)
+    typed = _typed(spark, folder)
     return reports.slice_prices(marts.unified_series_of_feed(typed), marts.consolidated_drugs(typed, NOW),
                                 codes, manufacturers, categories, start, end, limit)
 
@@ -570,7 +569,7 @@ def latest_period_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 def relate_by_code(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
-    typed = _typed_once(spark, folder, whole_texts=True)
+    typed = _typed(spark, folder)
     return reports.relate_by_code(marts.asp_series(typed), marts.consolidated_drugs(typed, now),
                                   lookup.one_class_per_code(t.drug_class()))
 
