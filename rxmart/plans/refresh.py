@@ -116,8 +116,8 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
     log = RunLog(wh, "manual", clock)
     log.write([log.event("STARTED", "Full refresh of every quarter in the feed", started)])
     try:
-        typed = _typed_once(wh, typed_feed(feed))
-        staged = typed.select(*stage_feed(feed).columns)
+        typed = typed_feed(feed)
+        staged = _typed_once(wh, typed.select(*marts.HISTORY_INPUT))
         rebuilt_path, rebuilt = _rebuild_history(wh, staged, now)
         per_quarter = rebuilt.groupBy("Quarter").agg(F.count(F.lit(1)).alias("n")).collect()
         history_rows = sum(r["n"] for r in per_quarter)
@@ -125,7 +125,8 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
             log.write([log.event("COMPLETED", "Feed has no dated rows; tables unchanged", started, clock())])
             return spark.createDataFrame([("SUCCESS", 0, 0, 0, int(time.monotonic() - t0))], REFRESH_RESULT)
         hpath, merged = _merge_history(wh, rebuilt)
-        new_rows = marts.pricing_snapshot(typed, merged, now)
+        latest = staged.agg(F.max("quarter_idx")).first()[0]
+        new_rows = marts.pricing_snapshot(_typed_once(wh, typed.where(F.col("quarter_idx") == latest)), merged, now)
         if replace_snapshot:
             spath = wh.stage_version("snapshot", new_rows, **SNAPSHOT_LAYOUT)
         else:
@@ -243,10 +244,10 @@ def rebuild_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _
 REPORTING_RESULT = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def reporting_tables(typed: DataFrame, now) -> dict[str, DataFrame]:
-    asp = marts.asp_series(typed)
-    wac = marts.wac_series(typed)
-    awp = marts.awp_series(typed)
+def reporting_tables(typed: DataFrame, prices: DataFrame, now) -> dict[str, DataFrame]:
+    asp = marts.asp_series(prices)
+    wac = marts.wac_series(prices)
+    awp = marts.awp_series(prices)
     return {
         "consolidated": marts.consolidated_drugs(typed, now),
         "asp": asp,
@@ -266,8 +267,8 @@ def refresh_reporting_tables(spark: SparkSession, feed: DataFrame, wh: Warehouse
     started = clock()
     log = RunLog(wh, "daily_auto", clock)
     try:
-        typed = _typed_once(wh, typed_feed(feed, whole_texts=True))
-        tables = reporting_tables(typed, now)
+        typed = typed_feed(feed, whole_texts=True)
+        tables = reporting_tables(typed, _typed_once(wh, typed.select(*marts.SERIES_INPUT)), now)
         layout = {"consolidated": {"sort_by": (CODE,)}, "unified": {"sort_by": (CODE, "date")}}
         paths = {name: wh.stage_version(name, df, **layout.get(name, SERIES_LAYOUT)) for name, df in tables.items()}
         counts = {name: wh.read_version(path, tables[name].columns).count() for name, path in paths.items()}
