@@ -336,11 +336,9 @@ CONSOLIDATED_COLUMNS = (
 def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
     """One row per code from its latest feed row, with the next row's ASP.
 
-    Only rows of the months that hold a code's two newest rows are sorted.
     Each task keeps its two best rows of a code before they are shuffled, so
     a code with very many rows is never gathered in one task.
     """
-    typed = _newest_months(typed, F.count(F.lit(1)))
     return _consolidated(typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r")), now).drop("previous_period_date")
 
 
