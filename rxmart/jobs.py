@@ -445,7 +445,7 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, now=NOW, store: s
 def refresh_changed_codes(spark: SparkSession, folder: str, since: _dt.date = CHANGED_SINCE, now=NOW) -> DataFrame:
     typed = _typed_once(spark, folder, whole_texts=True)
     wh = _warehouse(spark, folder, "changed-codes")
-    prior = wh.replace("consolidated", marts.consolidated_drugs(refresh.prior_feed(typed, since), now))
+    prior = wh.replace("consolidated", marts.consolidated_of_newest(refresh.prior_feed(typed, since), now))
     updated = refresh.refresh_changed_codes(typed, prior, since, now)
     return wh.replace("consolidated", updated, sort_by=(CODE,)).select(
         CODE, "ASP_per_Unit_Current_Quarter", "ASP_per_Unit_Previous_Quarter", "ASP_Quarterly_Change_Pct",

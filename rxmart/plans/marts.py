@@ -342,6 +342,15 @@ def consolidated_drugs(typed: DataFrame, now) -> DataFrame:
     return _consolidated(typed.select(CODE, _recency_struct(typed, LEGACY_PREFERENCE).alias("_r")), now).drop("previous_period_date")
 
 
+def consolidated_of_newest(typed: DataFrame, now) -> DataFrame:
+    """The table of :func:`consolidated_drugs`, for jobs whose plans may hold a join.
+
+    Rows of all months but those with a code's two newest rows are dropped where
+    they are read, so the wide rows of the whole feed are never sorted.
+    """
+    return consolidated_drugs(_newest_months(typed, F.count(F.lit(1))), now)
+
+
 def consolidated_drugs_by_period(typed: DataFrame, now) -> DataFrame:
     """As :func:`consolidated_drugs`, but with the ASP of the code's latest earlier month, not of the next row.
 

@@ -289,9 +289,12 @@ def changed_codes(typed: DataFrame, since: _dt.date) -> DataFrame:
 
 
 def refresh_changed_codes(typed: DataFrame, prior: DataFrame, since: _dt.date, now) -> DataFrame:
-    """Recompute consolidated rows of codes updated since ``since`` from all their rows."""
-    changed = changed_codes(typed, since)
-    rebuilt = marts.consolidated_drugs(typed.join(changed, CODE, "left_semi"), now)
+    """Recompute consolidated rows of codes updated since ``since`` from all their rows.
+
+    The codes are broadcast, so that no task has to read all rows of a large code.
+    """
+    changed = F.broadcast(changed_codes(typed, since))
+    rebuilt = marts.consolidated_of_newest(typed.join(changed, CODE, "left_semi"), now)
     kept = prior.join(changed, CODE, "left_anti")
     return kept.unionByName(rebuilt.select(*prior.columns))
 

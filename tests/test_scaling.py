@@ -53,3 +53,18 @@ def test_full_refresh_stores_only_the_columns_that_the_history_reads(spark, scra
     refresh.refresh_all(spark, feed, Warehouse(spark, scratch), dt.datetime(2026, 1, 1))
     assert spark.read.parquet(f"{scratch}/typed_feed/v000001").columns == list(marts.HISTORY_INPUT)
     assert spark.read.parquet(f"{scratch}/typed_feed/v000002").count() == 1
+
+
+def test_changed_codes_are_recomputed_without_a_shuffle_of_the_rows(spark, capsys):
+    rows = [{"HCPCS_Code": c, "month_year": m, "ASP": a, "updatedDate": d} for c, m, a, d in (
+        ("J1", "Jan.2024", "1", "2024-01-05"), ("J1", "Feb.2024", "2", "2024-11-05"), ("J2", "Jan.2024", "3", "2024-01-05"))]
+    typed, since, now = typed_feed(feed_of(spark, rows), whole_texts=True), dt.date(2024, 10, 1), dt.datetime(2026, 1, 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        updated = refresh.refresh_changed_codes(typed, marts.consolidated_drugs(refresh.prior_feed(typed, since), now), since, now)
+        updated.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(updated.collect()) == sorted(marts.consolidated_drugs(typed, now).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
