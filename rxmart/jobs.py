@@ -536,7 +536,7 @@ def slice_prices(spark: SparkSession, folder: str, codes: Sequence[str] = (), ma
                  categories: Sequence[str] = (), start: _dt.date | None = None, end: _dt.date | None = None,
                  limit: int = 5000) -> DataFrame:
     typed = _typed(spark, folder)
-    return reports.slice_prices(marts.unified_series_of_feed(typed), marts.consolidated_drugs(typed, NOW),
+    return reports.slice_prices(marts.unified_series_of_feed(typed), marts.consolidated_of_newest(typed, NOW),
                                 codes, manufacturers, categories, start, end, limit)
 
 
@@ -570,7 +570,7 @@ def latest_period_previews(spark: SparkSession, folder: str) -> DataFrame:
 def relate_by_code(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     t = _t(spark, folder)
     typed = _typed(spark, folder)
-    return reports.relate_by_code(marts.asp_series(typed), marts.consolidated_drugs(typed, now),
+    return reports.relate_by_code(marts.asp_series(typed), marts.consolidated_of_newest(typed, now),
                                   lookup.one_class_per_code(t.drug_class()))
 
 

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from rxmart import jobs
 from rxmart.operators.keyed import first_period_rows
 from rxmart.operators.staging import typed_feed
 from rxmart.plans import marts, refresh
@@ -68,3 +69,8 @@ def test_changed_codes_are_recomputed_without_a_shuffle_of_the_rows(spark, capsy
         assert sorted(updated.collect()) == sorted(marts.consolidated_drugs(typed, now).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_slices_drop_old_months_before_they_sort_rows(spark, small, capsys):
+    jobs.slice_prices(spark, small).explain()
+    assert "_since" in capsys.readouterr().out
