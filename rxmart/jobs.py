@@ -465,7 +465,7 @@ def repeated_refreshes(spark: SparkSession, folder: str, cutoff: _dt.datetime =
 
 def set_text_widths(spark: SparkSession, folder: str, now=NOW, store: str | None = None) -> DataFrame:
     wh = _warehouse(spark, folder, "text-widths", store)
-    wh.replace("consolidated", marts.consolidated_drugs(_typed(spark, folder), now), sort_by=(CODE,))
+    wh.replace("consolidated", marts.consolidated_of_newest(_typed(spark, folder), now), sort_by=(CODE,))
     return refresh.set_text_widths(wh, "consolidated", CONSOLIDATED_WIDTHS)
 
 

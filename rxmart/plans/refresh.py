@@ -249,7 +249,7 @@ def reporting_tables(typed: DataFrame, prices: DataFrame, now) -> dict[str, Data
     wac = marts.wac_series(prices)
     awp = marts.awp_series(prices)
     return {
-        "consolidated": marts.consolidated_drugs(typed, now),
+        "consolidated": marts.consolidated_of_newest(typed, now),
         "asp": asp,
         "wac": wac,
         "awp": awp,

@@ -74,3 +74,12 @@ def test_changed_codes_are_recomputed_without_a_shuffle_of_the_rows(spark, capsy
 def test_slices_drop_old_months_before_they_sort_rows(spark, small, capsys):
     jobs.slice_prices(spark, small).explain()
     assert "_since" in capsys.readouterr().out
+
+
+def test_reporting_tables_drop_old_months_before_they_sort_rows(spark, capsys):
+    typed = typed_feed(feed_of(spark, [{"HCPCS_Code": "J1", "month_year": f"{m}.2024", "ASP": "1"} for m in ("Jan", "Feb", "Mar")]), whole_texts=True)
+    now = dt.datetime(2026, 1, 1)
+    table = refresh.reporting_tables(typed, typed, now)["consolidated"]
+    table.explain()
+    assert "_since" in capsys.readouterr().out
+    assert table.collect() == marts.consolidated_drugs(typed, now).collect()
