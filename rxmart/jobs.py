@@ -171,7 +171,10 @@ def feed_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
+    # Columns after the override in the order of preference can't change what is returned.
+    staged = _staged(spark, folder).select(
+        CODE, "month_year", "Manufacturer", "Drug_Name", "NDC2", "J_Code_Desc", "HCPCS_Code_Dosage", "BILLUNITSPKG", "Payment_Limit",
+        "ASP_Override", "ASP")
     best = keyed.one_row_per_key(staged, [CODE, "month_year"], staging.STAGED_PREFERENCE)
     return best.select(CODE, "month_year", "Manufacturer", "Drug_Name", "NDC2", "ASP", "Payment_Limit")
 

@@ -83,3 +83,8 @@ def test_reporting_tables_drop_old_months_before_they_sort_rows(spark, capsys):
     table.explain()
     assert "_since" in capsys.readouterr().out
     assert table.collect() == marts.consolidated_drugs(typed, now).collect()
+
+
+def test_one_row_per_key_sorts_only_columns_that_decide(spark, small, capsys):
+    jobs.one_row_per_key(spark, small).explain()
+    assert "Effect_Date" not in capsys.readouterr().out
