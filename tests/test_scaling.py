@@ -88,3 +88,7 @@ def test_reporting_tables_drop_old_months_before_they_sort_rows(spark, capsys):
 def test_one_row_per_key_sorts_only_columns_that_decide(spark, small, capsys):
     jobs.one_row_per_key(spark, small).explain()
     assert "Effect_Date" not in capsys.readouterr().out
+
+
+def test_quarterly_asp_reads_the_feed_itself(spark, small):
+    assert all(small in path for path in jobs.quarterly_asp(spark, small).inputFiles())
