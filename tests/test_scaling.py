@@ -92,3 +92,7 @@ def test_one_row_per_key_sorts_only_columns_that_decide(spark, small, capsys):
 
 def test_quarterly_asp_reads_the_feed_itself(spark, small):
     assert all(small in path for path in jobs.quarterly_asp(spark, small).inputFiles())
+
+
+def test_first_month_rows_come_from_the_feed_itself(spark, small):
+    assert all(small in path for path in jobs.first_month_rows(spark, small).inputFiles())
