@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,15 +107,17 @@ def without_chunks(row: Chunks, repeated: np.ndarray) -> tuple[str, int, int]:
     return b"".join([*out, row.text[last:]]).decode("utf-8", "replace"), len(firsts), int((lasts - firsts).sum())
 
 
-def _without_repeats(min_words: int):
+def _without_repeats(min_words: int, text_field: int):
+    """Cut texts of rows that lose a passage; others keep theirs in the row, so it isn't held twice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, runs, cut = [], [], []
-            for row, known in zip(row_chunks(batch.column(0), min_words), batch.column(batch.num_columns - 1)):
+            whole = pc.fill_null(pc.struct_field(batch.column(0), [text_field]), "")
+            for row, known in zip(row_chunks(whole, min_words), batch.column(1)):
                 repeated = np.isin(row.digests, known.values.to_numpy().view(np.uint64)) if known.is_valid else np.zeros(len(row.digests), bool)
-                for column, value in zip((texts, runs, cut), without_chunks(row, repeated)):
+                for column, value in zip((texts, runs, cut), without_chunks(row, repeated) if repeated.any() else (None, 0, 0)):
                     column.append(value)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string()), pa.array(runs, pa.int32()),
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(runs, pa.int32()),
                                               pa.array(cut, pa.int64())], ["row", "text", "runs", "words"])
 
     return run
@@ -140,10 +143,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeats = (passages.join(owners.select("digest", "owner"), "digest").where("id > owner")
                .groupBy("id").agg(F.collect_set("digest").alias("repeats")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    # The text is taken out of the row after the join, so that it is shuffled once.
-    joined = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id")).join(repeats, "id", "left").select(
-        F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"), "row", "repeats")
-    done = joined.mapInArrow(_without_repeats(min_words), StructType([joined.schema["row"]]).add("text", "string").add("runs", "integer").add("words", "long"))
+    joined = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id")).join(repeats, "id", "left").select("row", "repeats")
+    done = joined.mapInArrow(_without_repeats(min_words, docs.columns.index(text_col)), StructType([joined.schema["row"]]).add("text", "string").add("runs", "integer").add("words", "long"))
     added = {"removed_passages": "runs", "removed_words": "words"}
     text = F.when(F.col("runs") > 0, F.col("text")).otherwise(F.col("row")[text_col])
     return done.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in added],

@@ -281,3 +281,13 @@ def test_archives_store_each_payload_once(spark, scratch):
     got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, archives).collect()}
     assert got == {2: ("response", None, 403), 5: ("revisit", 2, 403), 9: ("revisit", 2, 403), 3: ("response", None, 5), 4: ("response", None, 5), 6: ("response", None, 0)}
     assert gzip.decompress(warc.record(1, "u", b"x", None, "d")).startswith(b"WARC/1.1\r\nWARC-Type: response")
+
+
+def test_only_texts_that_lose_a_passage_are_returned_beside_their_rows():
+    text = " ".join(f"word{i}" for i in range(30))  # made up for the test
+    digests = next(chunks.row_chunks(pa.array([text]), 20)).digests.view(np.int64).tolist()
+    rows = pa.array([{"id": 1, "text": text}, {"id": 2, "text": text}, {"id": 3, "text": None}])
+    batch = pa.RecordBatch.from_arrays([rows, pa.array([None, digests, None], pa.list_(pa.int64()))], ["row", "repeats"])
+    done = next(chunks._without_repeats(20, 1)(iter([batch])))
+    assert done.column("text").to_pylist() == [None, "", None]
+    assert done.column("runs").to_pylist() == [0, 1, 0]
