@@ -125,6 +125,15 @@ def stage_feed(feed: DataFrame) -> DataFrame:
     return typed_feed(feed).select(*STAGED_COLUMNS)
 
 
+def rows_of_quarter(typed: DataFrame, quarter_idx: int) -> DataFrame:
+    """Rows of a typed feed in one quarter.
+
+    Labels without the quarter's year are dropped by their text first: a filter
+    on the quarter parses each label several times, more work than typing the row.
+    """
+    return typed.where(F.col("month_year").contains(f"{quarter_idx // 4:04d}")).where(F.col("quarter_idx") == quarter_idx)
+
+
 def preference(df: DataFrame, order: tuple[str, ...] = STAGED_PREFERENCE):
     """Struct of the preference columns present in ``df``, for ``max``."""
     return F.struct(*[F.col(c) for c in order if c in df.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rxmart.operators.keyed import change_counts, upsert
-from rxmart.operators.staging import stage_feed, typed_feed
+from rxmart.operators.staging import rows_of_quarter, stage_feed, typed_feed
 from rxmart.plans import marts
 from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, HISTORY_VALUES, SNAPSHOT_COLUMNS, SNAPSHOT_KEYS
 from rxmart.sources.feed import LOG_SCHEMA
@@ -126,7 +126,7 @@ def refresh_all(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _dt.da
             return spark.createDataFrame([("SUCCESS", 0, 0, 0, int(time.monotonic() - t0))], REFRESH_RESULT)
         hpath, merged = _merge_history(wh, rebuilt)
         latest = staged.agg(F.max("quarter_idx")).first()[0]
-        new_rows = marts.pricing_snapshot(_typed_once(wh, typed.where(F.col("quarter_idx") == latest)), merged, now)
+        new_rows = marts.pricing_snapshot(_typed_once(wh, rows_of_quarter(typed, latest)), merged, now)
         if replace_snapshot:
             spath = wh.stage_version("snapshot", new_rows, **SNAPSHOT_LAYOUT)
         else:
@@ -213,7 +213,7 @@ def refresh_quarter(spark: SparkSession, feed: DataFrame, wh: Warehouse, now: _d
             quarter_start = _dt.date(latest.year, 3 * ((latest.month - 1) // 3) + 1, 1)
         q_idx = quarter_start.year * 4 + (quarter_start.month - 1) // 3
         label = f"Q{(quarter_start.month - 1) // 3 + 1}{quarter_start.year}"
-        typed = _typed_once(wh, typed.where(F.col("quarter_idx") == q_idx))
+        typed = _typed_once(wh, rows_of_quarter(typed, q_idx))
         staged = typed.select(*stage_feed(feed).columns)
         rebuilt_path, rebuilt = _rebuild_history(wh, staged, now)
         hpath, merged = _merge_history(wh, rebuilt)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart import jobs
 from rxmart.operators.keyed import first_period_rows
-from rxmart.operators.staging import typed_feed
+from rxmart.operators.staging import rows_of_quarter, typed_feed
 from rxmart.plans import marts, refresh
 from rxmart.sources.feed import FEED_SCHEMA
 from rxmart.sources.warehouse import Warehouse
@@ -96,3 +96,12 @@ def test_quarterly_asp_reads_the_feed_itself(spark, small):
 
 def test_first_month_rows_come_from_the_feed_itself(spark, small):
     assert all(small in path for path in jobs.first_month_rows(spark, small).inputFiles())
+
+
+def test_rows_of_a_quarter_are_filtered_by_their_text_first(spark, scratch, capsys):
+    labels = ["Jan.2024", " march.2024 ", "Apr.2024", "Feb.2023", "Foo.2024"]
+    feed_of(spark, [{"HCPCS_Code": "J1", "month_year": m} for m in labels]).write.parquet(scratch)
+    found = rows_of_quarter(typed_feed(spark.read.schema(FEED_SCHEMA).parquet(scratch)), 2024 * 4)
+    found.explain()
+    assert re.search(r"Contains\(month_year#\d+, 2024\)", capsys.readouterr().out)
+    assert sorted(r.month_year for r in found.collect()) == sorted(labels[:2])
