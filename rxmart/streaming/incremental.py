@@ -2,12 +2,13 @@
 
 Feed files land in a folder; a streaming query picks up only files it has
 not processed (the checkpoint records them) and hands each micro-batch to
-``foreachBatch``. Rows are read once, in their own batch. What later batches
+``foreachBatch``. Rows are read in their own batch only. What later batches
 need of them is kept as sums that add up:
 
 - how often each unit price occurs per code and month, which gives exact medians;
 - ASP sums per manufacturer and label;
-- the one row that stands for each code and month label in the snapshot.
+- the one row that stands for each code and month label in the snapshot, from
+  the latest quarter on: the snapshot never goes back to an earlier one.
 
 A batch stores its own sums under its batch id, replacing any earlier attempt
 of the same batch, so a replayed batch is harmless. It then rebuilds the
@@ -30,12 +31,13 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.keyed import upsert
 from rxmart.operators.ranking import medians_of_counts, value_counts
-from rxmart.operators.staging import typed_feed
+from rxmart.operators.staging import rows_of_quarter, typed_feed
 from rxmart.plans import marts
 from rxmart.plans.marts import CODE, HISTORY_COLUMNS, HISTORY_KEYS, SNAPSHOT_COLUMNS, SNAPSHOT_KEYS
 from rxmart.plans.refresh import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, utc_now
 from rxmart.sources.feed import FEED_SCHEMA
 from rxmart.sources.warehouse import Warehouse
+from rxmart.sources.workspace import materialize
 
 MONTH = (CODE, "Quarter", "quarter_idx", "period_date", "month_year")
 UNIT_PRICES = ("WAC_per_unit", "AWP_per_unit")
@@ -58,10 +60,11 @@ class BatchRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         now = self.clock()
-        dated = typed_feed(batch).where("period_date is not null")
+        typed = typed_feed(batch)
+        # A batch can't skip columns when it is read again, so what the sums need of it is stored once.
+        dated = materialize(typed.select(*marts.HISTORY_INPUT, "month_year"), "typed-batch").where("period_date is not null")
         prices = self._add("prices", value_counts(dated, MONTH, UNIT_PRICES), batch_id)
         labels = self._add("labels", marts.label_sums(dated), batch_id)
-        rows = self._add("rows", marts.best_rows(dated), batch_id)
         quarters = labels.groupBy("quarter_idx").agg(F.max(F.col("batch_id") == batch_id).alias("touched")).collect()  # a row per quarter
         touched = [r["quarter_idx"] for r in quarters if r["touched"]]
         if not touched:
@@ -71,6 +74,7 @@ class BatchRefresher:
         merged = upsert(self.wh.read("history"), rebuilt, HISTORY_KEYS).select(*HISTORY_COLUMNS)
         hpath = self.wh.stage_version("history", merged, **HISTORY_LAYOUT)
         latest = max(r["quarter_idx"] for r in quarters)
+        rows = self._add("rows", marts.best_rows(rows_of_quarter(typed, latest)), batch_id)
         targets = marts.month_targets(labels, _dt.date(latest // 4, latest % 4 * 3 + 1, 1))
         of_latest = F.col("quarter_idx") == latest
         counts = prices.where(of_latest).groupBy(*SNAPSHOT_KEYS, "measure", "value").agg(F.sum("n").alias("n"))

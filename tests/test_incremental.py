@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rxmart import jobs
 from rxmart.plans import refresh
+from rxmart.sources.feed import FEED_SCHEMA
 from rxmart.sources.tables import TableFolder
 from rxmart.sources.warehouse import Warehouse
 from rxmart.streaming.incremental import BatchRefresher, incremental_refresh
@@ -28,3 +29,11 @@ def test_late_files_restart_and_replay_equal_a_full_refresh(spark, small, scratc
     BatchRefresher(wh)(t.feed().where(~early), 1)
     for name in ("history", "snapshot"):
         assert values(wh.read(name).select(*full.read(name).columns)) == values(full.read(name))
+
+
+def test_whole_rows_are_kept_from_the_latest_quarter_on_only(spark, scratch):
+    rows = [tuple({"HCPCS_Code": "J1", "month_year": m, "Payment_Limit": "1.06"}.get(f.name) for f in FEED_SCHEMA) for m in ("Jan.2023", "Jan.2024", "Apr.2024")]
+    wh = Warehouse(spark, scratch)
+    BatchRefresher(wh)(spark.createDataFrame(rows, FEED_SCHEMA), 0)
+    assert [r.month_year for r in spark.read.parquet(f"{scratch}/sums/rows").collect()] == ["Apr.2024"]
+    assert wh.read("history").count() == 3
